@@ -33,7 +33,7 @@ CLIENT = "clientip"
 _INGEST_SQL = r"""
 WITH d AS (
   SELECT message_id, enqueued_at, body FROM (
-    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY enqueued_at, body) AS rn FROM log_messages)
+    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY enqueued_at, body NULLS LAST) AS rn FROM log_messages)
   WHERE rn = 1),
 j AS (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
                      THEN CAST(body AS JSON) END AS doc FROM d),

@@ -43,12 +43,13 @@ class LogIngest:
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """One delivery per ``message_id``: the earliest enqueued, ties to the smallest body.
+    """One delivery per ``message_id``: the earliest enqueued, ties to the smallest body
+    (a missing body sorts after any text).
 
     A single hash aggregation on the message id with map-side combining, so
     redeliveries collapse before the shuffle where they share a partition.
     """
-    first = F.min(F.struct("enqueued_at", "body")).alias("_first")
+    first = F.min(F.struct("enqueued_at", F.col("body").isNull().alias("_no_body"), "body")).alias("_first")
     return (messages.groupBy("message_id").agg(first)
             .select("message_id", "_first.enqueued_at", "_first.body"))
 
