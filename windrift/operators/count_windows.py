@@ -18,18 +18,22 @@ from windrift.operators import sequence as seq
 
 def count_window_sum(df: DataFrame, *, n: int = 4, keys: Sequence[str] = (),
                      order: Sequence[str] = ("emitted_at", "seq"), value_col: str = "value",
-                     seq_col: str = "seq", unique_col: str | None = "seq",
+                     seq_col: str = "seq", distinct: bool = True,
                      bucket_seconds: int = seq.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """One row per full run: ``window_index``, ``first_seq``, ``last_seq`` and the 64-bit ``total``."""
+    """One row per full run: ``window_index``, ``first_seq``, ``last_seq`` and the 64-bit ``total``.
+
+    With ``distinct`` identical rows (redelivered copies) count once.
+    """
     if n < 1:
         raise ValueError("a count window holds at least one row")
-    rows = seq.partition_by_key_bucket(df, keys=keys, time_col=order[0], bucket_seconds=bucket_seconds,
-                                       unique_col=unique_col)
+    rows = seq.pack(df, keys=keys, time_col=order[0], bucket_seconds=bucket_seconds, distinct=distinct)
     rows = seq.position(rows, order=order, pos_col="_pos")
-    rows = rows.withColumn("window_index", F.floor((F.col("_pos") - 1) / F.lit(n)).cast("long") + 1)
+    rows = rows.select(*[seq.field(k).alias(k) for k in keys], seq.field(seq_col).alias("_seq"),
+                       seq.field(value_col).cast("long").alias("_value"), "_pos",
+                       (F.floor((F.col("_pos") - 1) / F.lit(n)).cast("long") + 1).alias("window_index"))
     out = (rows.groupBy(*keys, "window_index")
                .agg(F.count(F.lit(1)).alias("_n"),
-                    F.min_by(seq_col, "_pos").alias("first_seq"),
-                    F.max_by(seq_col, "_pos").alias("last_seq"),
-                    F.sum(F.col(value_col).cast("long")).alias("total")))
+                    F.min_by("_seq", "_pos").alias("first_seq"),
+                    F.max_by("_seq", "_pos").alias("last_seq"),
+                    F.sum("_value").alias("total")))
     return out.where(F.col("_n") == n).drop("_n")

@@ -34,24 +34,24 @@ def _seconds_to_micros(limit: float | int) -> int:
 def find_matches(events: DataFrame, *, key: str = "device_id", first: Column | None = None,
                  second: Column | None = None, within_seconds: float | None = None,
                  order: Sequence[str] = ("ts", "seq"), fields: Sequence[str] = EVENT_FIELDS,
-                 skip_past_last: bool = True, unique_col: str | None = "seq",
+                 skip_past_last: bool = True, distinct: bool = True,
                  bucket_seconds: int = seq.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Matches as rows of ``key``, ``start`` and ``end`` (structs of ``fields``).
 
     ``within_seconds`` keeps pairs whose end is strictly less than that many
-    seconds after the start; exactly the limit has timed out.  The internal
+    seconds after the start; exactly the limit has timed out.  With
+    ``distinct`` identical rows (redelivered copies) count once.  The internal
     ``_key`` and ``_bucket`` columns are kept for :func:`number_matches`.
     """
     first = is_connected("type") if first is None else first
     second = is_disconnected("type") if second is None else second
-    rows = (events.withColumn("_a", F.coalesce(first, F.lit(False)))
-                  .withColumn("_b", F.coalesce(second, F.lit(False))))
-    rows = seq.partition_by_key_bucket(rows, keys=[key], time_col=order[0], bucket_seconds=bucket_seconds,
-                                       unique_col=unique_col)
-    rows = seq.position_and_previous(rows, order=order, carry=[*fields, "_a", "_b"])
-    candidate = F.col("prev").isNotNull() & F.col("prev._a") & F.col("_b")
+    rows = events.select(key, *fields, F.coalesce(first, F.lit(False)).alias("_a"),
+                         F.coalesce(second, F.lit(False)).alias("_b"))
+    rows = seq.pack(rows, keys=[key], time_col=order[0], bucket_seconds=bucket_seconds, distinct=distinct)
+    rows = seq.position_and_previous(rows, order=order)
+    candidate = F.col("prev").isNotNull() & F.col("prev._a") & seq.field("_b")
     if within_seconds is not None:
-        gap = F.unix_micros(F.col(order[0])) - F.unix_micros(F.col(f"prev.{order[0]}"))
+        gap = F.unix_micros(seq.field(order[0])) - F.unix_micros(F.col(f"prev.{order[0]}"))
         candidate = candidate & (gap < F.lit(_seconds_to_micros(within_seconds)))
     rows = rows.withColumn("_cand", F.coalesce(candidate, F.lit(False)))
     if skip_past_last:
@@ -62,19 +62,21 @@ def find_matches(events: DataFrame, *, key: str = "device_id", first: Column | N
     else:
         rows = rows.withColumn("_match", F.col("_cand"))
     start = F.struct(*[F.col(f"prev.{f}").alias(f) for f in fields]).alias("start")
-    end = F.struct(*[F.col(f) for f in fields]).alias("end")
-    return rows.where(F.col("_match")).select(key, seq.KEY, seq.BUCKET, start, end)
+    end = F.struct(*[seq.field(f).alias(f) for f in fields]).alias("end")
+    return rows.where(F.col("_match")).select(seq.field(key).alias(key), seq.KEY, seq.BUCKET, start, end)
 
 
 def number_matches(matches: DataFrame, *, scope: str = "key", out_col: str = "match_no") -> DataFrame:
     """Number matches 1, 2, 3... by (end time, end seq), per key or over all keys (``scope="global"``)."""
-    rows = matches.withColumn("_end_ts", F.col("end.ts")).withColumn("_end_seq", F.col("end.seq"))
     if scope == "global":
-        rows = rows.withColumn(seq.KEY, F.lit(0)).repartition(seq.KEY, seq.BUCKET)
-    elif scope != "key":
+        packed = seq.regroup_by_bucket(matches.drop(seq.KEY))
+    elif scope == "key":
+        body = [c for c in matches.columns if c not in (seq.KEY, seq.BUCKET)]
+        packed = matches.select(F.struct(*body).alias(seq.ROW), seq.KEY, seq.BUCKET)
+    else:
         raise ValueError("scope is 'key' or 'global'")
-    rows = seq.position(rows, order=("_end_ts", "_end_seq"), pos_col=out_col)
-    return rows.drop("_end_ts", "_end_seq")
+    numbered = seq.position(packed, order=("end.ts", "end.seq"), pos_col=out_col)
+    return numbered.select(f"{seq.ROW}.*", out_col)
 
 
 def every_nth(numbered: DataFrame, *, threshold: int = 2, match_col: str = "match_no") -> DataFrame:

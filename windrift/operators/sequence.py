@@ -9,14 +9,19 @@ groups, which spreads even the hottest key over many tasks:
    window functions (local row number, local predecessor, local running max);
 2. a per-bucket summary -- one row per ``(key, bucket)`` -- carries what a scan
    needs across bucket edges (row count, last row, maximum).  It is a running
-   window over buckets of one key, whose size is bounded by the time span divided
-   by the bucket width, not by the data volume;
+   window over the buckets of one key, whose size is bounded by the time span
+   divided by the bucket width, not by the data volume;
 3. the summary is joined back on ``(key, bucket)``.  The large side keeps its
    partitioning, so only the summary moves; adaptive execution broadcasts it
-   when it proves small at run time.
-
-Key columns are wrapped in one struct column ``_key`` so that a null key is an
-ordinary, non-null join value and forms its own group.
+   when it proves small at run time and sort-merges it otherwise.
+
+The rows travel packed in one struct column ``_row`` and every summary reads
+that column whole.  Column pruning therefore leaves the scan and the summary
+with the same exchange, which Spark reuses: the raw rows are shuffled once no
+matter how many scans are stacked on them.  Key columns are wrapped in one
+struct column ``_key`` so that a null key is an ordinary, non-null join value
+and forms its own group; without keys there is no ``_key`` and the rows split
+by bucket alone.
 """
 
 from __future__ import annotations
@@ -30,59 +35,90 @@ from windrift.functions.time import time_bucket
 
 KEY = "_key"
 BUCKET = "_bucket"
+ROW = "_row"
 
 # Default bucket width: one hour keeps a key's summary at 24 rows a day, and the
 # rows of the hottest key in one hour within one task.
 DEFAULT_BUCKET_SECONDS = 3600
 
 
-def key_column(keys: Sequence[str]) -> Column:
-    """One non-null column standing for the key columns (a constant when there are none)."""
-    return F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+def field(name: str) -> Column:
+    """A column of the packed row."""
+    return F.col(f"{ROW}.{name}")
+
+
+def _keys(df: DataFrame) -> list[str]:
+    return [KEY] if KEY in df.columns else []
+
 
+def _part(df: DataFrame) -> list[str]:
+    return [*_keys(df), BUCKET]
 
-def partition_by_key_bucket(df: DataFrame, *, keys: Sequence[str], time_col: str,
-                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                            unique_col: str | None = None) -> DataFrame:
-    """Add ``_key`` and ``_bucket``, hash-partition on them and collapse copies.
 
-    Copies of a row share key and bucket, so collapsing them is a local
-    aggregation after this single exchange.
+def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+         distinct: bool = True) -> DataFrame:
+    """Pack each row into ``_row``, add ``_key`` and ``_bucket`` and hash-partition on them.
+
+    Rows without an event time are left out.  With ``distinct``, identical
+    rows (redelivered copies) collapse; copies share key and bucket, so this is
+    a local aggregation after the single exchange.
     """
-    out = (df.withColumn(KEY, key_column(keys))
-             .withColumn(BUCKET, time_bucket(time_col, bucket_seconds))
-             .repartition(KEY, BUCKET))
-    if unique_col is not None:
-        out = out.dropDuplicates([KEY, BUCKET, unique_col])
+    cols = [F.struct(*[F.col(c) for c in df.columns]).alias(ROW), time_bucket(time_col, bucket_seconds).alias(BUCKET)]
+    if keys:
+        cols.append(F.struct(*[F.col(k) for k in keys]).alias(KEY))
+    out = df.select(*cols).where(F.col(BUCKET).isNotNull())
+    part = _part(out)
+    out = out.repartition(*part)
+    if distinct:
+        out = out.dropDuplicates([*part, ROW])
     return out
 
 
-def _local(order: Sequence[str]) -> Window:
-    return Window.partitionBy(KEY, BUCKET).orderBy(*order)
+def regroup_by_bucket(df: DataFrame) -> DataFrame:
+    """Re-pack rows (all current columns) without a key, partitioned by their bucket alone,
+    so a later scan runs over all keys in one order."""
+    body = [c for c in df.columns if c not in (KEY, BUCKET)]
+    out = df.select(F.struct(*[F.col(c) for c in body]).alias(ROW), F.col(BUCKET))
+    return out.repartition(BUCKET)
 
 
-def _across_before() -> Window:
-    return Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+def _order(order: Sequence[str]) -> list[Column]:
+    return [field(c) for c in order]
 
 
-def position_and_previous(df: DataFrame, *, order: Sequence[str], carry: Sequence[str],
-                          pos_col: str = "pos", prev_col: str = "prev") -> DataFrame:
-    """Add the 1-based position of each row within its key and a struct of the
-    ``carry`` columns of the row before it (null for a key's first row).
+def _local(df: DataFrame, order: Sequence[str]) -> Window:
+    return Window.partitionBy(*_part(df)).orderBy(*_order(order))
 
-    ``df`` must come from :func:`partition_by_key_bucket`.
-    """
-    local = _local(order)
+
+def _across(df: DataFrame) -> Window:
+    return Window.partitionBy(*_keys(df)).orderBy(BUCKET)
+
+
+def _across_before(df: DataFrame) -> Window:
+    return _across(df).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _pinned(agg: Column) -> Column:
+    # Reading the packed row whole keeps the summary on the same exchange as the
+    # scan; every group holds at least one row, so the result is ``agg``.
+    return F.when(F.count(ROW) > 0, agg)
+
+
+def position_and_previous(df: DataFrame, *, order: Sequence[str], pos_col: str = "pos",
+                          prev_col: str = "prev") -> DataFrame:
+    """Add the 1-based position of each row within its key and ``prev``, the packed
+    row before it (null for a key's first row).  ``df`` comes from :func:`pack`."""
+    part = _part(df)
+    local = _local(df, order)
     rows = (df.withColumn("_rn", F.row_number().over(local))
-              .withColumn("_lprev", F.lag(F.struct(*carry)).over(local)))
-    summary = (df.groupBy(KEY, BUCKET)
-                 .agg(F.count(F.lit(1)).alias("_n"), F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")))
-    across = Window.partitionBy(KEY).orderBy(BUCKET)
+              .withColumn("_lprev", F.lag(ROW).over(local)))
+    summary = df.groupBy(*part).agg(F.count(ROW).alias("_n"),
+                                    F.max_by(ROW, F.struct(*_order(order))).alias("_last"))
     summary = summary.select(
-        KEY, BUCKET,
-        F.coalesce(F.sum("_n").over(_across_before()), F.lit(0)).alias("_offset"),
-        F.lag("_last").over(across).alias("_bprev"))
-    return (rows.join(summary, [KEY, BUCKET])
+        *part,
+        F.coalesce(F.sum("_n").over(_across_before(df)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(_across(df)).alias("_bprev"))
+    return (rows.join(summary, part)
                 .withColumn(pos_col, F.col("_offset") + F.col("_rn"))
                 .withColumn(prev_col, F.coalesce("_lprev", "_bprev"))
                 .drop("_rn", "_lprev", "_offset", "_bprev"))
@@ -90,20 +126,22 @@ def position_and_previous(df: DataFrame, *, order: Sequence[str], carry: Sequenc
 
 def position(df: DataFrame, *, order: Sequence[str], pos_col: str = "pos") -> DataFrame:
     """Add the 1-based position of each row within its key, in ``order``."""
-    rows = df.withColumn("_rn", F.row_number().over(_local(order)))
-    summary = (df.groupBy(KEY, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-                 .select(KEY, BUCKET, F.coalesce(F.sum("_n").over(_across_before()), F.lit(0)).alias("_offset")))
-    return (rows.join(summary, [KEY, BUCKET])
+    part = _part(df)
+    rows = df.withColumn("_rn", F.row_number().over(_local(df, order)))
+    summary = (df.groupBy(*part).agg(F.count(ROW).alias("_n"))
+                 .select(*part, F.coalesce(F.sum("_n").over(_across_before(df)), F.lit(0)).alias("_offset")))
+    return (rows.join(summary, part)
                 .withColumn(pos_col, F.col("_offset") + F.col("_rn"))
                 .drop("_rn", "_offset"))
 
 
 def running_max(df: DataFrame, value: Column, *, order: Sequence[str], out_col: str) -> DataFrame:
     """Add the maximum of ``value`` over the key's rows up to and including each row."""
-    upto = _local(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = _part(df)
+    upto = _local(df, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = df.withColumn("_v", value).withColumn("_lmax", F.max("_v").over(upto))
-    summary = (df.withColumn("_v", value).groupBy(KEY, BUCKET).agg(F.max("_v").alias("_bmax"))
-                 .select(KEY, BUCKET, F.max("_bmax").over(_across_before()).alias("_carry")))
-    return (rows.join(summary, [KEY, BUCKET])
+    summary = (df.withColumn("_v", value).groupBy(*part).agg(_pinned(F.max("_v")).alias("_bmax"))
+                 .select(*part, F.max("_bmax").over(_across_before(df)).alias("_carry")))
+    return (rows.join(summary, part)
                 .withColumn(out_col, F.greatest("_lmax", "_carry"))
                 .drop("_v", "_lmax", "_carry"))
