@@ -10,7 +10,7 @@ row wakes an idle key once the watermark passes it.  State is checkpointed
 with the query, so a restart resumes without losing or repeating rows.
 
 Without keys the whole stream is one sequence and one state key, as a global
-count is by nature serial; with keys, work spreads over the keys.
+count is by nature serial; with keys, work spreads over hashed groups of keys.
 """
 
 from __future__ import annotations
@@ -34,13 +34,18 @@ def _arr(t: T.DataType) -> T.ArrayType:
 
 
 def _release(buffer: dict[str, list], watermark_us: int, order: Sequence[str]) -> tuple[dict, dict]:
-    """Split the buffer into rows at or behind the watermark (sorted) and the rest."""
-    frame = pd.DataFrame(buffer)
-    if frame.empty:
-        return {k: [] for k in buffer}, buffer
-    ready = frame[frame["t"] <= watermark_us].sort_values(list(order), kind="stable")
-    rest = frame[frame["t"] > watermark_us]
-    return {k: ready[k].tolist() for k in buffer}, {k: rest[k].tolist() for k in buffer}
+    """Split the buffer into rows at or behind the watermark (sorted by ``order``) and the rest."""
+    names = list(buffer)
+    records = list(zip(*(buffer[k] for k in names)))
+    t = names.index("t")
+    keys = [names.index(k) for k in order]
+    ready = sorted((r for r in records if r[t] <= watermark_us), key=lambda r: tuple(r[i] for i in keys))
+    rest = [r for r in records if r[t] > watermark_us]
+
+    def columns(rows: list) -> dict:
+        return {k: [r[i] for r in rows] for i, k in enumerate(names)}
+
+    return columns(ready), columns(rest)
 
 
 def _watermark_us(state: GroupState) -> int:
@@ -56,63 +61,75 @@ def _timeout_at(state: GroupState, times_us: list) -> None:
 
 _COUNT_STATE = T.StructType([
     T.StructField("buf_t", _arr(_L)), T.StructField("buf_seq", _arr(_L)), T.StructField("buf_v", _arr(_L)),
-    T.StructField("released", _L), T.StructField("run_n", _L), T.StructField("run_sum", _L),
-    T.StructField("run_first", _L),
+    T.StructField("buf_k", _arr(_S)),
+    # Per key of the state group: rows released so far and the open run.
+    T.StructField("k", _arr(_S)), T.StructField("released", _arr(_L)), T.StructField("run_n", _arr(_L)),
+    T.StructField("run_sum", _arr(_L)), T.StructField("run_first", _arr(_L)),
 ])
 
 
 def stream_count_window_sum(stream: DataFrame, *, n: int = 4, keys: Sequence[str] = (),
-                            time_col: str = "emitted_at", seq_col: str = "seq",
-                            value_col: str = "value") -> DataFrame:
+                            time_col: str = "emitted_at", seq_col: str = "seq", value_col: str = "value",
+                            state_groups: int = 256) -> DataFrame:
     """Sum of each run of ``n`` consecutive rows per key (or of the whole stream), emitted as
     each run completes; an incomplete run waits for more rows.
 
+    Keys share hashed state groups (one call per group and micro-batch).
     ``stream`` must carry a watermark on ``time_col`` and hold no copies.
     """
-    key_cols = list(keys) if keys else []
-    rows = stream.select(*[F.col(k) for k in key_cols], F.unix_micros(time_col).alias("_t"),
+    key_cols = list(keys)
+    key_text = F.to_json(F.struct(*[F.col(k) for k in key_cols])) if key_cols else F.lit("{}")
+    group_col = F.pmod(F.xxhash64(key_text), F.lit(state_groups)) if key_cols else F.lit(0)
+    rows = stream.select(key_text.alias("_k"), group_col.alias("_g"), F.unix_micros(time_col).alias("_t"),
                          F.col(seq_col).alias("_seq"), F.col(value_col).cast("long").alias("_v"), F.col(time_col))
-    if not key_cols:
-        rows = rows.withColumn("_all", F.lit(0))
-    group = key_cols or ["_all"]
-    key_fields = [rows.schema[k] for k in key_cols]
-    out_schema = T.StructType(key_fields + [
-        T.StructField("window_index", _L), T.StructField("first_seq", _L), T.StructField("last_seq", _L),
-        T.StructField("total", _L)])
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    out_fields = [T.StructField("_k", _S), T.StructField("window_index", _L), T.StructField("first_seq", _L),
+                  T.StructField("last_seq", _L), T.StructField("total", _L)]
+    out_schema = T.StructType(out_fields)
+
+    def step(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            bt, bs, bv, released, run_n, run_sum, run_first = state.get
-            buffer = {"t": list(bt), "seq": list(bs), "v": list(bv)}
+            bt, bs, bv, bk, ks, released, run_n, run_sum, run_first = state.get
+            buffer = {"t": list(bt), "seq": list(bs), "v": list(bv), "k": list(bk)}
+            runs = {k: [r, c, sm, f] for k, r, c, sm, f in zip(ks, released, run_n, run_sum, run_first)}
         else:
-            buffer, released, run_n, run_sum, run_first = {"t": [], "seq": [], "v": []}, 0, 0, 0, None
+            buffer, runs = {"t": [], "seq": [], "v": [], "k": []}, {}
         for pdf in batches:
-            buffer["t"] += pdf["_t"].astype("int64").tolist()
-            buffer["seq"] += pdf["_seq"].astype("int64").tolist()
-            buffer["v"] += pdf["_v"].astype("int64").tolist()
+            buffer["t"] += pdf["_t"].tolist()
+            buffer["seq"] += pdf["_seq"].tolist()
+            buffer["v"] += pdf["_v"].tolist()
+            buffer["k"] += pdf["_k"].tolist()
         ready, buffer = _release(buffer, _watermark_us(state), ("t", "seq"))
-        out = {"window_index": [], "first_seq": [], "last_seq": [], "total": []}
-        for s, v in zip(ready["seq"], ready["v"]):
+        out = {f.name: [] for f in out_fields}
+        for s, v, k in zip(ready["seq"], ready["v"], ready["k"]):
+            released, run_n, run_sum, run_first = runs.get(k, [0, 0, 0, None])
             if run_n == 0:
                 run_first, run_sum = s, 0
             run_n += 1
             run_sum += v
             released += 1
             if run_n == n:
+                out["_k"].append(k)
                 out["window_index"].append(released // n)
                 out["first_seq"].append(run_first)
                 out["last_seq"].append(s)
                 out["total"].append(run_sum)
                 run_n, run_sum, run_first = 0, 0, None
-        state.update((buffer["t"], buffer["seq"], buffer["v"], released, run_n, run_sum, run_first))
+            runs[k] = [released, run_n, run_sum, run_first]
+        items = list(runs.items())
+        state.update((buffer["t"], buffer["seq"], buffer["v"], buffer["k"], [k for k, _ in items],
+                      [r[0] for _, r in items], [r[1] for _, r in items], [r[2] for _, r in items],
+                      [r[3] for _, r in items]))
         _timeout_at(state, buffer["t"])
-        frame = pd.DataFrame(out)
-        for i, name in enumerate(key_cols):
-            frame.insert(i, name, [key[i]] * len(frame))
-        yield frame[[f.name for f in out_schema.fields]]
+        if out["window_index"]:
+            yield pd.DataFrame(out, columns=[f.name for f in out_fields])
 
-    return rows.groupBy(*group).applyInPandasWithState(step, out_schema, _COUNT_STATE, "append",
-                                                       "EventTimeTimeout")
+    found = rows.groupBy("_g").applyInPandasWithState(step, out_schema, _COUNT_STATE, "append", "EventTimeTimeout")
+    if not key_cols:
+        return found.drop("_k")
+    key_schema = T.StructType([stream.schema[k] for k in key_cols])
+    decoded = found.withColumn("_key", F.from_json("_k", key_schema))
+    return decoded.select(*[F.col(f"_key.{k}").alias(k) for k in key_cols], "window_index", "first_seq",
+                          "last_seq", "total")
 
 
 # ------------------------------------------------------------ sequence patterns
@@ -120,11 +137,11 @@ def stream_count_window_sum(stream: DataFrame, *, n: int = 4, keys: Sequence[str
 _PATTERN_STATE = T.StructType([
     T.StructField("buf_t", _arr(_L)), T.StructField("buf_seq", _arr(_L)), T.StructField("buf_type", _arr(_S)),
     T.StructField("buf_dev", _arr(_S)), T.StructField("buf_dev_null", _arr(T.BooleanType())),
-    # Per device (one entry for a keyed stream): the last released event and
-    # whether it ended a match.
+    # Per device of the state group: the last released event, whether it ended
+    # a match, and the device's match count.
     T.StructField("dev", _arr(_S)), T.StructField("dev_null", _arr(T.BooleanType())),
     T.StructField("last_t", _arr(_L)), T.StructField("last_seq", _arr(_L)), T.StructField("last_type", _arr(_S)),
-    T.StructField("last_ended", _arr(T.BooleanType())),
+    T.StructField("last_ended", _arr(T.BooleanType())), T.StructField("dev_count", _arr(_L)),
     T.StructField("count", _L),
 ])
 
@@ -133,71 +150,85 @@ _MATCH_FIELDS = [
     T.StructField("start_us", _L), T.StructField("end_seq", _L), T.StructField("end_us", _L),
 ]
 
+# Devices share state groups by a hash of their id: one call per group and
+# micro-batch instead of one per device, while the groups still spread over
+# the cluster.
+DEFAULT_STATE_GROUPS = 256
+
 
 def stream_pattern_matches(events: DataFrame, *, key: str = "device_id", scope: str = "key",
                            first: str = CONNECTED, second: str = DISCONNECTED,
-                           within_seconds: float | None = 5, threshold: int | None = 2) -> DataFrame:
+                           within_seconds: float | None = 5, threshold: int | None = 2,
+                           state_groups: int = DEFAULT_STATE_GROUPS) -> DataFrame:
     """Matches of ``first`` immediately followed (per device) by ``second``, numbered by end event.
 
     Matches never share an event.  With ``threshold`` only every
-    ``threshold + 1``-th match is emitted, as an alert.  ``scope="global"``
-    numbers the matches of all devices in one sequence (one state key).
-    ``events`` must carry a watermark on ``ts`` and hold no copies.
+    ``threshold + 1``-th match is emitted, as an alert.  ``scope="key"``
+    numbers each device's matches; ``scope="global"`` numbers the matches of
+    all devices in one sequence, which needs a single state group.  ``events``
+    must carry a watermark on ``ts`` and hold no copies.
     """
     limit_us = None if within_seconds is None else int(round(float(within_seconds) * 1_000_000))
     every = None if threshold is None else threshold + 1
-    rows = events.select(F.col(key).alias("_dev"), F.unix_micros("ts").alias("_t"), F.col("seq").alias("_seq"),
-                         F.col("type").alias("_type"), F.col("ts"))
     if scope == "global":
-        rows = rows.withColumn("_g", F.lit(0))
-        group = ["_g"]
+        group_col = F.lit(0)
     elif scope == "key":
-        group = ["_dev"]
+        group_col = F.pmod(F.xxhash64(F.col(key)), F.lit(state_groups))
     else:
         raise ValueError("scope is 'key' or 'global'")
+    shared = scope == "global"
+    rows = events.select(F.col(key).alias("_dev"), F.unix_micros("ts").alias("_t"), F.col("seq").alias("_seq"),
+                         F.col("type").alias("_type"), F.col("ts"), group_col.alias("_g"))
     out_schema = T.StructType(_MATCH_FIELDS)
 
     def step(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            (bt, bs, bty, bd, bdn, dev, dev_null, last_t, last_seq, last_type, last_ended, count) = state.get
+            (bt, bs, bty, bd, bdn, dev, dev_null, last_t, last_seq, last_type, last_ended, dev_count,
+             count) = state.get
             buffer = {"t": list(bt), "seq": list(bs), "type": list(bty), "dev": list(bd), "dev_null": list(bdn)}
-            devices = {(n, d): [t, s, ty, e] for d, n, t, s, ty, e in
-                       zip(dev, dev_null, last_t, last_seq, last_type, last_ended)}
+            devices = {(n, d): [t, s, ty, e, c] for d, n, t, s, ty, e, c in
+                       zip(dev, dev_null, last_t, last_seq, last_type, last_ended, dev_count)}
         else:
             buffer = {"t": [], "seq": [], "type": [], "dev": [], "dev_null": []}
             devices, count = {}, 0
         for pdf in batches:
-            buffer["t"] += pdf["_t"].astype("int64").tolist()
-            buffer["seq"] += pdf["_seq"].astype("int64").tolist()
-            buffer["type"] += [None if pd.isna(x) else x for x in pdf["_type"]]
-            buffer["dev_null"] += pdf["_dev"].isna().tolist()
-            buffer["dev"] += ["" if pd.isna(x) else x for x in pdf["_dev"]]
+            buffer["t"] += pdf["_t"].tolist()
+            buffer["seq"] += pdf["_seq"].tolist()
+            buffer["type"] += pdf["_type"].tolist()
+            devices_in = pdf["_dev"].tolist()
+            buffer["dev_null"] += [d is None for d in devices_in]
+            buffer["dev"] += ["" if d is None else d for d in devices_in]
         ready, buffer = _release(buffer, _watermark_us(state), ("t", "seq"))
         out = {f.name: [] for f in _MATCH_FIELDS}
         for t, s, ty, d, dn in zip(ready["t"], ready["seq"], ready["type"], ready["dev"], ready["dev_null"]):
             prev = devices.get((dn, d))
             ended = False
+            n = prev[4] if prev is not None else 0
             if prev is not None and not prev[3] and prev[2] == first and ty == second \
                     and (limit_us is None or t - prev[0] < limit_us):
-                count += 1
                 ended = True
-                if every is None or count % every == 0:
+                n += 1
+                count += 1
+                number = count if shared else n
+                if every is None or number % every == 0:
                     out["device_id"].append(None if dn else d)
-                    out["match_no"].append(count)
+                    out["match_no"].append(number)
                     out["start_seq"].append(prev[1])
                     out["start_us"].append(prev[0])
                     out["end_seq"].append(s)
                     out["end_us"].append(t)
-            devices[(dn, d)] = [t, s, ty, ended]
+            devices[(dn, d)] = [t, s, ty, ended, n]
         items = list(devices.items())
         state.update((buffer["t"], buffer["seq"], buffer["type"], buffer["dev"], buffer["dev_null"],
                       [k[1] for k, _ in items], [k[0] for k, _ in items], [v[0] for _, v in items],
-                      [v[1] for _, v in items], [v[2] for _, v in items], [v[3] for _, v in items], count))
+                      [v[1] for _, v in items], [v[2] for _, v in items], [v[3] for _, v in items],
+                      [v[4] for _, v in items], count))
         _timeout_at(state, buffer["t"])
-        yield pd.DataFrame(out, columns=[f.name for f in _MATCH_FIELDS])
+        if out["match_no"]:
+            yield pd.DataFrame(out, columns=[f.name for f in _MATCH_FIELDS])
 
-    found = rows.groupBy(*group).applyInPandasWithState(step, out_schema, _PATTERN_STATE, "append",
-                                                        "EventTimeTimeout")
+    found = rows.groupBy("_g").applyInPandasWithState(step, out_schema, _PATTERN_STATE, "append",
+                                                      "EventTimeTimeout")
     return found.select(F.col("device_id").alias(key), "match_no", "start_seq",
                         F.timestamp_micros("start_us").alias("start_time"), "end_seq",
                         F.timestamp_micros("end_us").alias("end_time"))
