@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO local date-time: 'T' between date and time; seconds and a fraction of up to
-# nine digits are optional.  The text carries no offset and means UTC, so the
-# parser is handed an explicit '+00:00' and never consults the session zone.
-ISO_LOCAL_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
+# nine digits are optional.  The text carries no offset and means UTC.
+ISO_LOCAL_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
 
 # Access-log time, e.g. 05/Mar/2024:10:11:12 +0000 (English month, numeric offset).
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -19,9 +18,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def parse_iso_local(text: Column | str) -> Column:
-    """Instant of an ISO local date-time text read as UTC; null when unreadable."""
-    return F.try_to_timestamp(F.concat(_col(text), F.lit("+00:00")), F.lit(ISO_LOCAL_PATTERN))
+    """Instant of an ISO local date-time text read as UTC; null when unreadable.
+
+    The text's shape is checked first; the zone-free cast then rejects
+    impossible dates and times, and the wall-clock reading becomes an instant
+    by its distance from the epoch, so the session zone is never consulted.
+    """
+    t = _col(text)
+    wall = t.try_cast("timestamp_ntz")
+    return F.when(t.rlike(ISO_LOCAL_SHAPE), F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall)))
 
 
 def parse_log_time(text: Column | str) -> Column:
@@ -32,8 +42,7 @@ def parse_log_time(text: Column | str) -> Column:
 
 def utc_wall_time(ts: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, as a zone-free timestamp."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
 
 
 def log_time_text(ts: Column | str) -> Column:

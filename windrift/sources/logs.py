@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrift.functions.time import parse_log_time
-from windrift.schemas import LOG_INT_FIELDS, LOG_RECORD_FIELDS, LOG_TEXT_FIELDS
+from windrift.schemas import LOG_RECORD_FIELDS, LOG_TEXT_FIELDS
 
 # Reasons a message is quarantined, in the order the checks run.
 MALFORMED_JSON = "malformed_json"
@@ -97,4 +97,4 @@ def ingest_log_messages(messages: DataFrame) -> LogIngest:
     return LogIngest(parse_log_bodies(first_deliveries(messages)))
 
 
-__all__ = ["LogIngest", "first_deliveries", "parse_log_bodies", "ingest_log_messages", "LOG_INT_FIELDS"]
+__all__ = ["LogIngest", "first_deliveries", "parse_log_bodies", "ingest_log_messages"]
