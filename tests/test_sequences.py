@@ -125,10 +125,18 @@ def _scan(spec, first, second, limit, skip):
     return sorted(out, key=lambda r: (r[0] or "", r[1]))
 
 
-@pytest.mark.parametrize("bucket", [1, 3, 3600])
+# A bucket width in seconds, or ("rows", n): cut keys busier than n rows by time.
+CUTS = [1, 3, 3600, ("rows", 7), ("rows", 60)]
+
+
+def _cut(cut):
+    return {"rows_per_task": cut[1]} if isinstance(cut, tuple) else {"bucket_seconds": cut}
+
+
+@pytest.mark.parametrize("cut", CUTS, ids=str)
 @pytest.mark.parametrize("same_kind", [False, True])
-def test_matches_agree_with_sequential_scan(spark, bucket, same_kind):
-    rng = random.Random(bucket * 2 + same_kind)
+def test_matches_agree_with_sequential_scan(spark, cut, same_kind):
+    rng = random.Random(str(cut) + str(same_kind))
     spec = []
     for seq in range(400):
         device = rng.choice(["a", "b", "c", None])
@@ -138,7 +146,27 @@ def test_matches_agree_with_sequential_scan(spark, bucket, same_kind):
     df = timed_events(spark.createDataFrame(data, "seq long, device_id string, type string, timestamp string"))
     second = C if same_kind else D
     found = patterns.find_matches(df, first=F.col("type").eqNullSafe(C), second=F.col("type").eqNullSafe(second),
-                                  within_seconds=5, bucket_seconds=bucket)
+                                  within_seconds=5, **_cut(cut))
     got = sorted(((r["device_id"], r["start"]["seq"], r["end"]["seq"]) for r in found.collect()),
                  key=lambda r: (r[0] or "", r[1]))
     assert got == _scan(spec, C, second, 5, skip=True)
+
+
+@pytest.mark.parametrize("cut", CUTS, ids=str)
+def test_match_numbers_agree_with_sequential_scan(spark, cut):
+    rng = random.Random(str(cut))
+    spec = [(seq, rng.choice(["a", "b", None]), rng.choice([C, D]), rng.randrange(0, 200)) for seq in range(300)]
+    data = [(s, d, k, at(t).isoformat(timespec="microseconds")) for s, d, k, t in spec]
+    df = timed_events(spark.createDataFrame(data, "seq long, device_id string, type string, timestamp string"))
+    found = patterns.find_matches(df, **_cut(cut))
+    pairs = _scan(spec, C, D, None, skip=True)
+    end_time = {s: t for s, _, _, t in spec}
+    per_key, overall = {}, {}
+    for i, (device, s0, s1) in enumerate(sorted(pairs, key=lambda p: (end_time[p[2]], p[2]))):
+        per_key[device] = per_key.get(device, 0) + 1
+        overall[s1] = (per_key[device], i + 1)
+    rows_per_task = cut[1] if isinstance(cut, tuple) else 10
+    keyed = patterns.number_matches(found, rows_per_task=rows_per_task)
+    glob = patterns.number_matches(found, scope="global", rows_per_task=rows_per_task)
+    assert {r["end"]["seq"]: r["match_no"] for r in keyed.collect()} == {k: v[0] for k, v in overall.items()}
+    assert {r["end"]["seq"]: r["match_no"] for r in glob.collect()} == {k: v[1] for k, v in overall.items()}

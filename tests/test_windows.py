@@ -64,15 +64,16 @@ def test_first_record_breaks_time_ties_by_seq(spark):
     assert rows(out, "id", "seq", "total") == [(None, 1, 3)]
 
 
-@pytest.mark.parametrize("bucket", [1, 4, 3600])
-def test_count_window_withholds_tail(spark, bucket):
-    out = count_window_sum(ticks(spark, list(range(1, 11))), n=4, bucket_seconds=bucket)
+@pytest.mark.parametrize("cut", [{"bucket_seconds": 1}, {"bucket_seconds": 4}, {"bucket_seconds": 3600},
+                                 {"rows_per_task": 3}, {}])
+def test_count_window_withholds_tail(spark, cut):
+    out = count_window_sum(ticks(spark, list(range(1, 11))), n=4, **cut)
     assert rows(out, "window_index", "first_seq", "last_seq", "total") == [(1, 1, 4, 10), (2, 5, 8, 26)]
 
 
 def test_keyed_count_window(spark):
     df = ticks(spark, [1, 2, 3, 4, 5, 6, 7, 8, 9], ids=["a", None, "a", None, "a", None, "a", None, "a"])
-    out = count_window_sum(df, n=2, keys=["id"], bucket_seconds=2)
+    out = count_window_sum(df, n=2, keys=["id"], rows_per_task=2)
     assert rows(out, "id", "window_index", "total") == [(None, 1, 6), (None, 2, 14), ("a", 1, 4), ("a", 2, 12)]
 
 

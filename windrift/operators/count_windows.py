@@ -18,15 +18,16 @@ from windrift.operators import sequence as seq
 
 def count_window_sum(df: DataFrame, *, n: int = 4, keys: Sequence[str] = (),
                      order: Sequence[str] = ("emitted_at", "seq"), value_col: str = "value",
-                     seq_col: str = "seq", distinct: bool = True,
-                     bucket_seconds: int = seq.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     seq_col: str = "seq", distinct: bool = True, bucket_seconds: int | None = None,
+                     rows_per_task: int = seq.DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """One row per full run: ``window_index``, ``first_seq``, ``last_seq`` and the 64-bit ``total``.
 
     With ``distinct`` identical rows (redelivered copies) count once.
     """
     if n < 1:
         raise ValueError("a count window holds at least one row")
-    rows = seq.pack(df, keys=keys, time_col=order[0], bucket_seconds=bucket_seconds, distinct=distinct)
+    rows = seq.pack(df, keys=keys, time_col=order[0], bucket_seconds=bucket_seconds, rows_per_task=rows_per_task,
+                    distinct=distinct)
     rows = seq.position(rows, order=order, pos_col="_pos")
     rows = rows.select(*[seq.field(k).alias(k) for k in keys], seq.field(seq_col).alias("_seq"),
                        seq.field(value_col).cast("long").alias("_value"), "_pos",

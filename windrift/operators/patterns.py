@@ -34,8 +34,8 @@ def _seconds_to_micros(limit: float | int) -> int:
 def find_matches(events: DataFrame, *, key: str = "device_id", first: Column | None = None,
                  second: Column | None = None, within_seconds: float | None = None,
                  order: Sequence[str] = ("ts", "seq"), fields: Sequence[str] = EVENT_FIELDS,
-                 skip_past_last: bool = True, distinct: bool = True,
-                 bucket_seconds: int = seq.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 skip_past_last: bool = True, distinct: bool = True, bucket_seconds: int | None = None,
+                 rows_per_task: int = seq.DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Matches as rows of ``key``, ``start`` and ``end`` (structs of ``fields``).
 
     ``within_seconds`` keeps pairs whose end is strictly less than that many
@@ -47,7 +47,8 @@ def find_matches(events: DataFrame, *, key: str = "device_id", first: Column | N
     second = is_disconnected("type") if second is None else second
     rows = events.select(key, *fields, F.coalesce(first, F.lit(False)).alias("_a"),
                          F.coalesce(second, F.lit(False)).alias("_b"))
-    rows = seq.pack(rows, keys=[key], time_col=order[0], bucket_seconds=bucket_seconds, distinct=distinct)
+    rows = seq.pack(rows, keys=[key], time_col=order[0], bucket_seconds=bucket_seconds,
+                    rows_per_task=rows_per_task, distinct=distinct)
     rows = seq.position_and_previous(rows, order=order)
     candidate = F.col("prev").isNotNull() & F.col("prev._a") & seq.field("_b")
     if within_seconds is not None:
@@ -66,10 +67,15 @@ def find_matches(events: DataFrame, *, key: str = "device_id", first: Column | N
     return rows.where(F.col("_match")).select(seq.field(key).alias(key), seq.KEY, seq.BUCKET, start, end)
 
 
-def number_matches(matches: DataFrame, *, scope: str = "key", out_col: str = "match_no") -> DataFrame:
-    """Number matches 1, 2, 3... by (end time, end seq), per key or over all keys (``scope="global"``)."""
+def number_matches(matches: DataFrame, *, scope: str = "key", out_col: str = "match_no",
+                   rows_per_task: int = seq.DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Number matches 1, 2, 3... by (end time, end seq), per key or over all keys (``scope="global"``).
+
+    The global numbering first reads the matches' count and time span to size
+    its time buckets, so pass stored matches to avoid computing them twice.
+    """
     if scope == "global":
-        packed = seq.regroup_by_bucket(matches.drop(seq.KEY))
+        packed = seq.rebucket(matches, time_col=F.col("end.ts"), rows_per_task=rows_per_task)
     elif scope == "key":
         body = [c for c in matches.columns if c not in (seq.KEY, seq.BUCKET)]
         packed = matches.select(F.struct(*body).alias(seq.ROW), seq.KEY, seq.BUCKET)

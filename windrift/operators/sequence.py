@@ -3,7 +3,12 @@
 A plain ``Window.partitionBy(key).orderBy(time)`` sends every row of a key to
 one task; a gateway or hot generator holding a third of the data would then be
 sorted by a single core.  Instead the rows are split into ``(key, time bucket)``
-groups, which spreads even the hottest key over many tasks:
+groups, which spreads even the hottest key over many tasks.  By default the
+buckets follow the data: a key with at most ``rows_per_task`` rows stays whole
+(one bucket), and a busier key is cut into time buckets expected to hold about
+``rows_per_task`` rows each.  The list of busy keys has at most
+``total rows / rows_per_task`` entries, so it is broadcast safely.  A fixed
+``bucket_seconds`` cuts every key alike.
 
 1. rows are hash-partitioned once on ``(key, bucket)`` and scanned locally with
    window functions (local row number, local predecessor, local running max);
@@ -37,9 +42,8 @@ KEY = "_key"
 BUCKET = "_bucket"
 ROW = "_row"
 
-# Default bucket width: one hour keeps a key's summary at 24 rows a day, and the
-# rows of the hottest key in one hour within one task.
-DEFAULT_BUCKET_SECONDS = 3600
+# Rows one task should sort for one key; busier keys are cut into time buckets.
+DEFAULT_ROWS_PER_TASK = 2_000_000
 
 
 def field(name: str) -> Column:
@@ -55,18 +59,48 @@ def _part(df: DataFrame) -> list[str]:
     return [*_keys(df), BUCKET]
 
 
-def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-         distinct: bool = True) -> DataFrame:
+def _fixed_bucket(time_col: str, seconds: int) -> Column:
+    return time_bucket(time_col, seconds)
+
+
+def busy_key_widths(df: DataFrame, key: Column, time_col: str, rows_per_task: int) -> DataFrame:
+    """``_key`` and ``_width_us`` for every key holding more than ``rows_per_task`` rows.
+
+    The width cuts the key's time span into pieces of about ``rows_per_task``
+    rows.  At most ``count(df) / rows_per_task`` keys qualify, which bounds the
+    result for a broadcast.
+    """
+    t = F.unix_micros(F.col(time_col))
+    stats = (df.select(key.alias(KEY), t.alias("_t")).where(F.col("_t").isNotNull())
+               .groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi")))
+    width = F.greatest(F.lit(1_000_000), F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_task) / F.col("_n")))
+    return stats.where(F.col("_n") > F.lit(rows_per_task)).select(KEY, width.cast("long").alias("_width_us"))
+
+
+def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: int | None = None,
+         rows_per_task: int = DEFAULT_ROWS_PER_TASK, distinct: bool = True) -> DataFrame:
     """Pack each row into ``_row``, add ``_key`` and ``_bucket`` and hash-partition on them.
 
     Rows without an event time are left out.  With ``distinct``, identical
     rows (redelivered copies) collapse; copies share key and bucket, so this is
     a local aggregation after the single exchange.
     """
-    cols = [F.struct(*[F.col(c) for c in df.columns]).alias(ROW), time_bucket(time_col, bucket_seconds).alias(BUCKET)]
-    if keys:
-        cols.append(F.struct(*[F.col(k) for k in keys]).alias(KEY))
-    out = df.select(*cols).where(F.col(BUCKET).isNotNull())
+    key = F.struct(*[F.col(k) for k in keys])
+    row = F.struct(*[F.col(c) for c in df.columns]).alias(ROW)
+    if not keys:
+        width = bucket_seconds * 1_000_000 if bucket_seconds is not None else _overall_width_us(
+            df, F.col(time_col), rows_per_task)
+        out = df.select(row, F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)).cast("long").alias(BUCKET))
+    elif bucket_seconds is not None:
+        out = df.select(row, _fixed_bucket(time_col, bucket_seconds).alias(BUCKET), key.alias(KEY))
+    else:
+        widths = F.broadcast(busy_key_widths(df, key, time_col, rows_per_task))
+        t = F.unix_micros(F.col(f"{ROW}.{time_col}"))
+        bucket = F.when(F.col("_width_us").isNull(), F.when(t.isNotNull(), F.lit(0)))
+        bucket = bucket.otherwise(F.floor(t / F.col("_width_us")))
+        out = (df.select(row, key.alias(KEY)).join(widths, KEY, "left")
+                 .select(ROW, bucket.cast("long").alias(BUCKET), KEY))
+    out = out.where(F.col(BUCKET).isNotNull())
     part = _part(out)
     out = out.repartition(*part)
     if distinct:
@@ -74,14 +108,32 @@ def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: i
     return out
 
 
-def regroup_by_bucket(df: DataFrame) -> DataFrame:
-    """Re-pack rows (all current columns) without a key, partitioned by their bucket alone,
-    so a later scan runs over all keys in one order."""
+def rebucket(df: DataFrame, *, time_col: Column, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Re-pack rows (all current columns) without a key, in time buckets over all keys,
+    so a later scan runs over everything in one order.
+
+    The bucket width comes from the rows' count and time span, two numbers
+    read back from one aggregate.
+    """
     body = [c for c in df.columns if c not in (KEY, BUCKET)]
-    out = df.select(F.struct(*[F.col(c) for c in body]).alias(ROW), F.col(BUCKET))
+    width = _overall_width_us(df, time_col, rows_per_task)
+    bucket = F.floor(F.unix_micros(time_col) / F.lit(width)).cast("long").alias(BUCKET)
+    out = df.select(F.struct(*[F.col(c) for c in body]).alias(ROW), bucket).where(F.col(BUCKET).isNotNull())
     return out.repartition(BUCKET)
 
 
+def _overall_width_us(df: DataFrame, time_col: Column, rows_per_task: int) -> int:
+    """Bucket width cutting the rows' whole time span into pieces of about ``rows_per_task`` rows.
+
+    Reads back three numbers (count, first and last time) from one aggregate.
+    """
+    t = F.unix_micros(time_col)
+    n, lo, hi = df.select(t.alias("_t")).agg(F.count("_t"), F.min("_t"), F.max("_t")).first()
+    if not n:
+        return 1_000_000
+    return max(1_000_000, ((hi - lo + 1) * rows_per_task) // n)
+
+
 def _order(order: Sequence[str]) -> list[Column]:
     return [field(c) for c in order]
 

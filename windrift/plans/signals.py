@@ -9,6 +9,8 @@ type is neither state but keeps its place in the sequence.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from windrift.operators.windows import window_count
 from windrift.plans.common import device_signals, store_and_print
 from windrift.session import run_folder
 from windrift.sources.signals import sensor_events, signal_rejects, timed_events
-from windrift.sources.sinks import write_lines, write_report
+from windrift.sources.sinks import materialize, write_lines, write_report
 
 # DuckDB statement of the event time rule: ISO local date-time, seconds and a
 # fraction of up to nine digits optional, read as UTC.
@@ -230,6 +232,10 @@ FROM r WHERE cand AND (idx - free - 1) % 2 = 0
 
 def _numbered(spark: SparkSession, table_dir: str, within_seconds: float | None, scope: str) -> DataFrame:
     found = patterns.find_matches(_events(spark, table_dir), within_seconds=within_seconds)
+    if scope == "global":
+        # Numbering over all devices first measures the matches' count and time
+        # span; storing the matches once keeps that from searching them twice.
+        found = materialize(found, os.path.join(run_folder(spark, "pattern_matches"), "matches"))
     return patterns.number_matches(found, scope=scope)
 
 
