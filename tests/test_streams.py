@@ -57,7 +57,7 @@ def run_twice(spark, batches, schema, folders, build, sink="files"):
         land(spark, b, schema, folders["landing"])
     start()
     if sink == "report":
-        return spark.read.parquet(folders["report"]).select(*result.columns)
+        return spark.read.schema(result.schema).parquet(folders["report"])
     return spark.read.schema(result.schema).parquet(folders["out"])
 
 

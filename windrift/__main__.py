@@ -30,7 +30,7 @@ def main() -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args()
     spark = build_session(args.master)
-    find_job(args.job)(spark, args.table_dir).write.mode("overwrite").parquet(args.output_dir)
+    find_job(args.job)(spark, args.table_dir).write.mode("errorifexists").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -73,7 +73,7 @@ def _ingest_with_quarantine(spark: SparkSession, table_dir: str, job: str) -> tu
     run = run_folder(spark, job)
     parsed = materialize(_ingest(spark, table_dir).parsed, os.path.join(run, "parsed"))
     stored = LogIngest(parsed)
-    stored.rejected.write.mode("overwrite").parquet(os.path.join(run, "quarantine"))
+    stored.rejected.write.mode("errorifexists").parquet(os.path.join(run, "quarantine"))
     return stored, run
 
 

@@ -137,7 +137,7 @@ def device_transition_report(spark: SparkSession, table_dir: str, threshold: int
     """Transition counts per device window, flagged above the threshold.
 
     Writes every row to a report folder, the alerts to an alert folder and one
-    printed line per row; rerunning overwrites both folders.
+    printed line per row; every run writes new folders, so a rerun never adds to an old report.
     """
     out = flag_threshold(_transitions(spark, table_dir, size), threshold=threshold)
     run = run_folder(spark, "device_transition_report")

@@ -14,18 +14,19 @@ from pyspark.sql import Column, DataFrame, Row
 
 
 def materialize(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` once to ``folder`` and return the stored table.
+    """Write ``df`` once to the new folder ``folder`` and return the stored table.
 
     Later steps read the stored rows instead of recomputing the plan, and the
-    lineage is cut at a table in shared storage.
+    lineage is cut at a table in shared storage.  An existing folder is an
+    error: nothing is overwritten.
     """
-    df.write.mode("overwrite").format(fmt).save(folder)
+    df.write.mode("errorifexists").format(fmt).save(folder)
     return df.sparkSession.read.format(fmt).load(folder)
 
 
 def write_lines(df: DataFrame, line: Column, folder: str) -> None:
-    """Write one text line per row to ``folder``."""
-    df.select(line.alias("value")).write.mode("overwrite").text(folder)
+    """Write one text line per row to the new folder ``folder``."""
+    df.select(line.alias("value")).write.mode("errorifexists").text(folder)
 
 
 def _print_partition(rows: Iterable[Row]) -> None:
@@ -51,8 +52,8 @@ def deliver(df: DataFrame, callback: Callable[[dict], None]) -> None:
 def write_report(df: DataFrame, *, report_dir: str, alert_dir: str, alert: Column) -> None:
     """Write every row to ``report_dir`` and the rows meeting ``alert`` to ``alert_dir``.
 
-    Both outputs are overwritten, so rerunning the same input replaces rather
-    than duplicates them.
+    Both are new folders (an existing one is an error), so a rerun writes a
+    fresh report rather than adding to an old one.
     """
-    df.write.mode("overwrite").parquet(report_dir)
-    df.where(alert).write.mode("overwrite").parquet(alert_dir)
+    df.write.mode("errorifexists").parquet(report_dir)
+    df.where(alert).write.mode("errorifexists").parquet(alert_dir)

@@ -1,9 +1,9 @@
-"""Stream sinks: stored results, reports with alerts, user callbacks and printed lines.
+"""Stream sinks: stored results, reports with alerts, snapshots, user callbacks and printed lines.
 
 Every query runs with a checkpoint, so after a stop it restarts from the last
 committed micro-batch.  The file sink commits each batch's files atomically in
-its own log; the report and callback sinks key their work by batch id, so a
-replayed batch overwrites or is skipped rather than repeated.
+its own log; the snapshot and callback sinks key their work by batch id, so a
+replayed batch is skipped rather than repeated.  No sink removes files.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windrift.sources.sinks import deliver
@@ -41,29 +43,50 @@ def to_files(stream: DataFrame, *, output_dir: str, checkpoint_dir: str, fmt: st
 
 def to_snapshot(stream: DataFrame, *, output_dir: str, checkpoint_dir: str, available_now: bool = True,
                 processing_time: str | None = None) -> StreamingQuery:
-    """Keep ``output_dir`` holding the full current result of an aggregate (complete mode)."""
+    """Store the full current result of an aggregate (complete mode) once per micro-batch.
+
+    Batch ``n`` goes to the new folder ``output_dir/batch=n``; a batch replayed
+    after a restart whose folder already exists is skipped.  The latest batch
+    folder holds the current result (see :func:`latest_snapshot`).
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        try:
+            batch.write.mode("errorifexists").parquet(os.path.join(output_dir, f"batch={batch_id}"))
+        except AnalysisException as exc:
+            if "PATH_ALREADY_EXISTS" not in str(exc):
+                raise
 
     writer = _writer(stream, checkpoint_dir, "complete").foreachBatch(write_batch)
     return _run(writer, available_now, processing_time)
 
 
-def to_report(stream: DataFrame, *, report_dir: str, alert_dir: str, alert: Column, checkpoint_dir: str,
-              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Write every row to ``report_dir`` and rows meeting ``alert`` to ``alert_dir``.
+def latest_snapshot(spark, output_dir: str, schema) -> DataFrame:
+    """The most recent stored result of :func:`to_snapshot`."""
+    stored = spark.read.schema(schema).parquet(output_dir)
+    if "batch" not in stored.columns:
+        return stored
+    last = stored.agg(F.max("batch")).first()[0]
+    return stored.where(F.col("batch") == last).drop("batch")
 
-    Each micro-batch goes to its own ``batch=<id>`` folder in overwrite mode, so
-    a batch replayed after a failure replaces its earlier output.
-    """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(report_dir, f"batch={batch_id}"))
-        batch.where(alert).write.mode("overwrite").parquet(os.path.join(alert_dir, f"batch={batch_id}"))
+def to_report(stream: DataFrame, *, report_dir: str, alert_dir: str, alert: Column, checkpoint_dir: str,
+              available_now: bool = True, processing_time: str | None = None) -> list[StreamingQuery]:
+    """Write every row to ``report_dir`` and rows meeting ``alert`` to ``alert_dir``, exactly once.
 
-    writer = _writer(stream, checkpoint_dir).foreachBatch(write_batch)
-    return _run(writer, available_now, processing_time)
+    Two chained file-sink queries: the first appends the report, the second
+    reads the report folder as a stream and appends its alert rows.  Each
+    commits its files in its own log, so a replayed batch neither repeats nor
+    removes rows.
+    """
+    report = to_files(stream, output_dir=report_dir, checkpoint_dir=os.path.join(checkpoint_dir, "report"),
+                      available_now=available_now, processing_time=processing_time)
+    spark = stream.sparkSession
+    reported = spark.readStream.schema(stream.schema).parquet(report_dir)
+    alerts = to_files(reported.where(alert), output_dir=alert_dir,
+                      checkpoint_dir=os.path.join(checkpoint_dir, "alerts"), available_now=available_now,
+                      processing_time=processing_time)
+    return [report, alerts]
 
 
 def to_callback(stream: DataFrame, callback: Callable[[dict], None], *, ledger_dir: str, checkpoint_dir: str,
