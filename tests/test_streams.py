@@ -148,3 +148,34 @@ def test_transition_report_stream_equals_table(spark, folders):
     assert rows(got, *cols) == rows(want, *cols)
     alerts = spark.read.parquet(folders["alerts"])
     assert alerts.count() == want.where("is_alert").count()
+
+
+def _append_line(path):
+    def callback(row):
+        with open(path, "a") as fh:
+            fh.write(f"{row['window_start'].isoformat()} {row['total']}\n")
+    return callback
+
+
+def test_callback_sink_calls_once_per_row_across_restart(spark, folders, tmp_path):
+    # The callback appends to a local file, which every task can reach in local mode.
+    calls = str(tmp_path / "calls.txt")
+    data, chunks = tick_batches(random.Random(6))
+    half = len(chunks) // 2
+    for b in chunks[:half]:
+        land(spark, b, schemas.TICKS, folders["landing"])
+    result = streams.window_sums(read_stream(spark, folders["landing"], schemas.TICKS, max_files_per_trigger=1))
+
+    def start():
+        sinks.to_callback(result, _append_line(calls), ledger_dir=folders["report"],
+                          checkpoint_dir=folders["checkpoint"])
+
+    start()
+    for b in chunks[half:]:
+        land(spark, b, schemas.TICKS, folders["landing"])
+    start()
+    start()
+    got = sorted(open(calls).read().split("\n")[:-1])
+    table = spark.createDataFrame(data, schemas.TICKS).where("value is not null")
+    want = window_sum(table, time_col="emitted_at", size="10 seconds")
+    assert got == sorted(f"{r['window_start'].isoformat()} {r['total']}" for r in want.collect())

@@ -59,6 +59,18 @@ def window_apply_sums(ticks: DataFrame, *, size: str = "10 seconds", delay: str
                                order=("emitted_at", "seq"))
 
 
+def _sum_window_in_context(context, rows: pd.DataFrame) -> dict:
+    return _sum_window(context.window, rows)
+
+
+def window_process_sums(ticks: DataFrame, *, size: str = "5 seconds", delay: str = DELAY) -> DataFrame:
+    """Each closed 5-second window handed with a context to a Python function that sums it."""
+    rows = distinct_readings(ticks, delay=delay)
+    schema = T.StructType([T.StructField("total", T.LongType())])
+    return stream_window_apply(rows, _sum_window_in_context, schema, time_col="emitted_at", size=size,
+                               columns=["value"], order=("emitted_at", "seq"), context=True)
+
+
 def transition_counts(signals: DataFrame, *, size: str = "10 seconds", delay: str = DELAY) -> DataFrame:
     """CONNECTED-to-DISCONNECTED transitions per device and closed window."""
     return stream_transition_count(distinct_sensor_events(signals, delay=delay), size=size)
