@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrift.functions.time import parse_log_time
@@ -46,12 +46,13 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     """One delivery per ``message_id``: the earliest enqueued, ties to the smallest body
     (a missing body sorts after any text).
 
-    A single hash aggregation on the message id with map-side combining, so
-    redeliveries collapse before the shuffle where they share a partition.
+    One exchange on the message id and a sort within each partition; deliveries
+    of one message rarely share an input partition, so a map-side combine would
+    sort everything for nothing.
     """
-    first = F.min(F.struct("enqueued_at", F.col("body").isNull().alias("_no_body"), "body")).alias("_first")
-    return (messages.groupBy("message_id").agg(first)
-            .select("message_id", "_first.enqueued_at", "_first.body"))
+    order = Window.partitionBy("message_id").orderBy("enqueued_at", F.col("body").asc_nulls_last())
+    ranked = messages.select("message_id", "enqueued_at", "body", F.row_number().over(order).alias("_n"))
+    return ranked.where(F.col("_n") == 1).drop("_n")
 
 
 def _field(doc: Column, name: str) -> Column:
