@@ -11,15 +11,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "windrift",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Create (or reuse) a session configured for the library.
 
     Event times are instants; the session zone is pinned to UTC so that
     rendered times and window bounds read the same everywhere.  Adaptive query
     execution stays on: it coalesces small shuffle partitions, splits skewed
     ones and turns joins into broadcasts only when a side proves small at run
-    time.
+    time.  With ``rocksdb_state`` stream state lives in RocksDB on local disk
+    (checkpointed with each query) rather than on the JVM heap, so large
+    de-duplication and window state fits.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "windrift",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
