@@ -30,8 +30,8 @@ from windrift.sources.tables import readings
 TIME = "emitted_at"
 ORDER = ("emitted_at", "seq")
 
-# DuckDB views shared by the SQL statements below: distinct counted readings and
-# their 10-second and 5-second window starts in epoch microseconds.
+# DuckDB common table expressions shared by the SQL below: distinct counted
+# readings and their 10-second window start in epoch microseconds.
 _READINGS_SQL = """
 WITH r AS (SELECT DISTINCT seq, emitted_at, id, value FROM ticks WHERE value IS NOT NULL),
 w AS (SELECT *, epoch_us(emitted_at) // 10000000 * 10000000 AS ws FROM r)
@@ -75,11 +75,11 @@ def window_sum_keyed_by_field(spark: SparkSession, table_dir: str, key_field: st
 
 def window_sum_carry_first(spark: SparkSession, table_dir: str, size: str = "10 seconds") -> DataFrame:
     """Sum over all ids per window, with ``id`` and ``first_seq`` of the window's first reading."""
-    out = window_sum_carry_first_op(_readings(spark, table_dir), size)
+    out = _first_reading_sums(_readings(spark, table_dir), size)
     return out.select("window_start", "window_end", "id", F.col("seq").alias("first_seq"), "total")
 
 
-def window_sum_carry_first_op(rows: DataFrame, size: str) -> DataFrame:
+def _first_reading_sums(rows: DataFrame, size: str) -> DataFrame:
     return carry_first_sums(rows, time_col=TIME, size=size, carry=("id", "seq"), order=ORDER)
 
 
@@ -96,7 +96,7 @@ def named_field_window_sum(spark: SparkSession, table_dir: str, size: str = "10
 
     Prints one ``<id> : <total>`` line per window.
     """
-    out = window_sum_carry_first_op(_readings(spark, table_dir), size).select(
+    out = _first_reading_sums(_readings(spark, table_dir), size).select(
         "window_start", "window_end", "id", "total")
     return store_and_print(spark, "named_field_window_sum", out, record_text("id", "total"))
 
