@@ -18,16 +18,26 @@ def test_iso_local_forms(spark):
 
 
 def test_parsing_ignores_session_zone(spark):
-    df = spark.createDataFrame([("2024-03-05T10:11:12",)], "t string")
-    before = df.select(parse_iso_local("t").cast("long")).first()[0]
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    try:
-        after = df.select(parse_iso_local("t").cast("long")).first()[0]
-        text = df.select(log_time_text(parse_iso_local("t"))).first()[0]
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert before == after == 1709633472
-    assert text == "05/Mar/2024:10:11:12 +0000"
+    # 02:30 on 10 March 2024 does not exist in New York (clocks skip to 03:00).
+    df = spark.createDataFrame([("2024-03-05T10:11:12",), ("2024-03-10T02:30:00",), ("2024-11-03T01:30:00",),
+                                ("2024-03-31T02:30:00.25",), ("2024-03-10T02:09:57.864",),
+                                ("2024-03-10T10:30:00.000123",)], "t string")
+    seconds = df.select(parse_iso_local("t").cast("long").alias("s"), log_time_text(parse_iso_local("t")).alias("x"),
+                        local_time_of_day(parse_iso_local("t"), "Asia/Kolkata").alias("k"))
+    before = [tuple(r) for r in seconds.collect()]
+    for zone in ("America/New_York", "America/Los_Angeles", "Europe/Berlin"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            after = [tuple(r) for r in seconds.collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert before == after, zone
+    assert before == [(1709633472, "05/Mar/2024:10:11:12 +0000", "15:41:12"),
+                      (1710037800, "10/Mar/2024:02:30:00 +0000", "08:00"),
+                      (1730597400, "03/Nov/2024:01:30:00 +0000", "07:00"),
+                      (1711852200, "31/Mar/2024:02:30:00 +0000", "08:00:00.250"),
+                      (1710036597, "10/Mar/2024:02:09:57 +0000", "07:39:57.864"),
+                      (1710066600, "10/Mar/2024:10:30:00 +0000", "16:00:00.000123")]
 
 
 def test_log_time_round_trip(spark):
