@@ -67,14 +67,17 @@ def busy_key_widths(df: DataFrame, key: Column, time_col: str, rows_per_task: in
     """``_key`` and ``_width_us`` for every key holding more than ``rows_per_task`` rows.
 
     The width cuts the key's time span into pieces of about ``rows_per_task``
-    rows.  At most ``count(df) / rows_per_task`` keys qualify, which bounds the
-    result for a broadcast.
+    rows.  Rows are counted per key from the key columns alone; only the busy
+    keys -- at most ``count(df) / rows_per_task`` of them, which bounds the
+    broadcast -- have their time span measured.
     """
-    t = F.unix_micros(F.col(time_col))
-    stats = (df.select(key.alias(KEY), t.alias("_t")).where(F.col("_t").isNotNull())
-               .groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_lo"), F.max("_t").alias("_hi")))
-    width = F.greatest(F.lit(1_000_000), F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_task) / F.col("_n")))
-    return stats.where(F.col("_n") > F.lit(rows_per_task)).select(KEY, width.cast("long").alias("_width_us"))
+    keyed = df.select(key.alias(KEY), F.col(time_col).alias("_time"))
+    busy = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(rows_per_task))
+    t = F.unix_micros(F.col("_time"))
+    spans = (keyed.join(F.broadcast(busy), KEY, "left_semi").where(F.col("_time").isNotNull())
+                  .groupBy(KEY).agg(F.count(F.lit(1)).alias("_m"), F.min(t).alias("_lo"), F.max(t).alias("_hi")))
+    width = F.greatest(F.lit(1_000_000), F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_task) / F.col("_m")))
+    return spans.select(KEY, width.cast("long").alias("_width_us"))
 
 
 def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: int | None = None,
