@@ -52,8 +52,10 @@ def deliver(df: DataFrame, callback: Callable[[dict], None]) -> None:
 def write_report(df: DataFrame, *, report_dir: str, alert_dir: str, alert: Column) -> None:
     """Write every row to ``report_dir`` and the rows meeting ``alert`` to ``alert_dir``.
 
+    The report is computed once; the alerts are read from the stored report.
     Both are new folders (an existing one is an error), so a rerun writes a
     fresh report rather than adding to an old one.
     """
     df.write.mode("errorifexists").parquet(report_dir)
-    df.where(alert).write.mode("errorifexists").parquet(alert_dir)
+    stored = df.sparkSession.read.parquet(report_dir)
+    stored.where(alert).write.mode("errorifexists").parquet(alert_dir)
