@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,9 +21,8 @@ from windrift.operators.user_functions import TimeWindow, WindowContext
 from windrift.operators.windows import WINDOW_COLS
 
 
-def _windowed(stream: DataFrame, time_col: str, size: str, keys: Sequence[str]):
-    w = F.window(time_col, size)
-    return stream.groupBy(*keys, w.alias("_w")), ("_w.start", "_w.end")
+def _windowed(stream: DataFrame, time_col: str, size: str, keys: Sequence[str]) -> GroupedData:
+    return stream.groupBy(*keys, F.window(time_col, size).alias("_w"))
 
 
 def _bounds() -> list[Column]:
@@ -33,7 +32,7 @@ def _bounds() -> list[Column]:
 def stream_window_sum(stream: DataFrame, *, time_col: str, size: str, value_col: str = "value",
                       keys: Sequence[str] = (), out_col: str = "total") -> DataFrame:
     """Exact 64-bit sum per key and window, emitted once when the window closes."""
-    grouped, _ = _windowed(stream, time_col, size, keys)
+    grouped = _windowed(stream, time_col, size, keys)
     out = grouped.agg(F.sum(F.col(value_col).cast("long")).alias(out_col))
     return out.select(*keys, *_bounds(), out_col)
 
@@ -52,7 +51,7 @@ def stream_arrival_sum(stream: DataFrame, *, size: str, value_col: str = "value"
 
 def _collect(stream: DataFrame, *, time_col: str, size: str, keys: Sequence[str],
              items: Sequence[Column]) -> DataFrame:
-    grouped, _ = _windowed(stream, time_col, size, keys)
+    grouped = _windowed(stream, time_col, size, keys)
     out = grouped.agg(F.array_sort(F.collect_list(F.struct(*items))).alias("_items"))
     return out.select(*keys, *_bounds(), "_items")
 
