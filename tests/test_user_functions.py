@@ -61,3 +61,18 @@ def test_pattern_process_column_and_pandas_paths(spark):
 
     out = pattern_process(found, gaps, schema="device_id string, gap long")
     assert rows(out, "device_id", "gap") == [("d", 1)]
+
+
+def test_batched_windows_match_per_window_calls(spark):
+    def per_window(window, rows_):
+        return {"first": [int(rows_["value"].iloc[0])], "n": [len(rows_)]}
+
+    def vectorised(frame):
+        grouped = frame.groupby(["window_start", "window_end"], sort=False)
+        return grouped["value"].agg(first="first", n="size").reset_index()
+
+    args = dict(time_col="emitted_at", size="1 second", columns=["value"], order=("emitted_at", "seq"))
+    one = window_apply(readings(spark, 12000), per_window, SCHEMA, **args)
+    many = window_apply(readings(spark, 12000), vectorised, SCHEMA, batched=True, **args)
+    assert rows(one, "window_start", "first", "n") == rows(many, "window_start", "first", "n")
+    assert one.count() == 12

@@ -107,7 +107,8 @@ def _whole_groups(batches: Iterator[pd.DataFrame], group: Sequence[str]) -> Iter
 
 def _grouped_call(df: DataFrame, fn: Callable, schema: T.StructType, *, time_col: str, size: str,
                   keys: Sequence[str], columns: Sequence[str], order: Sequence[str] | None,
-                  unique_col: str | None, make_arg: Callable[[tuple, TimeWindow], object]) -> DataFrame:
+                  unique_col: str | None, make_arg: Callable[[tuple, TimeWindow], object],
+                  batched: bool = False) -> DataFrame:
     """Call ``fn`` once per (key, window) group with all of the group's rows.
 
     The rows are hash-partitioned on the group and sorted within partitions by
@@ -128,6 +129,12 @@ def _grouped_call(df: DataFrame, fn: Callable, schema: T.StructType, *, time_col
 
     out_names = [f.name for f in schema.fields]
 
+    def run_batched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in _whole_groups(batches, group):
+            produced = pd.DataFrame(fn(chunk[[*group, *columns]].reset_index(drop=True)))
+            if len(produced):
+                yield produced[names]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in _whole_groups(batches, group):
             chunk = chunk.reset_index(drop=True)
@@ -147,19 +154,28 @@ def _grouped_call(df: DataFrame, fn: Callable, schema: T.StructType, *, time_col
                     out[c].extend(cols[c])
             yield pd.DataFrame(out, columns=names)
 
-    return rows.mapInPandas(run, full)
+    return rows.mapInPandas(run_batched if batched else run, full)
 
 
 def window_apply(df: DataFrame, fn: Callable[[TimeWindow, pd.DataFrame], pd.DataFrame],
                  schema: T.StructType, *, time_col: str, size: str, columns: Sequence[str],
                  keys: Sequence[str] = (), order: Sequence[str] | None = None,
-                 unique_col: str | None = "seq") -> DataFrame:
-    """Call ``fn(window, rows)`` once per window holding rows, with all its rows.
+                 unique_col: str | None = "seq", batched: bool = False) -> DataFrame:
+    """Call ``fn(window, rows)`` once per window holding rows, with all its rows
+    (a pandas DataFrame of ``columns`` in event order).
 
     For keyed windows ``fn(key, window, rows)`` is called instead.  ``fn``
-    returns zero or more rows of ``schema``; the output leads with the key and
-    window columns.
+    returns zero or more rows of ``schema``, as a pandas DataFrame or a mapping
+    of column name to values; the output leads with the key and window columns.
+
+    With ``batched`` the function is vectorised instead: it is called with a
+    pandas DataFrame holding many whole windows (key and window columns first,
+    rows in event order) and returns rows with those columns followed by
+    ``schema``.  One call then covers thousands of windows.
     """
+    if batched:
+        return _grouped_call(df, fn, schema, time_col=time_col, size=size, keys=keys, columns=columns,
+                             order=order, unique_col=unique_col, make_arg=lambda key, window: None, batched=True)
     if keys:
         return _grouped_call(df, lambda arg, rows: fn(arg[0], arg[1], rows), schema, time_col=time_col,
                              size=size, keys=keys, columns=columns, order=order, unique_col=unique_col,
