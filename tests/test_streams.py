@@ -179,3 +179,14 @@ def test_callback_sink_calls_once_per_row_across_restart(spark, folders, tmp_pat
     table = spark.createDataFrame(data, schemas.TICKS).where("value is not null")
     want = window_sum(table, time_col="emitted_at", size="10 seconds")
     assert got == sorted(f"{r['window_start'].isoformat()} {r['total']}" for r in want.collect())
+
+
+def test_arrival_time_sums_count_each_reading_once(spark, folders):
+    data, chunks = tick_batches(random.Random(7))
+    for b in chunks:
+        land(spark, b, schemas.TICKS, folders["landing"])
+    result = streams.arrival_time_sums(read_stream(spark, folders["landing"], schemas.TICKS, max_files_per_trigger=2))
+    sinks.to_snapshot(result, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"])
+    latest = sinks.latest_snapshot(spark, folders["out"], result.schema)
+    assert latest.columns == ["window_start", "window_end", "total"]
+    assert sum(r["total"] for r in latest.collect()) == sum(v for _, _, _, v in set(data) if v is not None)

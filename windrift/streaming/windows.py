@@ -37,14 +37,17 @@ def stream_window_sum(stream: DataFrame, *, time_col: str, size: str, value_col:
     return out.select(*keys, *_bounds(), out_col)
 
 
-def stream_arrival_sum(stream: DataFrame, *, size: str, value_col: str = "value", delay: str = "0 seconds",
-                       out_col: str = "total") -> DataFrame:
+def stream_arrival_sum(stream: DataFrame, *, size: str, value_col: str = "value", delay: str = "1 day",
+                       unique_col: str | None = "seq", out_col: str = "total") -> DataFrame:
     """Sum per window of the time rows reach the job (processing time) instead of their own time.
 
     ``current_timestamp`` is fixed for a micro-batch, so all rows of a batch
-    share a window; the result depends on when batches run.
+    share a window; the result depends on when batches run.  A copy arriving
+    within ``delay`` of processing time after its first delivery counts once.
     """
     arrived = stream.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", delay)
+    if unique_col is not None:
+        arrived = arrived.dropDuplicatesWithinWatermark([unique_col])
     return stream_window_sum(arrived.where(F.col(value_col).isNotNull()), time_col="arrived_at", size=size,
                              value_col=value_col, out_col=out_col)
 
