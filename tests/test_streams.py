@@ -190,3 +190,32 @@ def test_arrival_time_sums_count_each_reading_once(spark, folders):
     latest = sinks.latest_snapshot(spark, folders["out"], result.schema)
     assert latest.columns == ["window_start", "window_end", "total"]
     assert sum(r["total"] for r in latest.collect()) == sum(v for _, _, _, v in set(data) if v is not None)
+
+
+def test_landing_stream_keeps_each_message_once(spark, folders):
+    import json
+
+    from windrift.sources.landing import publish_log_records, read_log_record_stream
+    from windrift.sources.logs import ingest_log_messages
+
+    # Made-up access-log payloads; message m1 is published twice.
+    def body(i, status):
+        return json.dumps({"ident": "-", "auth": "-", "message": f"GET /{i}", "response": str(status),
+                           "timestamp": f"01/Mar/2024:00:00:{i:02d} +0000", "referrer": '"-"',
+                           "agent": '"test"', "verb": "GET", "request": f"/{i}", "bytes": "10",
+                           "clientip": "192.0.2.1" if i % 2 else None})
+
+    messages = spark.createDataFrame([(f"m{i}", at(i), False, body(i, 400 + i)) for i in range(6)],
+                                     schemas.LOG_MESSAGES)
+    records = ingest_log_messages(messages).accepted
+    publish_log_records(records.where("message_id in ('m0', 'm1', 'm2')"), folders["landing"])
+    stream = streams.unique_records(read_log_record_stream(spark, folders["landing"], max_files_per_trigger=1))
+
+    def start():
+        sinks.to_files(stream, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"])
+
+    start()
+    publish_log_records(records.where("message_id in ('m1', 'm3', 'm4', 'm5')"), folders["landing"])
+    start()
+    got = spark.read.schema(stream.schema).parquet(folders["out"])
+    assert rows(got, *records.columns) == rows(records, *records.columns)
