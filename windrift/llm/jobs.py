@@ -12,11 +12,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrift.llm.credentials import scan_credentials
 from windrift.llm.decontamination import build_index, find_passages, words_in_passages
 from windrift.llm.language import fit_language_model, identify_language
+from windrift.llm.mixing import plan_mix, words_taken
+from windrift.llm.quality import fit_quality_model, score_quality
 from windrift.llm.simhash import near_duplicates
 from windrift.llm.storage import store
+from windrift.llm.token_counts import section_token_counts
+from windrift.llm.token_files import read_token_files, write_token_files
 from windrift.llm.toxicity import fit_toxicity_model, score_toxicity
+from windrift.llm.vector_search import quantized, top_k
+from windrift.session import run_folder
+
+
+def byte_level_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -65,3 +77,71 @@ def benchmark_contamination(spark: SparkSession, table_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", words_in_passages(F.col("passages")).alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("passages") > 0).alias("contaminated"))
+
+
+def line_token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many tokens every line of every document takes when the document is encoded as a whole."""
+    return section_token_counts(_table(spark, table_dir, "documents"), byte_level_tokenizer())
+
+
+def document_token_files(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write all documents as binary token files and report from the files where each document stands.
+
+    ``ids_crc32`` lets a reader check a document's ids.
+    """
+    folder = run_folder(spark, "tokens")
+    write_token_files(_table(spark, table_dir, "documents"), folder, byte_level_tokenizer())
+    return read_token_files(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, with weights 5, 2 and 1 in turn.
+
+    The mix has one and a half times the words of the corpus and repeats no source more than twice.
+    """
+    documents, pieces = plan_mix(_table(spark, table_dir, "documents"), weights=(5, 2, 1), share=1.5, max_passes=2)
+    return words_taken(documents, pieces).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, table_dir: str, threshold: float = 0.5) -> DataFrame:
+    """The quality of every document from its form and its site: its source is the host, its language there the path."""
+    docs = _table(spark, table_dir, "documents")
+    model = fit_quality_model(docs, _table(spark, table_dir, "labels"))
+    scored = score_quality(docs, model, host=F.col("source"), path=F.col("lang"))
+    return scored.withColumn("keep", F.col("score") >= threshold)
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector, exactly."""
+    vectors = _table(spark, table_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    found = top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_credentials(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Where every document holds credentials, and whether they look live or copied from an example.
+
+    A document counts as a repository and its source as the owner.
+    """
+    found = scan_credentials(_table(spark, table_dir, "documents"))
+
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("named", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    # Named spans are in order already; opaque ones overlap none of them.
+    named = F.transform("named", lambda s: F.struct(s["first"].alias("first"), s["end"].alias("end"),
+                                                    s["kind"].alias("kind")))
+    spans = F.array_sort(F.concat(named, "opaque"), lambda a, b: F.when(a["first"] < b["first"], -1)
+                         .when(a["first"] > b["first"], 1).otherwise(_kind_order(a) - _kind_order(b)))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(text(F.col("named")), 256).alias("base_sha256"), text(spans).alias("spans"),
+                        "n_live", "n_copied")
+
+
+def _kind_order(span: Column) -> Column:
+    return F.array_position(F.array(*map(F.lit, ("assign", "access", "hex", "opaque"))), span["kind"]).cast("int")
