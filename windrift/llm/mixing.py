@@ -92,7 +92,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
                       (F.col("bucket_start") + F.col("ahead")).alias("start")))
     placed = store(placed, "mix-documents")
 
-    slots = _slots(sources, block_words, shard_slots, seed)
+    # The planner takes the listed slots for as small as the table of sources; they grow with the corpus.
+    slots = _slots(sources, block_words, shard_slots, seed).hint("merge")
     last_block = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     begin = F.greatest("start", F.col("block") * block_words)
     pieces = (placed.where("size > 0")
