@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -171,15 +172,16 @@ def near_links(codes: DataFrame, group_rows: int = 100_000) -> DataFrame:
             F.lit(_signed(m)), F.array(*[F.lit(_signed(k)) for k in masks[level][3 * i:3 * i + 3]]))])[F.col("mask")]
 
     groups = store(grouped(codes, F.array(*[F.lit(_signed(m)) for m in masks[0]])), "fingerprint-groups")
-    done = None
+    searched = []
     for level in (1, 2):
-        large = (groups.groupBy("mask", "value").count().where(F.col("count") > group_rows)
-                 .select("mask", "value", F.lit(True).alias("large")))
-        marked = groups.join(large, ["mask", "value"], "left")
-        small = marked.where(F.col("large").isNull()).select("fingerprint", "mask", "value")
-        done = small if done is None else done.union(small)
-        groups = grouped(marked.where("large"), finer(level))
-    groups = done.union(groups).repartition("mask", "value")
+        large = store(groups.groupBy("mask", "value").count().where(F.col("count") > group_rows)
+                      .select("mask", "value"), "large-groups")
+        if large.isEmpty():
+            break
+        searched.append(groups.join(large, ["mask", "value"], "left_anti").select("fingerprint", "mask", "value"))
+        divided = groups.join(large, ["mask", "value"], "left_semi")
+        groups = store(grouped(divided, finer(level)), "fingerprint-groups")
+    groups = functools.reduce(DataFrame.union, searched, groups).repartition("mask", "value")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
