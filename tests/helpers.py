@@ -34,7 +34,7 @@ def plan_text(df) -> str:
 def duck_rows(table_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("ticks", "device_signals", "log_messages"):
+    for t in ("ticks", "device_signals", "log_messages", "hub_events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_dir}/{t}.parquet')")
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 

@@ -90,3 +90,18 @@ def test_published_line_round_trip(spark):
     back = parse_published_lines(lines)
     cols = accepted.columns
     assert rows(back.select(*cols), *cols) == rows(accepted, *cols)
+
+
+def test_only_white_space_may_follow_the_object(spark):
+    good = json.dumps(PAYLOAD)
+    nested = with_fields(extra={"a": {"b": [{}]}})
+    followed = [good + tail for tail in (" xyz", '{"a":1}', "}", "]", "}]", '}}] {"a": [', ',"b":1', "," + good, "} ,")]
+    ingest = ingest_log_messages(messages(spark, [good + " \n\t", "\n" + good, nested, *followed]))
+    assert ingest.accepted.count() == 3
+    assert {r["reason"] for r in ingest.rejected.collect()} == {"malformed_json"}
+    assert ingest.rejected.count() == len(followed)
+
+
+def test_digits_before_a_line_break_are_no_number(spark):
+    ingest = ingest_log_messages(messages(spark, [with_fields(response="200\n"), with_fields(bytes="5\n")]))
+    assert sorted(r["reason"] for r in ingest.rejected.collect()) == ["bad_bytes", "bad_response"]

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.helpers import duck_rows, same_multiset, spark_rows
-from windrift.plans import logs, signals, ticks
+from windrift.plans import hubs, logs, signals, ticks
 
 JOBS = [
     (signals.scan_records, signals.SCAN_RECORDS_SQL),
@@ -57,6 +57,10 @@ JOBS = [
     (logs.log_client_errors, logs.CLIENT_ERRORS_SQL),
     (logs.sink_print, logs.SINK_PRINT_SQL),
     (logs.window_apply_keyed, logs.WINDOW_COUNT_IF_SQL),
+    (logs.log_broken_links, logs.LOG_BROKEN_LINKS_SQL),
+    (logs.log_client_visits, logs.LOG_CLIENT_VISITS_SQL),
+    (hubs.hub_reading_runs, hubs.HUB_READING_RUNS_SQL),
+    (hubs.hub_outages, hubs.HUB_OUTAGES_SQL),
 ]
 
 

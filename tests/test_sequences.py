@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import at
 from tests.helpers import rows
 from windrift.functions.flags import is_connected
-from windrift.operators import patterns
+from windrift.operators import patterns, sequence
 from windrift.operators.transitions import flag_threshold, window_transition_count
 from windrift.sources.signals import timed_events
 
@@ -170,3 +170,30 @@ def test_match_numbers_agree_with_sequential_scan(spark, cut):
     glob = patterns.number_matches(found, scope="global", rows_per_task=rows_per_task)
     assert {r["end"]["seq"]: r["match_no"] for r in keyed.collect()} == {k: v[0] for k, v in overall.items()}
     assert {r["end"]["seq"]: r["match_no"] for r in glob.collect()} == {k: v[1] for k, v in overall.items()}
+
+
+def test_busy_keys_are_cut_by_rows_not_by_time(spark):
+    """A stray early time stamp and a burst leave no bucket far above the budget, over any span of days."""
+    def event(k, second):
+        return (k, at(second), "hub")
+
+    stray, burst = [event(0, -54 * 365 * 86400)], [event(1 + k, 86400 * 70 + k // 10) for k in range(2000)]
+    spread = [event(3000 + k, 86400 * k // 10) for k in range(600)]
+    df = spark.createDataFrame(stray + burst + spread, "seq long, t timestamp, id string")
+    for keys in (["id"], []):
+        packed = sequence.pack(df, keys=keys, time_col="t", rows_per_task=100)
+        sizes = [r["count"] for r in packed.groupBy(sequence.BUCKET).count().collect()]
+        assert sum(sizes) == 2601 and max(sizes) <= 110 and len(sizes) >= 24
+        numbered = sequence.position(packed, order=("t", "seq"))
+        found = [r["s"] for r in numbered.select("pos", F.col("_row.seq").alias("s")).orderBy("pos").collect()]
+        assert found == [r["seq"] for r in df.orderBy("t", "seq").collect()]
+
+
+def test_a_key_beyond_the_default_budget_over_many_days(spark):
+    """More than two million rows of one key over 69 days, with the default settings."""
+    n = 2_000_100
+    df = spark.range(n).select(F.col("id").alias("seq"), F.timestamp_seconds(F.col("id") * 3).alias("t"),
+                               F.lit("hub").alias("key"))
+    packed = sequence.position(sequence.pack(df, keys=["key"], time_col="t", distinct=False), order=("t", "seq"))
+    wrong = packed.where(F.col("pos") != F.col("_row.seq") + 1)
+    assert packed.count() == n and wrong.count() == 0

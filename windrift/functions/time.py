@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # (a zone-free cast would still pass through the session zone, and shift the
 # hour that a daylight-saving change skips).
 ISO_LOCAL_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
+# The parser alone would also take a lower-case 't' and a signed year.
+ISO_LOCAL_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 # Access-log time, e.g. 05/Mar/2024:10:11:12 +0000 (English month, numeric offset).
 LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -23,7 +25,9 @@ def _col(c: Column | str) -> Column:
 
 def parse_iso_local(text: Column | str) -> Column:
     """Instant of an ISO local date-time text read as UTC; null when unreadable."""
-    return F.try_to_timestamp(F.concat(_col(text), F.lit("+00:00")), F.lit(ISO_LOCAL_PATTERN))
+    t = _col(text)
+    return F.when(t.rlike(ISO_LOCAL_SHAPE),
+                  F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(ISO_LOCAL_PATTERN)))
 
 
 def parse_log_time(text: Column | str) -> Column:

@@ -38,6 +38,8 @@ def find_matches(events: DataFrame, *, key: str = "device_id", first: Column | N
                  rows_per_task: int = seq.DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Matches as rows of ``key``, ``start`` and ``end`` (structs of ``fields``).
 
+    ``skip_past_last`` keeps matches from sharing an event.  It costs another scan and is not needed when no
+    event can meet both ``first`` and ``second``.
     ``within_seconds`` keeps pairs whose end is strictly less than that many
     seconds after the start; exactly the limit has timed out.  With
     ``distinct`` identical rows (redelivered copies) count once.  The internal
@@ -71,18 +73,19 @@ def number_matches(matches: DataFrame, *, scope: str = "key", out_col: str = "ma
                    rows_per_task: int = seq.DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Number matches 1, 2, 3... by (end time, end seq), per key or over all keys (``scope="global"``).
 
-    The global numbering first reads the matches' count and time span to size
-    its time buckets, so pass stored matches to avoid computing them twice.
+    The global numbering first counts the matches to cut them into buckets, so
+    pass stored matches to avoid computing them twice.
     """
     if scope == "global":
-        packed = seq.rebucket(matches, time_col=F.col("end.ts"), rows_per_task=rows_per_task)
+        timed = matches.withColumn("_end_time", F.col("end.ts"))
+        packed = seq.rebucket(timed, time_col="_end_time", rows_per_task=rows_per_task)
     elif scope == "key":
         body = [c for c in matches.columns if c not in (seq.KEY, seq.BUCKET)]
         packed = matches.select(F.struct(*body).alias(seq.ROW), seq.KEY, seq.BUCKET)
     else:
         raise ValueError("scope is 'key' or 'global'")
     numbered = seq.position(packed, order=("end.ts", "end.seq"), pos_col=out_col)
-    return numbered.select(f"{seq.ROW}.*", out_col)
+    return numbered.select(f"{seq.ROW}.*", out_col).drop("_end_time")
 
 
 def every_nth(numbered: DataFrame, *, threshold: int = 2, match_col: str = "match_no") -> DataFrame:

@@ -5,17 +5,14 @@ one task; a gateway or hot generator holding a third of the data would then be
 sorted by a single core.  Instead the rows are split into ``(key, time bucket)``
 groups, which spreads even the hottest key over many tasks.  By default the
 buckets follow the data: a key with at most ``rows_per_task`` rows stays whole
-(one bucket), and a busier key is cut into time buckets expected to hold about
-``rows_per_task`` rows each.  The list of busy keys has at most
-``total rows / rows_per_task`` entries, so it is broadcast safely.  A fixed
-``bucket_seconds`` cuts every key alike.
+(one bucket), and a busier key is cut wherever about ``rows_per_task`` of its rows
+have passed.  A fixed ``bucket_seconds`` cuts every key alike.
 
 1. rows are hash-partitioned once on ``(key, bucket)`` and scanned locally with
    window functions (local row number, local predecessor, local running max);
 2. a per-bucket summary -- one row per ``(key, bucket)`` -- carries what a scan
    needs across bucket edges (row count, last row, maximum).  It is a running
-   window over the buckets of one key, whose size is bounded by the time span
-   divided by the bucket width, not by the data volume;
+   window over the buckets of one key, one for every ``rows_per_task`` rows;
 3. the summary is joined back on ``(key, bucket)``.  The large side keeps its
    partitioning, so only the summary moves; adaptive execution broadcasts it
    when it proves small at run time and sort-merges it otherwise.
@@ -63,21 +60,39 @@ def _fixed_bucket(time_col: str, seconds: int) -> Column:
     return time_bucket(time_col, seconds)
 
 
-def busy_key_widths(df: DataFrame, key: Column, time_col: str, rows_per_task: int) -> DataFrame:
-    """``_key`` and ``_width_us`` for every key holding more than ``rows_per_task`` rows.
+def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_task: int) -> DataFrame:
+    """Where to cut the sequences of keys with more than ``rows_per_task`` rows.
 
-    The width cuts the key's time span into pieces of about ``rows_per_task``
-    rows.  Rows are counted per key from the key columns alone; only the busy
-    keys -- at most ``count(df) / rows_per_task`` of them, which bounds the
-    broadcast -- have their time span measured.
+    Returns ``_cut_key``, ``_hour`` and ``_cuts``: for each hour in which a busy key has rows, the seconds at
+    which a bucket begins or goes on and the bucket's number.  A new bucket starts once ``rows_per_task``
+    rows have passed, wherever in time they lie, so neither a burst nor a stray time stamp makes a
+    bucket large; only rows within one second stay together.
     """
-    keyed = df.select(key.alias(KEY), F.col(time_col).alias("_time"))
+    keyed = df.select(key.alias(KEY), F.floor(F.unix_micros(time_col) / 1_000_000).alias("_second"))
     busy = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(rows_per_task))
-    t = F.unix_micros(F.col("_time"))
-    spans = (keyed.join(F.broadcast(busy), KEY, "left_semi").where(F.col("_time").isNotNull())
-                  .groupBy(KEY).agg(F.count(F.lit(1)).alias("_m"), F.min(t).alias("_lo"), F.max(t).alias("_hi")))
-    width = F.greatest(F.lit(1_000_000), F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_task) / F.col("_m")))
-    return spans.select(KEY, width.cast("long").alias("_width_us"))
+    seconds = (keyed.join(busy, KEY, "left_semi").where(F.col("_second").isNotNull())
+                    .groupBy(KEY, "_second").agg(F.count(F.lit(1)).alias("_n")))
+    before = Window.partitionBy(KEY).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    bucket = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(rows_per_task))
+    return (seconds.withColumn(BUCKET, bucket)
+                   .groupBy(F.col(KEY).alias("_cut_key"), _hour(F.col("_second")).alias("_hour"), BUCKET)
+                   .agg(F.min("_second").alias("_second"))
+                   .groupBy("_cut_key", "_hour").agg(F.collect_list(F.struct("_second", BUCKET)).alias("_cuts")))
+
+
+def _hour(second: Column) -> Column:
+    return F.floor(second / 3600)
+
+
+def _with_buckets(rows: DataFrame, cuts: DataFrame, time: Column) -> DataFrame:
+    """Add to packed rows with a key the bucket that ``cuts`` gives their time: 0 for keys that are not busy."""
+    second = F.floor(F.unix_micros(time) / 1_000_000)
+    timed = rows.withColumn("_second", second)
+    same = (F.col(KEY) == F.col("_cut_key")) & (_hour(F.col("_second")) == F.col("_hour"))
+    begun = F.filter("_cuts", lambda cut: cut["_second"] <= F.col("_second"))
+    bucket = F.coalesce(F.array_max(F.transform(begun, lambda cut: cut[BUCKET])), F.lit(0))
+    return (timed.join(cuts, same, "left").where(F.col("_second").isNotNull())
+                 .select(*rows.columns, bucket.cast("long").alias(BUCKET)))
 
 
 def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: int | None = None,
@@ -88,22 +103,16 @@ def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: i
     rows (redelivered copies) collapse; copies share key and bucket, so this is
     a local aggregation after the single exchange.
     """
-    key = F.struct(*[F.col(k) for k in keys])
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0))
     row = F.struct(*[F.col(c) for c in df.columns]).alias(ROW)
-    if not keys:
-        width = bucket_seconds * 1_000_000 if bucket_seconds is not None else _overall_width_us(
-            df, F.col(time_col), rows_per_task)
-        out = df.select(row, F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)).cast("long").alias(BUCKET))
-    elif bucket_seconds is not None:
-        out = df.select(row, _fixed_bucket(time_col, bucket_seconds).alias(BUCKET), key.alias(KEY))
+    if bucket_seconds is not None:
+        out = df.select(row, key.alias(KEY), _fixed_bucket(time_col, bucket_seconds).alias(BUCKET))
+        out = out.where(F.col(BUCKET).isNotNull())
     else:
-        widths = F.broadcast(busy_key_widths(df, key, time_col, rows_per_task))
-        t = F.unix_micros(F.col(f"{ROW}.{time_col}"))
-        bucket = F.when(F.col("_width_us").isNull(), F.when(t.isNotNull(), F.lit(0)))
-        bucket = bucket.otherwise(F.floor(t / F.col("_width_us")))
-        out = (df.select(row, key.alias(KEY)).join(widths, KEY, "left")
-                 .select(ROW, bucket.cast("long").alias(BUCKET), KEY))
-    out = out.where(F.col(BUCKET).isNotNull())
+        cuts = busy_key_cuts(df, key, time_col, rows_per_task)
+        out = _with_buckets(df.select(row, key.alias(KEY)), cuts, field(time_col))
+    if not keys:
+        out = out.drop(KEY)
     part = _part(out)
     out = out.repartition(*part)
     if distinct:
@@ -111,30 +120,10 @@ def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: i
     return out
 
 
-def rebucket(df: DataFrame, *, time_col: Column, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def rebucket(df: DataFrame, *, time_col: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Re-pack rows (all current columns) without a key, in time buckets over all keys,
-    so a later scan runs over everything in one order.
-
-    The bucket width comes from the rows' count and time span, two numbers
-    read back from one aggregate.
-    """
-    body = [c for c in df.columns if c not in (KEY, BUCKET)]
-    width = _overall_width_us(df, time_col, rows_per_task)
-    bucket = F.floor(F.unix_micros(time_col) / F.lit(width)).cast("long").alias(BUCKET)
-    out = df.select(F.struct(*[F.col(c) for c in body]).alias(ROW), bucket).where(F.col(BUCKET).isNotNull())
-    return out.repartition(BUCKET)
-
-
-def _overall_width_us(df: DataFrame, time_col: Column, rows_per_task: int) -> int:
-    """Bucket width cutting the rows' whole time span into pieces of about ``rows_per_task`` rows.
-
-    Reads back three numbers (count, first and last time) from one aggregate.
-    """
-    t = F.unix_micros(time_col)
-    n, lo, hi = df.select(t.alias("_t")).agg(F.count("_t"), F.min("_t"), F.max("_t")).first()
-    if not n:
-        return 1_000_000
-    return max(1_000_000, ((hi - lo + 1) * rows_per_task) // n)
+    so a later scan runs over everything in one order."""
+    return pack(df.drop(KEY, BUCKET), keys=[], time_col=time_col, rows_per_task=rows_per_task, distinct=False)
 
 
 def _order(order: Sequence[str]) -> list[Column]:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from windrift.functions.flags import is_client_error
 from windrift.functions.text import tuple_text
+from windrift.operators import sequence
 from windrift.operators.user_functions import window_apply
 from windrift.operators.windows import window_count_if as count_if_windows
 from windrift.plans.common import log_messages
@@ -156,10 +157,12 @@ def log_client_errors(spark: SparkSession, table_dir: str, size: str = "10 secon
 
 def sink_print(spark: SparkSession, table_dir: str, size: str = "10 seconds") -> DataFrame:
     """The printed lines of the client error counts, written to a text folder and returned."""
-    counts = _error_counts(_ingest(spark, table_dir).accepted, size, keep_zero=False)
-    folder = os.path.join(run_folder(spark, "sink_print"), "printed")
-    write_lines(counts, tuple_text(CLIENT, "error_count"), folder)
-    return spark.read.text(folder).withColumnRenamed("value", "line")
+    run = run_folder(spark, "sink_print")
+    counts = materialize(_error_counts(_ingest(spark, table_dir).accepted, size, keep_zero=False),
+                         os.path.join(run, "result"))
+    line = tuple_text(CLIENT, "error_count")
+    write_lines(counts, line, os.path.join(run, "printed"))
+    return counts.select(line.alias("line"))  # read back as text, a client name with a line break would be two lines
 
 
 SINK_PRINT_SQL = _COUNTS_SQL + """
@@ -191,3 +194,51 @@ def log_queue_publish(spark: SparkSession, table_dir: str) -> DataFrame:
     publish_log_records(records, landing)
     lines = spark.read.text(landing)
     return lines.select(F.get_json_object("value", "$.message_id").alias("message_id"), "value")
+
+
+def log_broken_links(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Missing pages (status 404) by the page that links to them: requests, distinct clients, first and last time.
+
+    Rejected messages are quarantined.
+    """
+    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_broken_links")
+    return (ingest.accepted.where(F.col("response") == 404).groupBy("request", "referrer")
+            .agg(F.count("*").alias("hits"), F.countDistinct(CLIENT).alias("clients"),
+                 F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
+
+
+LOG_BROKEN_LINKS_SQL = _INGEST_SQL + """
+SELECT request, referrer, count(*) AS hits, count(DISTINCT clientip) AS clients, min(ts) AS first_seen,
+       max(ts) AS last_seen
+FROM rec WHERE response = 404 GROUP BY request, referrer
+"""
+
+
+def log_client_visits(spark: SparkSession, table_dir: str, idle_seconds: int = 1800) -> DataFrame:
+    """Each client's requests in visits, which end once the client was idle for more than ``idle_seconds``.
+
+    Rejected messages are quarantined.
+    """
+    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_client_visits")
+    records = ingest.accepted.select(CLIENT, "ts", "message_id", "response", "bytes")
+    order = ("ts", "message_id")
+    rows = sequence.pack(records, keys=[CLIENT], time_col="ts", distinct=False)
+    rows = sequence.position_and_previous(rows, order=order)
+    idle = F.unix_micros(sequence.field("ts")) - F.unix_micros("prev.ts")
+    starts = F.when(F.col("prev").isNull() | (idle > idle_seconds * 1_000_000), F.col("pos"))
+    rows = sequence.running_max(rows, starts, order=order, out_col="visit")
+    return (rows.select(f"{sequence.ROW}.*", "visit").groupBy(CLIENT, "visit")
+            .agg(F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count("*").alias("requests"),
+                 F.count_if(is_client_error("response")).alias("error_count"),
+                 F.coalesce(F.sum(F.col("bytes").cast("long")), F.lit(0)).alias("bytes_sent")).drop("visit"))
+
+
+LOG_CLIENT_VISITS_SQL = _INGEST_SQL + """
+, o AS (SELECT *, lag(ts) OVER w AS before FROM rec WINDOW w AS (PARTITION BY clientip ORDER BY ts, message_id)),
+v AS (SELECT *, sum(CASE WHEN before IS NULL OR epoch_us(ts) - epoch_us(before) > 1800000000 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY clientip ORDER BY ts, message_id) AS visit FROM o)
+SELECT clientip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requests,
+       count(*) FILTER (WHERE response BETWEEN 400 AND 499) AS error_count,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes_sent
+FROM v GROUP BY clientip, visit
+"""

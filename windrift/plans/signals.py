@@ -189,9 +189,14 @@ _PAIRS_SQL = _EVENTS_SQL + """
 """
 
 
+def _connection_losses(spark: SparkSession, table_dir: str, within_seconds: float | None = None) -> DataFrame:
+    """CONNECTED then immediately DISCONNECTED; no event is both, so no two matches can share one."""
+    return patterns.find_matches(_events(spark, table_dir), within_seconds=within_seconds, skip_past_last=False)
+
+
 def pattern_next(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each CONNECTED event immediately followed by a DISCONNECTED event of the same device."""
-    found = patterns.find_matches(_events(spark, table_dir))
+    found = _connection_losses(spark, table_dir)
     return patterns.flat_matches(found)
 
 
@@ -203,7 +208,7 @@ FROM p WHERE ptype = 'CONNECTED' AND type = 'DISCONNECTED'
 
 def pattern_within(spark: SparkSession, table_dir: str, within_seconds: float = 5) -> DataFrame:
     """CONNECTED then immediately DISCONNECTED on one device, less than the limit apart."""
-    found = patterns.find_matches(_events(spark, table_dir), within_seconds=within_seconds)
+    found = _connection_losses(spark, table_dir, within_seconds)
     return patterns.flat_matches(found)
 
 
@@ -231,7 +236,7 @@ FROM r WHERE cand AND (idx - free - 1) % 2 = 0
 
 
 def _numbered(spark: SparkSession, table_dir: str, within_seconds: float | None, scope: str) -> DataFrame:
-    found = patterns.find_matches(_events(spark, table_dir), within_seconds=within_seconds)
+    found = _connection_losses(spark, table_dir, within_seconds)
     if scope == "global":
         # Numbering over all devices first measures the matches' count and time
         # span; storing the matches once keeps that from searching them twice.
@@ -312,7 +317,7 @@ def _named_events(key, start, end):
 
 def pattern_process(spark: SparkSession, table_dir: str, within_seconds: float = 5) -> DataFrame:
     """Each match under the limit handed to a function returning its two named events."""
-    found = patterns.find_matches(_events(spark, table_dir), within_seconds=within_seconds)
+    found = _connection_losses(spark, table_dir, within_seconds)
     return process_matches(found, _named_events)
 
 

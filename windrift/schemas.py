@@ -18,6 +18,15 @@ DEVICE_SIGNALS = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
+# State events of hubs with the sensor readings each passed on since its previous event.
+HUB_EVENTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("occurred_at", T.TimestampType()),
+    T.StructField("hub_id", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("readings", T.IntegerType()),
+])
+
 # Queue deliveries whose body is one JSON access-log record.
 LOG_MESSAGES = T.StructType([
     T.StructField("message_id", T.StringType()),

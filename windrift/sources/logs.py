@@ -66,14 +66,26 @@ def _int_value(doc: Column, name: str) -> tuple[Column, Column]:
     kind = F.schema_of_variant(field)
     text = F.try_variant_get(doc, f"$['{name}']", "string")
     value = (F.when(kind.isin(*_JSON_INTEGER_KINDS), F.try_variant_get(doc, f"$['{name}']", "int"))
-             .when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("int")))
+             .when((kind == "STRING") & text.rlike(r"\A[0-9]+\z"), text.try_cast("int")))
     ok = field.isNull() | F.is_variant_null(field) | value.isNotNull()
     return value, ok
 
 
+def _whole_document(body: Column) -> Column:
+    """The body as one JSON value, null if it is malformed or anything but white space follows the value.
+
+    The parser stops behind the first value, so the body is parsed inside an object inside an array: what
+    follows the value then breaks the outer text, unless it closes or continues it.  Only a body with a
+    closing brace before ``,``, ``}`` or ``]`` could do that, and it must also parse as an array's one element.
+    """
+    nested = F.try_parse_json(F.concat(F.lit('[{"a":'), body, F.lit("}]")))
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+    return F.when(~body.rlike(r"\}\s*[,}\]]") | alone, F.try_variant_get(nested, "$[0].a", "variant"))
+
+
 def parse_log_bodies(deliveries: DataFrame, body_col: str = "body") -> DataFrame:
     """Typed fields and a quarantine ``reason`` (null when accepted) for each delivery."""
-    doc = F.try_parse_json(F.col(body_col))
+    doc = _whole_document(F.col(body_col))
     is_object = doc.isNotNull() & F.col(body_col).rlike(r"^\s*\{")
     response, response_ok = _int_value(F.col("_doc"), "response")
     size, size_ok = _int_value(F.col("_doc"), "bytes")
