@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrift.llm.arrow_text import text_slices
+from windrift.llm.counts import added_up, in_parts
 from windrift.llm.ngrams import hashed_ngrams, padded_characters
 from windrift.llm.storage import hashed_share
 
@@ -59,13 +60,17 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 total = totals.setdefault(lang, np.zeros((1 << bits) + 1, np.int64))
                 for buckets in hashed_ngrams(characters, sizes, bits):
                     total += np.bincount(buckets, minlength=len(total))
-        if totals:
-            yield pa.RecordBatch.from_pydict({"lang": list(totals), "counts": [t.tobytes() for t in totals.values()]})
+        for lang, total in totals.items():
+            parts = in_parts(total)
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(parts["part"]), **parts})
 
     languages = sorted(counts)
+    counted = sample.mapInArrow(count, "lang string, part int, counts binary")
+    summed = added_up(counted, "lang").orderBy("part").collect()
     frequencies = np.zeros((len(languages), (1 << bits) + 1))
-    for row in sample.mapInArrow(count, "lang string, counts binary").collect():
-        frequencies[languages.index(row["lang"])] += np.frombuffer(row["counts"], np.int64)
+    for k, lang in enumerate(languages):
+        parts = [np.frombuffer(r["counts"], np.int32) for r in summed if r["lang"] == lang]
+        frequencies[k] = np.concatenate(parts) if parts else 0
     smoothed = frequencies[:, :-1] + smoothing
     log_probs = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     log_probs -= log_probs.mean(axis=0)

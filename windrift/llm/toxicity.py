@@ -6,19 +6,16 @@ import dataclasses
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrift.llm.arrow_text import text_slices
+from windrift.llm.counts import added_up, in_parts
 from windrift.llm.logistic import fit_logistic, sigmoid
 from windrift.llm.ngrams import hashed_ngrams, padded_characters
 from windrift.llm.storage import hashed_share, store
 
-#: N-gram counts are added up in so many parts.
-SLICES = 64
-
 
 @dataclasses.dataclass(frozen=True)
 class ToxicityModel:
@@ -76,16 +73,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
                 n[k] += (label == k).sum()
         for k in (0, 1):
             totals[k, -1] = n[k]
-        parts = np.array_split(totals, SLICES, axis=1)
-        yield pa.RecordBatch.from_pydict({"part": np.arange(SLICES, dtype=np.int32),
-                                          "counts": [p.tobytes() for p in parts]})
-
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(c, np.int32) for c in part["counts"]], axis=0, dtype=np.int32)
-        return pd.DataFrame({"part": part["part"][:1], "counts": [total.tobytes()]})
+        yield pa.RecordBatch.from_pydict(in_parts(totals))
 
-    summed = (sample.mapInArrow(count, "part int, counts binary")
-              .groupBy("part").applyInPandas(add, "part int, counts binary").orderBy("part").collect())
+    summed = added_up(sample.mapInArrow(count, "part int, counts binary")).orderBy("part").collect()
     having = np.concatenate([np.frombuffer(r["counts"], np.int32).reshape(2, -1) for r in summed], axis=1).astype(float)
     n = having[:, -1].copy()
     having[:, -1] = 0
