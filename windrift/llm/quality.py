@@ -64,7 +64,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
         return QualityModel(np.zeros(WIDTH), 0.0)
     form = np.stack(sample["form"])
     at = np.indices(form.shape).reshape(2, -1)
-    return QualityModel(*fit_logistic(at[0], at[1], form.reshape(-1), label, np.ones(len(label)), WIDTH, penalty, 2000))
+    return QualityModel(*fit_logistic(at[0], at[1], form.reshape(-1), np.ones(WIDTH), label, np.ones(len(label)),
+                                      penalty, steps=2000))
 
 
 def document_evidence(docs: DataFrame, model: QualityModel, id_col: str, text_col: str, host: Column,

@@ -91,18 +91,20 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, part in text_slices(batches):
             rows, buckets = _present(part.to_pylist(), sizes, bits, wanted)
-            cuts = np.searchsorted(rows, np.arange(len(part)))
-            yield pa.RecordBatch.from_pydict({
-                "label": batch.column("label"),
-                "buckets": [b.astype(np.int32).tobytes() for b in np.split(buckets, cuts[1:])]})
-
-    examples = sample.mapInArrow(extract, "label int, buckets binary").collect()
-    label = np.array([r["label"] for r in examples])
-    buckets = [np.frombuffer(r["buckets"], np.int32) for r in examples]
-    rows = np.repeat(np.arange(len(examples)), [len(b) for b in buckets])
-    columns = np.searchsorted(kept, np.concatenate(buckets))
-    weights, intercept = fit_logistic(rows, columns, ratio[kept][columns], label,
-                                      np.where(label == 1, 1 / share[1], 1 / share[0]), len(kept), penalty)
+            cuts = np.searchsorted(rows, np.arange(1, len(part)))
+            features_of = np.split(np.searchsorted(kept, buckets).astype(np.int32), cuts)
+            yield pa.RecordBatch.from_pydict({"label": batch.column("label"),
+                                              "features": [f.tobytes() for f in features_of]})
+
+    label, columns = [], []
+    for row in sample.mapInArrow(extract, "label int, features binary").toLocalIterator():
+        label.append(row["label"])
+        columns.append(np.frombuffer(row["features"], np.int32))
+    label = np.array(label)
+    rows = np.repeat(np.arange(len(label), dtype=np.int32), [len(c) for c in columns])
+    columns = np.concatenate(columns)
+    weights, intercept = fit_logistic(rows, columns, None, ratio[kept], label,
+                                      np.where(label == 1, 1 / share[1], 1 / share[0]), penalty)
     blank[kept] = weights * ratio[kept]
     return ToxicityModel(blank, intercept, sizes, bits)
 
