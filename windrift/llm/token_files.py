@@ -22,6 +22,9 @@ from windrift.llm.encoding import encoder
 _FILLED = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]
 _FILLED = _FILLED.reshape(256, 16)
 
+# Text that one block of a file holds, but for a longer document.
+BLOCK_BYTES = 4 << 20
+
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit numbers."""
@@ -54,7 +57,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_col:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = None
-        for block, (batch, texts) in enumerate(text_slices(batches)):
+        for block, (batch, texts) in enumerate(text_slices(batches, max_bytes=BLOCK_BYTES)):
             partition = batch.column("partition")[:1] if partition is None else partition
             encoded = encoder(tokenizer_path).encode(texts.to_pylist(), spans=False)
             ids, n_tokens = encoded.ids, encoded.n_tokens
