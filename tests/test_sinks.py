@@ -1,4 +1,4 @@
-"""Batch sinks: stored results, printed lines, callbacks and reports; nothing is overwritten."""
+"""Batch sinks: stored results, printed lines, callbacks and reports; no file is overwritten."""
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from windrift.functions.text import tuple_text
+from windrift.sources.batches import finished_batch, read_batches, store_batch
 from windrift.sources.sinks import deliver, materialize, write_lines, write_report
 
 
@@ -42,8 +43,23 @@ def test_callback_sees_every_row_once(spark, tmp_path):
 
 def test_report_and_alerts(spark, tmp_path):
     report, alerts = str(tmp_path / "report"), str(tmp_path / "alerts")
-    write_report(sample(spark), report_dir=report, alert_dir=alerts, alert=F.col("error_count") > 2)
-    assert spark.read.parquet(report).count() == 3
-    assert rows(spark.read.parquet(alerts), "clientip") == [("a",)]
-    with pytest.raises(AnalysisException):
-        write_report(sample(spark), report_dir=report, alert_dir=alerts, alert=F.col("error_count") > 2)
+    schema = sample(spark).schema
+
+    def write(df, batch):
+        write_report(df, report_dir=report, alert_dir=alerts, alert=F.col("error_count") > 2, batch=batch)
+        return [rows(read_batches(spark, folder, schema), "clientip", "error_count") for folder in (report, alerts)]
+
+    first = [(None, 1), ("a", 3), ("b", 0)]
+    assert write(sample(spark), "monday") == [first, [("a", 3)]]
+    assert write(sample(spark), "monday") == [first, [("a", 3)]]
+    other = spark.createDataFrame([("c", 9)], schema)
+    assert write(other, "tuesday") == [[*first, ("c", 9)], [("a", 3), ("c", 9)]]
+    assert write(sample(spark).limit(0), "monday") == [[("c", 9)], [("c", 9)]]
+
+
+def test_rows_of_a_run_that_broke_off_do_not_count(spark, tmp_path):
+    folder = str(tmp_path / "batches")
+    store_batch(sample(spark), folder, 1)
+    sample(spark).write.parquet(f"{folder}/rows/batch=1/attempt=run-9")  # never marked as finished
+    assert read_batches(spark, folder, sample(spark).schema).count() == 3
+    assert finished_batch(spark, folder, 2) is None

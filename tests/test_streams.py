@@ -21,9 +21,11 @@ from windrift.operators.count_windows import count_window_sum
 from windrift.operators.transitions import window_transition_count
 from windrift.operators.windows import window_sum
 from windrift.plans import streams
+from windrift.sources.batches import read_batches
 from windrift.sources.signals import timed_events
 from windrift.streaming import sinks
 from windrift.streaming.sources import read_stream
+from windrift.streaming.stateful import COUNT_WINDOW_SCHEMA
 
 C, D = "CONNECTED", "DISCONNECTED"
 
@@ -39,13 +41,20 @@ def land(spark, data, schema, folder):
 
 
 def run_twice(spark, batches, schema, folders, build, sink="files"):
-    """Land the first half of ``batches``, run, land the rest, restart from the checkpoint."""
+    """Land the first half of ``batches``, run, land the rest, restart from the checkpoint.
+
+    With ``sink="own"``, ``build`` starts the query itself.
+    """
     half = len(batches) // 2
     for b in batches[:half]:
         land(spark, b, schema, folders["landing"])
-    result = build(read_stream(spark, folders["landing"], schema, max_files_per_trigger=1))
+    stream = read_stream(spark, folders["landing"], schema, max_files_per_trigger=1)
+    result = None if sink == "own" else build(stream)
 
     def start():
+        if sink == "own":
+            build(stream)
+            return
         if sink == "report":
             sinks.to_report(result, report_dir=folders["report"], alert_dir=folders["alerts"],
                             alert=F.col("is_alert"), checkpoint_dir=folders["checkpoint"])
@@ -56,6 +65,8 @@ def run_twice(spark, batches, schema, folders, build, sink="files"):
     for b in batches[half:]:
         land(spark, b, schema, folders["landing"])
     start()
+    if sink == "own":
+        return None
     if sink == "report":
         return spark.read.schema(result.schema).parquet(folders["report"])
     return spark.read.schema(result.schema).parquet(folders["out"])
@@ -82,7 +93,12 @@ def test_window_sums_stream_equals_table(spark, folders):
 @pytest.mark.parametrize("keys", [(), ("id",)])
 def test_count_windows_stream_equals_table(spark, folders, keys):
     data, chunks = tick_batches(random.Random(2))
-    got = run_twice(spark, chunks, schemas.TICKS, folders, lambda s: streams.count_windows(s, n=4, keys=keys))
+    if keys:
+        got = run_twice(spark, chunks, schemas.TICKS, folders, lambda s: streams.count_windows(s, n=4, keys=keys))
+    else:
+        run_twice(spark, chunks, schemas.TICKS, folders, lambda s: streams.run_global_count_windows(
+            s, n=4, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"]), sink="own")
+        got = read_batches(spark, folders["out"], COUNT_WINDOW_SCHEMA)
     table = spark.createDataFrame(data, schemas.TICKS).where("value is not null")
     want = count_window_sum(table, n=4, keys=keys)
     cols = (*keys, "window_index", "first_seq", "last_seq", "total")

@@ -132,17 +132,18 @@ SELECT device_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 100000
 """
 
 
-def device_transition_report(spark: SparkSession, table_dir: str, threshold: int = 2,
-                             size: str = "10 seconds") -> DataFrame:
+def device_transition_report(spark: SparkSession, table_dir: str, threshold: int = 2, size: str = "10 seconds",
+                             report_dir: str | None = None, batch: str = "all") -> DataFrame:
     """Transition counts per device window, flagged above the threshold.
 
-    Writes every row to a report folder, the alerts to an alert folder and one
-    printed line per row; every run writes new folders, so a rerun never adds to an old report.
+    Writes every row to ``report/`` and the alerts to ``alerts/`` under ``report_dir`` (by default a new folder),
+    where a rerun of ``batch`` replaces its rows, and prints one line per row.
     """
     out = flag_threshold(_transitions(spark, table_dir, size), threshold=threshold)
     run = run_folder(spark, "device_transition_report")
-    write_report(out, report_dir=f"{run}/report", alert_dir=f"{run}/alerts", alert=F.col("is_alert"))
-    stored = spark.read.parquet(f"{run}/report")
+    folder = report_dir or run
+    stored = write_report(out, report_dir=f"{folder}/report", alert_dir=f"{folder}/alerts", alert=F.col("is_alert"),
+                          batch=batch)
     write_lines(stored, transition_message("device_id", "transitions"), f"{run}/printed")
     return stored
 

@@ -13,11 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from windrift.functions.flags import is_client_error
 from windrift.functions.text import pattern_message
-from windrift.streaming.sources import distinct_log_records, distinct_readings, distinct_sensor_events
-from windrift.streaming.stateful import stream_count_window_sum, stream_pattern_matches
+from windrift.streaming.sinks import to_ordered_batches
+from windrift.streaming.sources import closed_rows, distinct_log_records, distinct_readings, distinct_sensor_events
+from windrift.streaming.stateful import count_window_step, stream_count_window_sum, stream_pattern_matches
 from windrift.streaming.windows import (stream_arrival_sum, stream_transition_count, stream_window_apply,
                                         stream_window_reduce, stream_window_sum)
 
@@ -30,11 +32,22 @@ def window_sums(ticks: DataFrame, *, size: str = "10 seconds", keys=(), delay: s
     return stream_window_sum(rows, time_col="emitted_at", size=size, keys=keys)
 
 
-def count_windows(ticks: DataFrame, *, n: int = 4, keys=(), delay: str = DELAY) -> DataFrame:
-    """Sum of each run of ``n`` consecutive readings (per key), emitted as runs complete."""
+def count_windows(ticks: DataFrame, *, keys, n: int = 4, delay: str = DELAY) -> DataFrame:
+    """Sum of each run of ``n`` consecutive readings of a key, emitted as runs complete."""
     return stream_count_window_sum(distinct_readings(ticks, delay=delay), n=n, keys=keys)
 
 
+def run_global_count_windows(ticks: DataFrame, *, output_dir: str, checkpoint_dir: str, n: int = 4,
+                             delay: str = DELAY, **trigger) -> StreamingQuery:
+    """Store the sum of each run of ``n`` consecutive readings of all ids as runs complete."""
+    # Computed anew, the time carries no watermark into the batch queries, which cannot resolve such a column.
+    time = F.timestamp_micros(F.unix_micros("emitted_at")).alias("emitted_at")
+    closed = closed_rows(ticks, time_col="emitted_at", delay=delay)
+    rows = closed.where(F.col("value").isNotNull()).select(time, "seq", "value")
+    return to_ordered_batches(rows, count_window_step(n), output_dir=output_dir, checkpoint_dir=checkpoint_dir,
+                              **trigger)
+
+
 def arrival_time_sums(ticks: DataFrame, *, size: str = "10 seconds") -> DataFrame:
     """Sum of values per window of arrival (processing) time."""
     return stream_arrival_sum(ticks, size=size)
@@ -116,11 +129,13 @@ def client_window_apply(records: DataFrame, *, size: str = "10 seconds", delay:
                                columns=["response"], keys=["clientip"], order=("ts", "message_id"))
 
 
-def unique_records(records: DataFrame, *, redelivery_window: str = "1 day") -> DataFrame:
-    """Records with a message delivered or read twice kept once.
+def unique_records(records: DataFrame, *, redelivery_window: str | None = None) -> DataFrame:
+    """Records with a message delivered or read twice kept once, however late the copy comes.
 
-    Copies are recognised within ``redelivery_window`` of processing time, so
-    no record is ever dropped for being late in event time.
+    The ids of all messages stay in the state store, spread over the cluster.  A ``redelivery_window`` bounds
+    them where the queue promises no later copy: then copies are recognised within that processing time.
     """
+    if redelivery_window is None:
+        return records.dropDuplicates(["message_id"])
     arrived = records.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", redelivery_window)
     return arrived.dropDuplicatesWithinWatermark(["message_id"]).drop("_arrived")

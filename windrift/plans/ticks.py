@@ -196,7 +196,12 @@ def tick_window_sum_report(spark: SparkSession, table_dir: str, size: str = "5 s
 
 
 def _log_window(row: dict) -> None:
-    logging.getLogger("windrift.callback").info("window %s total %s", row.get("start_local_time"), row["total"])
+    """Log a window on the worker that holds it; workers have no logging of their own set up."""
+    log = logging.getLogger("windrift.callback")
+    if not log.handlers:
+        log.addHandler(logging.StreamHandler())
+        log.setLevel(logging.INFO)
+    log.info("window %s total %s", row.get("start_local_time", row["window_start"]), row["total"])
 
 
 def tick_window_sum_callback(spark: SparkSession, table_dir: str, size: str = "10 seconds",

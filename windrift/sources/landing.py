@@ -30,9 +30,11 @@ def render_log_lines(records: DataFrame) -> DataFrame:
     return records.select("message_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def publish_log_records(records: DataFrame, folder: str) -> None:
-    """Append the records' JSON lines as text files to ``folder``."""
-    render_log_lines(records).select("value").write.mode("append").text(folder)
+def publish_log_records(records: DataFrame, folder: str, fmt: str = "text",
+                        options: dict[str, str] | None = None) -> None:
+    """Append the records' JSON lines to ``folder``, as text files or in the format and with the options given."""
+    lines = render_log_lines(records).select("value")
+    lines.write.mode("append").format(fmt).options(**options or {}).save(folder)
 
 
 def parse_published_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -42,9 +44,10 @@ def parse_published_lines(lines: DataFrame, value_col: str = "value") -> DataFra
     return out.select("message_id", parse_log_time("timestamp").alias("ts"), *LOG_RECORD_FIELDS)
 
 
-def read_log_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                           fmt: str = "text", options: dict[str, str] | None = None) -> DataFrame:
     """The landing folder as a stream of typed records, files taken in arrival order."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format(fmt).schema("value string").options(**options or {})
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return parse_published_lines(reader.load(folder))

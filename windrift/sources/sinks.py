@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Row
 
+from windrift.sources.batches import store_batch
+
 
 def materialize(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` once to the new folder ``folder`` and return the stored table.
@@ -40,7 +42,10 @@ def print_lines(df: DataFrame, line: Column) -> None:
 
 
 def deliver(df: DataFrame, callback: Callable[[dict], None]) -> None:
-    """Call ``callback(row_as_dict)`` once per row, on the executors."""
+    """Call ``callback(row_as_dict)`` for every row, on the executors.
+
+    A task that is tried again repeats the calls of its rows with the same values.
+    """
 
     def run(rows: Iterable[Row]) -> None:
         for row in rows:
@@ -49,13 +54,13 @@ def deliver(df: DataFrame, callback: Callable[[dict], None]) -> None:
     df.foreachPartition(run)
 
 
-def write_report(df: DataFrame, *, report_dir: str, alert_dir: str, alert: Column) -> None:
-    """Write every row to ``report_dir`` and the rows meeting ``alert`` to ``alert_dir``.
+def write_report(df: DataFrame, *, report_dir: str, alert_dir: str, alert: Column, batch: str = "all") -> DataFrame:
+    """Write every row to ``report_dir`` and the rows meeting ``alert`` to ``alert_dir``; return the stored report.
 
-    The report is computed once; the alerts are read from the stored report.
-    Both are new folders (an existing one is an error), so a rerun writes a
-    fresh report rather than adding to an old one.
+    The report is computed once; the alerts are read from the stored report.  Running ``batch`` again replaces
+    its rows in both and leaves other batches alone.  Read them with
+    :func:`windrift.sources.batches.read_batches`.
     """
-    df.write.mode("errorifexists").parquet(report_dir)
-    stored = df.sparkSession.read.parquet(report_dir)
-    stored.where(alert).write.mode("errorifexists").parquet(alert_dir)
+    stored = store_batch(df, report_dir, batch)
+    store_batch(stored.where(alert), alert_dir, batch)
+    return stored

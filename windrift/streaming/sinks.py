@@ -8,6 +8,7 @@ replayed batch is skipped rather than repeated.  No sink removes files.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windrift.sources.batches import finished_batch, mark_batch, store_batch
 from windrift.sources.sinks import deliver
 
 
@@ -89,26 +91,45 @@ def to_report(stream: DataFrame, *, report_dir: str, alert_dir: str, alert: Colu
     return [report, alerts]
 
 
+def to_ordered_batches(stream: DataFrame, step: Callable[[DataFrame, dict | None], tuple[DataFrame, dict]], *,
+                       output_dir: str, checkpoint_dir: str, available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Run ``step(batch, before)`` on the micro-batches one after another and store what it returns.
+
+    ``step`` returns the batch's result rows and a small JSON-ready dict, which it gets back as ``before`` with
+    the next batch (None with the first).  Both are stored per batch under ``output_dir``, so a restart goes on
+    after the last finished batch.  Read the result with :func:`windrift.sources.batches.read_batches`.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if finished_batch(spark, output_dir, batch_id):
+            return
+        before = finished_batch(spark, output_dir, batch_id - 1) if batch_id else None
+        if batch_id and not before:
+            raise RuntimeError(f"{output_dir} does not hold batch {batch_id - 1} of this query")
+        batch.persist()
+        result, carried = step(batch, json.loads(before["carried"]) if before else None)
+        store_batch(result, output_dir, batch_id, json.dumps(carried))
+        batch.unpersist()
+
+    return _run(_writer(stream, checkpoint_dir).foreachBatch(write_batch), available_now, processing_time)
+
+
 def to_callback(stream: DataFrame, callback: Callable[[dict], None], *, ledger_dir: str, checkpoint_dir: str,
                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Call ``callback(row_as_dict)`` once per row.
+    """Call ``callback(row_as_dict)`` for every row.
 
-    A batch is marked delivered in ``ledger_dir`` after its calls; a batch
-    replayed after a restart that is already marked is skipped.
+    A batch is marked in ``ledger_dir`` after its calls, and a marked batch is never delivered again.  A stop
+    between a call and the mark, or a task that is tried again, repeats calls of that one batch with the same
+    values; a receiver recognises them by the row's key, such as its window and key columns.
     """
 
-    def delivered(batch: DataFrame, batch_id: int) -> bool:
-        try:
-            marks = batch.sparkSession.read.parquet(ledger_dir)
-        except Exception:  # no batch delivered yet: the ledger folder does not exist
-            return False
-        return marks.where(marks.batch_id == batch_id).limit(1).count() > 0
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if delivered(batch, batch_id):
+        if finished_batch(batch.sparkSession, ledger_dir, batch_id):
             return
         deliver(batch, callback)
-        batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(ledger_dir)
+        mark_batch(batch.sparkSession, ledger_dir, batch_id)
 
     writer = _writer(stream, checkpoint_dir).foreachBatch(write_batch)
     return _run(writer, available_now, processing_time)

@@ -37,6 +37,17 @@ def distinct_sensor_events(stream: DataFrame, *, delay: str = "1 day", unique_co
     return timed.withWatermark("ts", delay).dropDuplicates([unique_col, "ts"])
 
 
+def closed_rows(stream: DataFrame, *, time_col: str, delay: str = "1 day", unique_col: str = "seq") -> DataFrame:
+    """Each row once, as soon as the watermark has passed its time.
+
+    No later row can precede a row that is out, so micro-batches follow each other in event order.  The rows
+    wait in the state store one by one, spread by time and ``unique_col``, and copies fall together there.
+    """
+    others = [c for c in stream.columns if c not in (time_col, unique_col)]
+    waiting = stream.where(F.col(time_col).isNotNull()).withWatermark(time_col, delay)
+    return waiting.groupBy(time_col, unique_col).agg(*[F.first(c).alias(c) for c in others])
+
+
 def distinct_log_records(records: DataFrame, *, delay: str = "1 day") -> DataFrame:
     """Log records with a watermark on ``ts``; a message delivered twice counts once.
 

@@ -9,13 +9,15 @@ are kept in the state too.  An event-time timeout at the earliest buffered
 row wakes an idle key once the watermark passes it.  State is checkpointed
 with the query, so a restart resumes without losing or repeating rows.
 
-Without keys the whole stream is one sequence and one state key, as a global
-count is by nature serial; with keys, work spreads over hashed groups of keys.
+Work spreads over hashed groups of keys.  Count windows over the whole stream
+(:func:`count_window_step`) instead number each micro-batch with the parallel
+scans of :mod:`windrift.operators.sequence`, starting where the batch before it
+ended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
 from windrift.functions.flags import CONNECTED, DISCONNECTED
+from windrift.operators.count_windows import count_window_sum
 
 _L = T.LongType()
 _S = T.StringType()
@@ -68,18 +71,18 @@ _COUNT_STATE = T.StructType([
 ])
 
 
-def stream_count_window_sum(stream: DataFrame, *, n: int = 4, keys: Sequence[str] = (),
+def stream_count_window_sum(stream: DataFrame, *, keys: Sequence[str], n: int = 4,
                             time_col: str = "emitted_at", seq_col: str = "seq", value_col: str = "value",
                             state_groups: int = 256) -> DataFrame:
-    """Sum of each run of ``n`` consecutive rows per key (or of the whole stream), emitted as
-    each run completes; an incomplete run waits for more rows.
+    """Sum of each run of ``n`` consecutive rows per key, emitted as each run completes; an
+    incomplete run waits for more rows.
 
     Keys share hashed state groups (one call per group and micro-batch).
     ``stream`` must carry a watermark on ``time_col`` and hold no copies.
     """
     key_cols = list(keys)
-    key_text = F.to_json(F.struct(*[F.col(k) for k in key_cols])) if key_cols else F.lit("{}")
-    group_col = F.pmod(F.xxhash64(key_text), F.lit(state_groups)) if key_cols else F.lit(0)
+    key_text = F.to_json(F.struct(*[F.col(k) for k in key_cols]))
+    group_col = F.pmod(F.xxhash64(key_text), F.lit(state_groups))
     rows = stream.select(key_text.alias("_k"), group_col.alias("_g"), F.unix_micros(time_col).alias("_t"),
                          F.col(seq_col).alias("_seq"), F.col(value_col).cast("long").alias("_v"), F.col(time_col))
     out_fields = [T.StructField("_k", _S), T.StructField("window_index", _L), T.StructField("first_seq", _L),
@@ -124,14 +127,43 @@ def stream_count_window_sum(stream: DataFrame, *, n: int = 4, keys: Sequence[str
             yield pd.DataFrame(out, columns=[f.name for f in out_fields])
 
     found = rows.groupBy("_g").applyInPandasWithState(step, out_schema, _COUNT_STATE, "append", "EventTimeTimeout")
-    if not key_cols:
-        return found.drop("_k")
     key_schema = T.StructType([stream.schema[k] for k in key_cols])
     decoded = found.withColumn("_key", F.from_json("_k", key_schema))
     return decoded.select(*[F.col(f"_key.{k}").alias(k) for k in key_cols], "window_index", "first_seq",
                           "last_seq", "total")
 
 
+COUNT_WINDOW_SCHEMA = T.StructType([T.StructField(name, _L) for name in (
+    "window_index", "first_seq", "last_seq", "total")])
+
+
+def count_window_step(n: int = 4, time_col: str = "emitted_at", seq_col: str = "seq",
+                      value_col: str = "value") -> Callable:
+    """A step for :func:`~windrift.streaming.sinks.to_ordered_batches`: runs of ``n`` rows over the whole stream.
+
+    The stream comes from :func:`windrift.streaming.sources.closed_rows`, so every row follows all rows of
+    earlier batches.  Carries the number of full runs and the rows of the open run, fewer than ``n``.
+    """
+    columns = ["t", "seq", "value"]
+
+    def step(batch: DataFrame, before: dict | None) -> tuple[DataFrame, dict]:
+        before = before or {"runs": 0, "open": []}
+        if batch.isEmpty():
+            return batch.sparkSession.createDataFrame([], COUNT_WINDOW_SCHEMA), before
+        rows = batch.select(F.unix_micros(time_col).alias("t"), F.col(seq_col).alias("seq"),
+                            F.col(value_col).cast("long").alias("value"))
+        if before["open"]:
+            rows = rows.union(batch.sparkSession.createDataFrame(before["open"], "t long, seq long, value long"))
+        size = rows.count()
+        last = rows.orderBy(F.desc("t"), F.desc("seq")).limit(size % n).collect() if size % n else []
+        sums = count_window_sum(rows.withColumn("time", F.timestamp_micros("t")), n=n, order=("time", "seq"),
+                                distinct=False)
+        sums = sums.withColumn("window_index", F.col("window_index") + F.lit(before["runs"]))
+        return sums, {"runs": before["runs"] + size // n, "open": [[row[c] for c in columns] for row in last]}
+
+    return step
+
+
 # ------------------------------------------------------------ sequence patterns
 
 _PATTERN_STATE = T.StructType([
