@@ -227,10 +227,19 @@ def test_quality_of_unseen_texts_and_sparse_sites(spark):
 def test_credentials_live_and_copied(spark):
     # All secrets here are made up for the test.
     own, copied, opaque = "a1b2c3d4e5f60718", "0123456789abcdef", "Zx9" * 9
-    texts = [f"é password = '{own}' {opaque}", *[f"token: {copied} {'Qw7' * 9}" for _ in range(3)], "secret=short AKIAABC", None, ""]
-    docs = corpus(spark, texts, sources={i: f"s{i}" for i in range(7)})
+    texts = [f"é password = '{own}' {opaque}", *[f"token: {copied} {'Qw7' * 9} {i}" for i in range(6)], "secret=short AKIAABC", None, ""]
+    docs = corpus(spark, texts, sources={i: f"s{i}" for i in range(10)})
     found = {r["doc_id"]: r for r in scan_credentials(docs).collect()}
     assert [(s["kind"], s["first"], s["end"]) for s in found[0]["named"]] == [("assign", 2, 30), ("hex", 14, 30)]
     assert [s["first"] for s in found[0]["opaque"]] == [32] and found[1]["opaque"] == []
     assert (found[0]["n_live"], found[0]["n_copied"], found[1]["n_live"], found[1]["n_copied"]) == (2, 0, 0, 2)
-    assert [found[i]["named"] for i in (4, 5, 6)] == [[], [], []]
+    assert [found[i]["named"] for i in (7, 8, 9)] == [[], [], []]
+
+
+def test_copies_of_a_document_and_repeats_of_an_owner_stay_live(spark):
+    # All secrets here are made up for the test.
+    copies = [f"password = 'a1b2c3d4e5f6g7h8' {'Zx9' * 9}"] * 8
+    repeats = [f"token: q1w2e3r4t5z6u7i8 {'Qw7' * 9} {i}" for i in range(8)]
+    docs = corpus(spark, copies + repeats, sources={i: f"s{i}" if i < 8 else "one" for i in range(16)})
+    found = scan_credentials(docs).collect()
+    assert [(r["n_live"], r["n_copied"], len(r["opaque"])) for r in found] == [(1, 0, 1)] * 16

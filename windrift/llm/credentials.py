@@ -55,18 +55,20 @@ def _candidate(kind: str, first: int, end: int, secret: str) -> dict:
     return {"kind": kind, "first": first, "end": end, "secret": digest - (1 << 64) if digest >> 63 else digest}
 
 
-def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
-                     owner_col: str = "source", max_owners: int = 1, max_repositories: int = 5) -> DataFrame:
+def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
+                     max_owners: int = 5) -> DataFrame:
     """Every document's credentials: ``id_col``, ``named``, ``opaque``, ``n_live``, ``n_copied``.
 
     ``named`` lists all that follow a known form (see :data:`PATTERNS`).  A secret that over ``max_owners`` owners
-    or ``max_repositories`` repositories hold, counted over the whole corpus, is a copied example, else it
-    looks live.  ``n_copied`` and ``n_live`` count both sorts.  ``opaque`` lists runs of no known form that look
-    live; copied ones are identifiers and left out.  One row per input row, repeated ids included; a missing
-    text holds nothing, and missing repositories or owners are not counted.
+    hold, counted over the whole corpus, is a copied example, else it looks live.  All copies of one text count as
+    one owner's, since copying a document does not make its secrets an example; in how many documents an owner
+    repeats a secret does not matter.  ``n_copied`` and ``n_live`` count both sorts.  ``opaque`` lists runs of no
+    known form that look live; copied ones are identifiers and left out.  One row per input row, repeated ids
+    included; a missing text holds nothing, and missing owners are not counted.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       F.xxhash64(repository_col).alias("repository"), F.xxhash64(owner_col).alias("owner"))
+                       F.xxhash64(text_col).alias("content"),
+                       F.when(F.col(owner_col).isNotNull(), F.xxhash64(owner_col)).alias("owner"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,19 +79,18 @@ def scan_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                        ("secret", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f"{run_name}-{n + k}" for k in range(len(batch))]), batch.column("id"),
-                 batch.column("repository"), batch.column("owner"),
+                 batch.column("content"), batch.column("owner"),
                  pa.array([named for named, _ in found], kind), pa.array([opaque for _, opaque in found], kind)],
-                ["row", "id", "repository", "owner", "named", "opaque"])
+                ["row", "id", "content", "owner", "named", "opaque"])
             n += len(batch)
 
-    scanned = store(rows.mapInArrow(run, f"row string, id {id_type}, repository long, owner long, named {_FOUND}, "
+    scanned = store(rows.mapInArrow(run, f"row string, id {id_type}, content long, owner long, named {_FOUND}, "
                                          f"opaque {_FOUND}"), "credentials")
-    held = scanned.select("row", "repository", "owner", F.explode(F.concat("named", "opaque")).alias("found"))
-    held = held.select("row", "repository", "owner", "found", F.col("found.secret").alias("secret"))
-    copied = (held.groupBy("secret").agg(F.countDistinct("owner").alias("owners"),
-                                         F.countDistinct("repository").alias("repositories"))
-              .where((F.col("owners") > max_owners) | (F.col("repositories") > max_repositories))
-              .select("secret", F.lit(True).alias("copied")))
+    held = scanned.select("row", "content", "owner", F.explode(F.concat("named", "opaque")).alias("found"))
+    held = held.select("row", "content", "owner", "found", F.col("found.secret").alias("secret"))
+    copied = (held.groupBy("secret", "content").agg(F.min("owner").alias("owner"))
+              .groupBy("secret").agg(F.countDistinct("owner").alias("owners"))
+              .where(F.col("owners") > max_owners).select("secret", F.lit(True).alias("copied")))
     live = F.col("copied").isNull()
     is_opaque = F.col("found.kind") == "opaque"
     judged = (held.join(store(copied, "copied-secrets"), "secret", "left").groupBy("row").agg(

@@ -123,7 +123,7 @@ def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
 def document_credentials(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where every document holds credentials, and whether they look live or copied from an example.
 
-    A document counts as a repository and its source as the owner.
+    A document's source counts as its owner.
     """
     found = scan_credentials(_table(spark, table_dir, "documents"))
 
