@@ -25,7 +25,7 @@ from windrift.sources.batches import read_batches
 from windrift.sources.signals import timed_events
 from windrift.streaming import sinks
 from windrift.streaming.sources import read_stream
-from windrift.streaming.stateful import COUNT_WINDOW_SCHEMA
+from windrift.streaming.stateful import COUNT_WINDOW_SCHEMA, PATTERN_ALERT_SCHEMA
 
 C, D = "CONNECTED", "DISCONNECTED"
 
@@ -142,6 +142,25 @@ def test_pattern_alerts_survive_batch_splits_and_disorder(spark, folders):
                          F.col("end.seq").alias("end_seq")), "device_id", "match_no", "start_seq", "end_seq")
 
 
+def test_global_pattern_alerts_stream_equals_table_without_shared_state(spark, folders):
+    # Three devices turn on and off in step, so every batch ends while some match is open.
+    rng = random.Random(6)
+    spec = [(seq, ["a", "b", None][seq % 3], C if seq // 3 % 2 == 0 else D, seq * 1.5 + rng.choice([0, 0, 0, -3]))
+            for seq in range(200)]
+    data, chunks = signal_batches(spec, 5)
+    queries = []
+    run_twice(spark, chunks, schemas.DEVICE_SIGNALS, folders, lambda s: queries.append(
+        streams.run_global_pattern_alerts(s, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"],
+                                          delay="5 seconds")), sink="own")
+    operators = {o["operatorName"] for q in queries for o in q.lastProgress["stateOperators"]}
+    assert operators == {"stateStoreSave"}  # events wait one by one, none in a state shared by devices
+    got = read_batches(spark, folders["out"], PATTERN_ALERT_SCHEMA)
+    table = timed_events(spark.createDataFrame(data, schemas.DEVICE_SIGNALS))
+    numbered = patterns.number_matches(patterns.find_matches(table, within_seconds=5), scope="global")
+    want = patterns.flat_matches(patterns.every_nth(numbered, threshold=2), extra=["match_no"])
+    assert got.count() > 5 and rows(got, *PATTERN_ALERT_SCHEMA.names) == rows(want, *PATTERN_ALERT_SCHEMA.names)
+
+
 def test_pair_split_between_batches(spark, folders):
     spec = [(i, "d", C if i % 2 == 0 else D, i) for i in range(6)]
     data = [(s, d, k, at(t).isoformat()) for s, d, k, t in spec]

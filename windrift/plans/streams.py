@@ -9,6 +9,8 @@ dropped.
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windrift.functions.flags import is_client_error
 from windrift.functions.text import pattern_message
+from windrift.sources.signals import with_event_time
 from windrift.streaming.sinks import to_ordered_batches
 from windrift.streaming.sources import closed_rows, distinct_log_records, distinct_readings, distinct_sensor_events
-from windrift.streaming.stateful import count_window_step, stream_count_window_sum, stream_pattern_matches
+from windrift.streaming.stateful import (count_window_step, pattern_alert_step, stream_count_window_sum,
+                                         stream_pattern_matches)
 from windrift.streaming.windows import (stream_arrival_sum, stream_transition_count, stream_window_apply,
                                         stream_window_reduce, stream_window_sum)
 
@@ -96,14 +100,24 @@ def transition_report(signals: DataFrame, *, size: str = "10 seconds", threshold
     return counts.withColumn("is_alert", F.col("transitions") > F.lit(threshold))
 
 
-def pattern_alerts(signals: DataFrame, *, scope: str = "key", within_seconds: float = 5, threshold: int = 2,
+def pattern_alerts(signals: DataFrame, *, within_seconds: float = 5, threshold: int = 2,
                    delay: str = DELAY) -> DataFrame:
-    """Every ``threshold + 1``-th connect-then-disconnect match under the limit, as alerts."""
+    """Every ``threshold + 1``-th connect-then-disconnect match of a device under the limit, as alerts."""
     events = distinct_sensor_events(signals, delay=delay)
-    found = stream_pattern_matches(events, scope=scope, within_seconds=within_seconds, threshold=threshold)
+    found = stream_pattern_matches(events, within_seconds=within_seconds, threshold=threshold)
     return found.withColumn("message", pattern_message("device_id"))
 
 
+def run_global_pattern_alerts(signals: DataFrame, *, output_dir: str, checkpoint_dir: str, within_seconds: float = 5,
+                              threshold: int = 2, delay: str = DELAY, **trigger) -> StreamingQuery:
+    """Store every ``threshold + 1``-th match under the limit, counted over all devices, as alerts."""
+    closed = closed_rows(with_event_time(signals), time_col="ts", delay=delay)
+    # Computed anew, the time carries no watermark into the batch queries, which cannot resolve such a column.
+    events = closed.select("device_id", "seq", "type", F.timestamp_micros(F.unix_micros("ts")).alias("ts"))
+    step = pattern_alert_step(os.path.join(output_dir, "work"), within_seconds, threshold)
+    return to_ordered_batches(events, step, output_dir=output_dir, checkpoint_dir=checkpoint_dir, **trigger)
+
+
 def client_error_counts(records: DataFrame, *, size: str = "10 seconds", delay: str = DELAY) -> DataFrame:
     """4xx records per client and closed window, non-zero only.
 

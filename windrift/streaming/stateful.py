@@ -9,14 +9,16 @@ are kept in the state too.  An event-time timeout at the earliest buffered
 row wakes an idle key once the watermark passes it.  State is checkpointed
 with the query, so a restart resumes without losing or repeating rows.
 
-Work spreads over hashed groups of keys.  Count windows over the whole stream
-(:func:`count_window_step`) instead number each micro-batch with the parallel
-scans of :mod:`windrift.operators.sequence`, starting where the batch before it
-ended.
+Work spreads over hashed groups of keys.  Count windows and pattern alerts over
+the whole stream (:func:`count_window_step`, :func:`pattern_alert_step`) instead
+number each micro-batch with the parallel scans of
+:mod:`windrift.operators.sequence`, starting where the batch before it ended.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -25,8 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-from windrift.functions.flags import CONNECTED, DISCONNECTED
+from windrift.functions.flags import CONNECTED, DISCONNECTED, is_connected
+from windrift.operators import patterns
 from windrift.operators.count_windows import count_window_sum
+from windrift.sources.sinks import materialize
 
 _L = T.LongType()
 _S = T.StringType()
@@ -174,7 +178,6 @@ _PATTERN_STATE = T.StructType([
     T.StructField("dev", _arr(_S)), T.StructField("dev_null", _arr(T.BooleanType())),
     T.StructField("last_t", _arr(_L)), T.StructField("last_seq", _arr(_L)), T.StructField("last_type", _arr(_S)),
     T.StructField("last_ended", _arr(T.BooleanType())), T.StructField("dev_count", _arr(_L)),
-    T.StructField("count", _L),
 ])
 
 _MATCH_FIELDS = [
@@ -188,41 +191,31 @@ _MATCH_FIELDS = [
 DEFAULT_STATE_GROUPS = 256
 
 
-def stream_pattern_matches(events: DataFrame, *, key: str = "device_id", scope: str = "key",
-                           first: str = CONNECTED, second: str = DISCONNECTED,
-                           within_seconds: float | None = 5, threshold: int | None = 2,
+def stream_pattern_matches(events: DataFrame, *, key: str = "device_id", first: str = CONNECTED,
+                           second: str = DISCONNECTED, within_seconds: float | None = 5, threshold: int | None = 2,
                            state_groups: int = DEFAULT_STATE_GROUPS) -> DataFrame:
-    """Matches of ``first`` immediately followed (per device) by ``second``, numbered by end event.
+    """Matches of ``first`` immediately followed by ``second``, numbered per device by end event.
 
     Matches never share an event.  With ``threshold`` only every
-    ``threshold + 1``-th match is emitted, as an alert.  ``scope="key"``
-    numbers each device's matches; ``scope="global"`` numbers the matches of
-    all devices in one sequence, which needs a single state group.  ``events``
-    must carry a watermark on ``ts`` and hold no copies.
+    ``threshold + 1``-th match is emitted, as an alert.  ``events`` must carry a
+    watermark on ``ts`` and hold no copies.
     """
     limit_us = None if within_seconds is None else int(round(float(within_seconds) * 1_000_000))
     every = None if threshold is None else threshold + 1
-    if scope == "global":
-        group_col = F.lit(0)
-    elif scope == "key":
-        group_col = F.pmod(F.xxhash64(F.col(key)), F.lit(state_groups))
-    else:
-        raise ValueError("scope is 'key' or 'global'")
-    shared = scope == "global"
+    group_col = F.pmod(F.xxhash64(F.col(key)), F.lit(state_groups))
     rows = events.select(F.col(key).alias("_dev"), F.unix_micros("ts").alias("_t"), F.col("seq").alias("_seq"),
                          F.col("type").alias("_type"), F.col("ts"), group_col.alias("_g"))
     out_schema = T.StructType(_MATCH_FIELDS)
 
     def step(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            (bt, bs, bty, bd, bdn, dev, dev_null, last_t, last_seq, last_type, last_ended, dev_count,
-             count) = state.get
+            (bt, bs, bty, bd, bdn, dev, dev_null, last_t, last_seq, last_type, last_ended, dev_count) = state.get
             buffer = {"t": list(bt), "seq": list(bs), "type": list(bty), "dev": list(bd), "dev_null": list(bdn)}
             devices = {(n, d): [t, s, ty, e, c] for d, n, t, s, ty, e, c in
                        zip(dev, dev_null, last_t, last_seq, last_type, last_ended, dev_count)}
         else:
             buffer = {"t": [], "seq": [], "type": [], "dev": [], "dev_null": []}
-            devices, count = {}, 0
+            devices = {}
         for pdf in batches:
             buffer["t"] += pdf["_t"].tolist()
             buffer["seq"] += pdf["_seq"].tolist()
@@ -240,11 +233,9 @@ def stream_pattern_matches(events: DataFrame, *, key: str = "device_id", scope:
                     and (limit_us is None or t - prev[0] < limit_us):
                 ended = True
                 n += 1
-                count += 1
-                number = count if shared else n
-                if every is None or number % every == 0:
+                if every is None or n % every == 0:
                     out["device_id"].append(None if dn else d)
-                    out["match_no"].append(number)
+                    out["match_no"].append(n)
                     out["start_seq"].append(prev[1])
                     out["start_us"].append(prev[0])
                     out["end_seq"].append(s)
@@ -254,7 +245,7 @@ def stream_pattern_matches(events: DataFrame, *, key: str = "device_id", scope:
         state.update((buffer["t"], buffer["seq"], buffer["type"], buffer["dev"], buffer["dev_null"],
                       [k[1] for k, _ in items], [k[0] for k, _ in items], [v[0] for _, v in items],
                       [v[1] for _, v in items], [v[2] for _, v in items], [v[3] for _, v in items],
-                      [v[4] for _, v in items], count))
+                      [v[4] for _, v in items]))
         _timeout_at(state, buffer["t"])
         if out["match_no"]:
             yield pd.DataFrame(out, columns=[f.name for f in _MATCH_FIELDS])
@@ -264,3 +255,46 @@ def stream_pattern_matches(events: DataFrame, *, key: str = "device_id", scope:
     return found.select(F.col("device_id").alias(key), "match_no", "start_seq",
                         F.timestamp_micros("start_us").alias("start_time"), "end_seq",
                         F.timestamp_micros("end_us").alias("end_time"))
+
+
+PATTERN_ALERT_SCHEMA = T.StructType([
+    T.StructField("match_no", _L), T.StructField("device_id", _S), T.StructField("start_seq", _L),
+    T.StructField("start_time", T.TimestampType()), T.StructField("end_seq", _L),
+    T.StructField("end_time", T.TimestampType())])
+
+
+def pattern_alert_step(work_dir: str, within_seconds: float | None = 5, threshold: int = 2) -> Callable:
+    """A step for :func:`~windrift.streaming.sinks.to_ordered_batches`: every ``threshold + 1``-th match of all devices.
+
+    A match is a CONNECTED event whose device's next event is DISCONNECTED.  The stream comes from
+    :func:`windrift.streaming.sources.closed_rows`, so every event follows all events of earlier batches.
+    Carries the number of matches and the folder, under ``work_dir``, of the events that may still start one:
+    each device's last event, if it is CONNECTED and within the limit.
+    """
+    columns = ["device_id", "seq", "type", "ts"]
+
+    def step(batch: DataFrame, before: dict | None) -> tuple[DataFrame, dict]:
+        spark = batch.sparkSession
+        before = before or {"matches": 0, "open": None}
+        if batch.isEmpty():
+            return spark.createDataFrame([], PATTERN_ALERT_SCHEMA), before
+        events = batch.select(*columns)
+        if before["open"]:
+            events = events.union(spark.read.schema(events.schema).parquet(before["open"]))
+        folder = os.path.join(work_dir, uuid.uuid4().hex)
+        last = events.groupBy("device_id").agg(F.max_by(F.struct("seq", "type", "ts"), F.struct("ts", "seq")).alias("e"))
+        waiting = last.select("device_id", "e.*").where(is_connected("type"))
+        if within_seconds is not None:
+            newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+            waiting = waiting.where(F.unix_micros("ts") > newest - int(round(within_seconds * 1_000_000)))
+        materialize(waiting, os.path.join(folder, "open"))
+        found = materialize(patterns.find_matches(events, within_seconds=within_seconds, fields=("seq", "ts"),
+                                                  skip_past_last=False, distinct=False),
+                            os.path.join(folder, "matches"))
+        numbered = patterns.number_matches(found, scope="global").withColumn(
+            "match_no", F.col("match_no") + F.lit(before["matches"]))
+        alerts = patterns.flat_matches(patterns.every_nth(numbered, threshold=threshold), extra=["match_no"])
+        return (alerts.select(*PATTERN_ALERT_SCHEMA.names),
+                {"matches": before["matches"] + found.count(), "open": os.path.join(folder, "open")})
+
+    return step
