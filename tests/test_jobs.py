@@ -38,6 +38,7 @@ JOBS = [
     (ticks.count_window_sum_keyed, ticks.COUNT_WINDOW_SUM_KEYED_SQL),
     (ticks.tick_count_window_report, ticks.COUNT_WINDOW_SUM_SQL),
     (ticks.window_reduce, ticks.WINDOW_REDUCE_SQL),
+    (ticks.count_window_reduce, ticks.COUNT_WINDOW_REDUCE_SQL),
     (ticks.window_apply_global, ticks.WINDOW_SUM_GLOBAL_SQL),
     (ticks.window_process_global, ticks.WINDOW_SUM_5S_SQL),
     (ticks.tick_window_sum_report, ticks.WINDOW_SUM_5S_SQL),

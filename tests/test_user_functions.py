@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 from tests.conftest import at
 from tests.helpers import rows
 from windrift.operators import patterns
-from windrift.operators.user_functions import pattern_process, window_apply, window_process
+from windrift.operators.user_functions import count_window_reduce, pattern_process, window_apply, window_process
 from windrift.sources.signals import timed_events
 
 SCHEMA = T.StructType([T.StructField("first", T.LongType()), T.StructField("n", T.LongType())])
@@ -48,6 +48,13 @@ def test_keyed_windows_and_context(spark):
     assert rows(out, "first", "n") == [(0, 30)]
 
 
+def test_count_window_fold_keeps_order_and_withholds_the_rest(spark):
+    data = [(i, at(i), "k", v) for i, v in enumerate([10, 3, 2, 1, 5, 5, 5, 5, 7])]
+    df = spark.createDataFrame(data[::-1], "seq long, emitted_at timestamp, id string, value long")
+    out = count_window_reduce(df, lambda acc, v: acc - v, n=4)
+    assert rows(out, "window_index", "first_seq", "last_seq", "result") == [(1, 0, 3, 4), (2, 4, 7, -10)]
+
+
 def test_pattern_process_column_and_pandas_paths(spark):
     data = [(0, "d", "CONNECTED", at(0).isoformat()), (1, "d", "DISCONNECTED", at(1).isoformat())]
     events = timed_events(spark.createDataFrame(data, "seq long, device_id string, type string, timestamp string"))

@@ -3,6 +3,7 @@
 * :func:`window_reduce` folds a window's values left to right with a Column
   lambda, seeded by the first value.  It runs in the JVM: the window's values
   are collected, sorted by event order and folded with ``aggregate``.
+  :func:`count_window_reduce` does the same with each run of n rows.
 * :func:`window_apply` and :func:`window_process` hand each whole window (per
   key, if keys are given) to a Python function as a pandas DataFrame through
   ``applyInPandas``.  Only the named columns cross into Python, in Arrow batches.
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from windrift.operators.count_windows import numbered_runs
 from windrift.operators.windows import WINDOW_COLS, with_window
 
 
@@ -60,10 +62,31 @@ def window_reduce(df: DataFrame, fn: Callable[[Column, Column], Column], *, time
     item = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                     F.col(value_col).cast(value_type).alias("_v"))
     out = rows.groupBy(*group).agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    return out.select(*group, _fold_items(fn, value_type).alias(out_col))
+
+
+def _fold_items(fn: Callable[[Column, Column], Column], value_type: str) -> Column:
+    """Fold the values ``_v`` of the sorted array ``_items``, seeded by the first."""
     first = F.col("_items")[0]["_v"]
     rest = F.slice("_items", 2, F.size("_items") - 1)
-    folded = F.aggregate(rest, first, lambda acc, x: fn(acc, x["_v"]).cast(value_type))
-    return out.select(*group, folded.alias(out_col))
+    return F.aggregate(rest, first, lambda acc, x: fn(acc, x["_v"]).cast(value_type))
+
+
+def count_window_reduce(df: DataFrame, fn: Callable[[Column, Column], Column], *, n: int = 4, keys: Sequence[str] = (),
+                        order: Sequence[str] = ("emitted_at", "seq"), value_col: str = "value", seq_col: str = "seq",
+                        distinct: bool = True, value_type: str = "long", out_col: str = "result") -> DataFrame:
+    """Fold each run of ``n`` consecutive rows with ``fn(accumulator, value)`` in event order.
+
+    One row per full run: ``window_index``, ``first_seq``, ``last_seq`` and the result, seeded by the run's first
+    value.  An incomplete last run gives no row.  With ``distinct`` identical rows (redelivered copies) count once.
+    """
+    rows = numbered_runs(df, n=n, keys=keys, order=order, value_col=value_col, value_type=value_type, seq_col=seq_col,
+                         distinct=distinct)
+    item = F.struct("_pos", "_seq", F.col("_value").alias("_v"))
+    runs = rows.groupBy(*keys, "window_index").agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    return runs.where(F.size("_items") == n).select(
+        *keys, "window_index", F.col("_items")[0]["_seq"].alias("first_seq"),
+        F.col("_items")[n - 1]["_seq"].alias("last_seq"), _fold_items(fn, value_type).alias(out_col))
 
 
 def _same_key(frame: pd.DataFrame, key: pd.Series) -> pd.Series:

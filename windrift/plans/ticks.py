@@ -19,6 +19,7 @@ from windrift.functions.text import record_text, tuple_text
 from windrift.functions.time import local_time_of_day
 from windrift.operators.count_windows import count_window_sum as count_windows
 from windrift.operators.user_functions import TimeWindow, WindowContext, window_apply, window_process
+from windrift.operators.user_functions import count_window_reduce as fold_count_windows
 from windrift.operators.user_functions import window_reduce as fold_windows
 from windrift.operators.windows import key_by_position as column_at
 from windrift.operators.windows import window_sum
@@ -156,6 +157,20 @@ FROM w GROUP BY ws
 """
 
 
+def count_window_reduce(spark: SparkSession, table_dir: str, n: int = 4) -> DataFrame:
+    """Left fold of each run of ``n`` consecutive readings of all ids with subtraction, seeded by the first value."""
+    return fold_count_windows(_readings(spark, table_dir), lambda acc, v: acc - v, n=n, order=ORDER)
+
+
+COUNT_WINDOW_REDUCE_SQL = """
+WITH r AS (SELECT DISTINCT seq, emitted_at, id, value FROM ticks WHERE value IS NOT NULL),
+n AS (SELECT *, row_number() OVER (ORDER BY emitted_at, seq) AS rn FROM r)
+SELECT (rn - 1) // 4 + 1 AS window_index, arg_min(seq, rn) AS first_seq, arg_max(seq, rn) AS last_seq,
+       2 * CAST(arg_min(value, rn) AS BIGINT) - CAST(sum(value) AS BIGINT) AS result
+FROM n GROUP BY (rn - 1) // 4 + 1 HAVING count(*) = 4
+"""
+
+
 def _sum_rows(window: TimeWindow, rows: pd.DataFrame) -> dict:
     """The job's window function: the exact sum of the window's values."""
     return {"total": [int(rows["value"].to_numpy(dtype="int64").sum())]}
