@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from windrift.llm.credentials import scan_credentials
 from windrift.llm.decontamination import build_index, find_passages, words_in_passages
 from windrift.llm.language import fit_language_model, identify_language
+from windrift.llm.manifest import folded, leaf_digest, read_proofs, write_manifest
 from windrift.llm.mixing import plan_mix, words_taken
+from windrift.llm.packing import read_pieces, write_sequences
 from windrift.llm.quality import fit_quality_model, score_quality
+from windrift.llm.ranked_search import build_word_lists, search
 from windrift.llm.simhash import near_duplicates
 from windrift.llm.storage import store
 from windrift.llm.token_counts import section_token_counts
@@ -145,3 +148,38 @@ def document_credentials(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _kind_order(span: Column) -> Column:
     return F.array_position(F.array(*map(F.lit, ("assign", "access", "hex", "opaque"))), span["kind"]).cast("int")
+
+
+def dataset_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hash all documents into one root per language and one over all, and show that a changed row is noticed.
+
+    ``verified`` tells whether each document, read again, still leads to the root.  For the demonstration, one document
+    in seven is read again with ``n_chars`` raised by one.
+    """
+    docs = _table(spark, table_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns]
+    read_again = F.when(_fold(7) == 0, leaf_digest(*changed)).otherwise(leaf_digest(*map(F.col, columns)))
+    folder = run_folder(spark, "manifest")
+    write_manifest(docs, folder, columns, beside=read_again)
+    siblings = F.array_join(F.transform("proof", lambda s: s["digest"]), "")
+    return (read_proofs(spark, folder)
+            .select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                    folded(F.col("beside"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def documents_for_items(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best, from all documents."""
+    index = store(build_word_lists(_table(spark, table_dir, "documents")), "word-lists")
+    found = search(index, _table(spark, table_dir, "benchmark"), "item_id", k=20)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def training_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens and report where each piece of a document stands."""
+    folder = run_folder(spark, "sequences")
+    write_sequences(_table(spark, table_dir, "documents"), folder, byte_level_tokenizer(), length=1024, end_id=0)
+    return read_pieces(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
