@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.helpers import plan_text
+from windrift.operators import sequence
 from windrift.plans import logs, signals, ticks
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
@@ -36,13 +37,37 @@ SEQUENCES = [ticks.count_window_sum, ticks.count_window_sum_keyed, signals.patte
              signals.pattern_skip_past_last, signals.device_pattern_matches]
 
 
+def exchanges_of_rows(df) -> int:
+    """How many exchanges of the plan that ran carry whole packed rows."""
+    tree, details = final_plan(df)
+    ran = set(re.findall(r"- Exchange \((\d+)\)", tree))
+    moved = re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: \[([^\n]*)\]", details)
+    return len({number for number, columns in moved if number in ran and "_row#" in columns})
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Small tables then join as large ones do: the planner broadcasts none by its own estimate."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("job", SEQUENCES, ids=[j.__name__ for j in SEQUENCES])
-def test_raw_rows_shuffled_once_and_reused(spark, data_dir, job):
-    tree, _ = final_plan(job(spark, os.path.join(data_dir, "sf0.01")))
-    # The table is read by the scan (and at most once more to find busy keys);
-    # every summary branch reuses the scan's exchange instead of shuffling again.
-    assert tree.count("Scan parquet") <= 2
-    assert "ReusedExchange" in tree
+def test_raw_rows_shuffled_once(spark, data_dir, no_small_tables, job):
+    assert exchanges_of_rows(job(spark, os.path.join(data_dir, "sf0.01"))) == 1
+
+
+@pytest.mark.parametrize("keys", [[], ["id"]], ids=["all", "keyed"])
+def test_raw_rows_of_busy_keys_shuffled_once(spark, data_dir, no_small_tables, keys):
+    readings = spark.read.parquet(os.path.join(data_dir, "sf0.01", "ticks.parquet"))
+    packed = sequence.pack(readings, keys=keys, time_col="emitted_at", rows_per_task=500)
+    assert sequence.BUCKET in packed.columns
+    scanned = sequence.position_and_previous(packed, order=("emitted_at", "seq"))
+    assert exchanges_of_rows(scanned.select("pos", "prev.seq")) == 1
 
 
 @pytest.mark.parametrize("job", [ticks.count_window_sum, signals.device_pattern_alerts_global],

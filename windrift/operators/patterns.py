@@ -43,7 +43,7 @@ def find_matches(events: DataFrame, *, key: str = "device_id", first: Column | N
     ``within_seconds`` keeps pairs whose end is strictly less than that many
     seconds after the start; exactly the limit has timed out.  With
     ``distinct`` identical rows (redelivered copies) count once.  The internal
-    ``_key`` and ``_bucket`` columns are kept for :func:`number_matches`.
+    columns ``_key`` and, with busy keys, ``_bucket`` are kept for :func:`number_matches`.
     """
     first = is_connected("type") if first is None else first
     second = is_disconnected("type") if second is None else second
@@ -66,7 +66,7 @@ def find_matches(events: DataFrame, *, key: str = "device_id", first: Column | N
         rows = rows.withColumn("_match", F.col("_cand"))
     start = F.struct(*[F.col(f"prev.{f}").alias(f) for f in fields]).alias("start")
     end = F.struct(*[seq.field(f).alias(f) for f in fields]).alias("end")
-    return rows.where(F.col("_match")).select(seq.field(key).alias(key), seq.KEY, seq.BUCKET, start, end)
+    return rows.where(F.col("_match")).select(seq.field(key).alias(key), *seq.parts(rows), start, end)
 
 
 def number_matches(matches: DataFrame, *, scope: str = "key", out_col: str = "match_no",
@@ -81,7 +81,7 @@ def number_matches(matches: DataFrame, *, scope: str = "key", out_col: str = "ma
         packed = seq.rebucket(timed, time_col="_end_time", rows_per_task=rows_per_task)
     elif scope == "key":
         body = [c for c in matches.columns if c not in (seq.KEY, seq.BUCKET)]
-        packed = matches.select(F.struct(*body).alias(seq.ROW), seq.KEY, seq.BUCKET)
+        packed = matches.select(F.struct(*body).alias(seq.ROW), *seq.parts(matches))
     else:
         raise ValueError("scope is 'key' or 'global'")
     numbered = seq.position(packed, order=("end.ts", "end.seq"), pos_col=out_col)

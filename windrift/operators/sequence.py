@@ -1,29 +1,27 @@
 """Ordered scans per key that stay parallel when one key holds a large share of rows.
 
 A plain ``Window.partitionBy(key).orderBy(time)`` sends every row of a key to
-one task; a gateway or hot generator holding a third of the data would then be
-sorted by a single core.  Instead the rows are split into ``(key, time bucket)``
-groups, which spreads even the hottest key over many tasks.  By default the
-buckets follow the data: a key with at most ``rows_per_task`` rows stays whole
-(one bucket), and a busier key is cut wherever about ``rows_per_task`` of its rows
-have passed.  A fixed ``bucket_seconds`` cuts every key alike.
-
-1. rows are hash-partitioned once on ``(key, bucket)`` and scanned locally with
+one task.  That is right as long as no key has more rows than a task should sort,
+and :func:`pack` counts them first.  If one has (a gateway, a hot generator), its
+rows are cut into buckets of about ``rows_per_task`` consecutive rows:
+
+1. a small table tells for every busy key the seconds at which its buckets begin.
+   It is broadcast, and each row finds its bucket there by binary search, so
+   the rows are shuffled once, on ``(key, bucket)``, and scanned locally with
    window functions (local row number, local predecessor, local running max);
 2. a per-bucket summary -- one row per ``(key, bucket)`` -- carries what a scan
    needs across bucket edges (row count, last row, maximum).  It is a running
    window over the buckets of one key, one for every ``rows_per_task`` rows;
 3. the summary is joined back on ``(key, bucket)``.  The large side keeps its
-   partitioning, so only the summary moves; adaptive execution broadcasts it
-   when it proves small at run time and sort-merges it otherwise.
+   partitioning, so only the summary moves.
 
 The rows travel packed in one struct column ``_row`` and every summary reads
 that column whole.  Column pruning therefore leaves the scan and the summary
 with the same exchange, which Spark reuses: the raw rows are shuffled once no
 matter how many scans are stacked on them.  Key columns are wrapped in one
 struct column ``_key`` so that a null key is an ordinary, non-null join value
-and forms its own group; without keys there is no ``_key`` and the rows split
-by bucket alone.
+and forms its own group.  Without keys there is no ``_key`` and the rows split
+by bucket alone; without busy keys there is no ``_bucket``.
 """
 
 from __future__ import annotations
@@ -41,6 +39,9 @@ ROW = "_row"
 
 # Rows one task should sort for one key; busier keys are cut into time buckets.
 DEFAULT_ROWS_PER_TASK = 2_000_000
+# The broadcast table of cuts holds at most so many, eight bytes each; beyond, the buckets get larger.
+MAX_CUTS = 1_000_000
+_ONE_BUCKET = 10 ** 10
 
 
 def field(name: str) -> Column:
@@ -52,68 +53,72 @@ def _keys(df: DataFrame) -> list[str]:
     return [KEY] if KEY in df.columns else []
 
 
-def _part(df: DataFrame) -> list[str]:
-    return [*_keys(df), BUCKET]
-
+def parts(df: DataFrame) -> list[str]:
+    """The columns that packed rows are partitioned by."""
+    return [c for c in (KEY, BUCKET) if c in df.columns]
 
-def _fixed_bucket(time_col: str, seconds: int) -> Column:
-    return time_bucket(time_col, seconds)
 
+def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_task: int, busy: DataFrame | None) -> DataFrame:
+    """Where to cut the sequences of the keys in ``busy``, or of all keys, so that a bucket has about ``rows_per_task`` rows.
 
-def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_task: int) -> DataFrame:
-    """Where to cut the sequences of keys with more than ``rows_per_task`` rows.
-
-    Returns ``_cut_key``, ``_hour`` and ``_cuts``: for each hour in which a busy key has rows, the seconds at
-    which a bucket begins or goes on and the bucket's number.  A new bucket starts once ``rows_per_task``
-    rows have passed, wherever in time they lie, so neither a burst nor a stray time stamp makes a
-    bucket large; only rows within one second stay together.
+    Returns ``_cut_key`` and ``_cuts``: the seconds, ascending, at which the key's buckets begin.  A new bucket
+    starts once ``rows_per_task`` rows have passed, wherever in time they lie, so neither a burst nor a
+    stray time stamp makes a bucket large; only rows within one second stay together.
     """
     keyed = df.select(key.alias(KEY), F.floor(F.unix_micros(time_col) / 1_000_000).alias("_second"))
-    busy = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(rows_per_task))
-    seconds = (keyed.join(busy, KEY, "left_semi").where(F.col("_second").isNotNull())
-                    .groupBy(KEY, "_second").agg(F.count(F.lit(1)).alias("_n")))
+    keyed = keyed if busy is None else keyed.join(busy, KEY, "left_semi")
+    seconds = keyed.groupBy(KEY, "_second").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(KEY).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
     bucket = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(rows_per_task))
-    return (seconds.withColumn(BUCKET, bucket)
-                   .groupBy(F.col(KEY).alias("_cut_key"), _hour(F.col("_second")).alias("_hour"), BUCKET)
-                   .agg(F.min("_second").alias("_second"))
-                   .groupBy("_cut_key", "_hour").agg(F.collect_list(F.struct("_second", BUCKET)).alias("_cuts")))
-
+    return (seconds.where(F.col("_second").isNotNull()).withColumn(BUCKET, bucket)
+                   .groupBy(KEY, BUCKET).agg(F.min("_second").alias("_second"))
+                   .groupBy(F.col(KEY).alias("_cut_key")).agg(F.sort_array(F.collect_list("_second")).alias("_cuts")))
 
-def _hour(second: Column) -> Column:
-    return F.floor(second / 3600)
 
-
-def _with_buckets(rows: DataFrame, cuts: DataFrame, time: Column) -> DataFrame:
+def _with_buckets(rows: DataFrame, cuts: DataFrame, time: Column, most_cuts: int) -> DataFrame:
     """Add to packed rows with a key the bucket that ``cuts`` gives their time: 0 for keys that are not busy."""
     second = F.floor(F.unix_micros(time) / 1_000_000)
-    timed = rows.withColumn("_second", second)
-    same = (F.col(KEY) == F.col("_cut_key")) & (_hour(F.col("_second")) == F.col("_hour"))
-    begun = F.filter("_cuts", lambda cut: cut["_second"] <= F.col("_second"))
-    bucket = F.coalesce(F.array_max(F.transform(begun, lambda cut: cut[BUCKET])), F.lit(0))
-    return (timed.join(cuts, same, "left").where(F.col("_second").isNotNull())
-                 .select(*rows.columns, bucket.cast("long").alias(BUCKET)))
+    steps = F.array(*[F.lit(1 << b) for b in range(most_cuts.bit_length())[::-1]])
+
+    def ahead(begun: Column, step: Column) -> Column:
+        return F.when(F.get("_cuts", begun + step - 1) <= F.col("_second"), begun + step).otherwise(begun)
+
+    bucket = F.coalesce(F.when(F.col("_cuts").isNotNull(), F.aggregate(steps, F.lit(0), ahead)), F.lit(0))
+    return (rows.withColumn("_second", second).join(F.broadcast(cuts), F.col(KEY) == F.col("_cut_key"), "left")
+                .select(*rows.columns, bucket.cast("long").alias(BUCKET)))
 
 
 def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: int | None = None,
          rows_per_task: int = DEFAULT_ROWS_PER_TASK, distinct: bool = True) -> DataFrame:
-    """Pack each row into ``_row``, add ``_key`` and ``_bucket`` and hash-partition on them.
+    """Pack each row into ``_row``, add ``_key`` and, if a key is busy, ``_bucket``, and hash-partition on them.
 
-    Rows without an event time are left out.  With ``distinct``, identical
-    rows (redelivered copies) collapse; copies share key and bucket, so this is
-    a local aggregation after the single exchange.
+    Counts the rows of every key at once to find busy ones.  A fixed ``bucket_seconds`` cuts every key alike,
+    without counting.  Rows without an event time are left out.  With ``distinct``, identical rows (redelivered
+    copies) collapse; copies share key and bucket, so this is a local aggregation after the single exchange.
     """
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0))
-    row = F.struct(*[F.col(c) for c in df.columns]).alias(ROW)
-    if bucket_seconds is not None:
-        out = df.select(row, key.alias(KEY), _fixed_bucket(time_col, bucket_seconds).alias(BUCKET))
-        out = out.where(F.col(BUCKET).isNotNull())
-    else:
-        cuts = busy_key_cuts(df, key, time_col, rows_per_task)
-        out = _with_buckets(df.select(row, key.alias(KEY)), cuts, field(time_col))
+    timed = df.where(F.col(time_col).isNotNull())
+    out = timed.select(F.struct(*[F.col(c) for c in df.columns]).alias(ROW), key.alias(KEY))
+    busy, n_busy, n_rows = None, 0, 0
+    if bucket_seconds is None and keys:
+        counts = timed.groupBy(key.alias(KEY)).agg(F.count(F.lit(1)).alias("_n"))
+        busy = counts.where(F.col("_n") > F.lit(rows_per_task))
+        n_busy, n_rows = busy.agg(F.count("_n"), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    elif bucket_seconds is None:
+        n_rows = timed.count()
+        n_busy = int(n_rows > rows_per_task)
+        # So few rows need but one bucket.
+        bucket_seconds = None if n_busy else _ONE_BUCKET
+    if n_busy:
+        rows_per_task = max(rows_per_task, n_rows // MAX_CUTS)
+        cuts = busy_key_cuts(df, key, time_col, rows_per_task, busy)
+        out = _with_buckets(out, cuts, field(time_col), most_cuts=n_rows // rows_per_task + n_busy)
+    elif bucket_seconds is not None:
+        # Never null: a filter for that on one branch would keep the branches from sharing their exchange.
+        out = out.withColumn(BUCKET, F.coalesce(time_bucket(field(time_col), bucket_seconds), F.lit(0)))
     if not keys:
         out = out.drop(KEY)
-    part = _part(out)
+    part = parts(out)
     out = out.repartition(*part)
     if distinct:
         out = out.dropDuplicates([*part, ROW])
@@ -131,7 +136,7 @@ def _order(order: Sequence[str]) -> list[Column]:
 
 
 def _local(df: DataFrame, order: Sequence[str]) -> Window:
-    return Window.partitionBy(*_part(df)).orderBy(*_order(order))
+    return Window.partitionBy(*parts(df)).orderBy(*_order(order))
 
 
 def _across(df: DataFrame) -> Window:
@@ -152,8 +157,9 @@ def position_and_previous(df: DataFrame, *, order: Sequence[str], pos_col: str =
                           prev_col: str = "prev") -> DataFrame:
     """Add the 1-based position of each row within its key and ``prev``, the packed
     row before it (null for a key's first row).  ``df`` comes from :func:`pack`."""
-    part = _part(df)
-    local = _local(df, order)
+    part, local = parts(df), _local(df, order)
+    if BUCKET not in part:
+        return df.withColumn(pos_col, F.row_number().over(local)).withColumn(prev_col, F.lag(ROW).over(local))
     rows = (df.withColumn("_rn", F.row_number().over(local))
               .withColumn("_lprev", F.lag(ROW).over(local)))
     summary = df.groupBy(*part).agg(F.count(ROW).alias("_n"),
@@ -170,7 +176,9 @@ def position_and_previous(df: DataFrame, *, order: Sequence[str], pos_col: str =
 
 def position(df: DataFrame, *, order: Sequence[str], pos_col: str = "pos") -> DataFrame:
     """Add the 1-based position of each row within its key, in ``order``."""
-    part = _part(df)
+    part = parts(df)
+    if BUCKET not in part:
+        return df.withColumn(pos_col, F.row_number().over(_local(df, order)))
     rows = df.withColumn("_rn", F.row_number().over(_local(df, order)))
     summary = (df.groupBy(*part).agg(F.count(ROW).alias("_n"))
                  .select(*part, F.coalesce(F.sum("_n").over(_across_before(df)), F.lit(0)).alias("_offset")))
@@ -181,8 +189,10 @@ def position(df: DataFrame, *, order: Sequence[str], pos_col: str = "pos") -> Da
 
 def running_max(df: DataFrame, value: Column, *, order: Sequence[str], out_col: str) -> DataFrame:
     """Add the maximum of ``value`` over the key's rows up to and including each row."""
-    part = _part(df)
+    part = parts(df)
     upto = _local(df, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if BUCKET not in part:
+        return df.withColumn(out_col, F.max(value).over(upto))
     rows = df.withColumn("_v", value).withColumn("_lmax", F.max("_v").over(upto))
     summary = (df.withColumn("_v", value).groupBy(*part).agg(_pinned(F.max("_v")).alias("_bmax"))
                  .select(*part, F.max("_bmax").over(_across_before(df)).alias("_carry")))
