@@ -12,6 +12,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import at
 from tests.helpers import rows
@@ -93,12 +94,10 @@ def test_window_sums_stream_equals_table(spark, folders):
 @pytest.mark.parametrize("keys", [(), ("id",)])
 def test_count_windows_stream_equals_table(spark, folders, keys):
     data, chunks = tick_batches(random.Random(2))
-    if keys:
-        got = run_twice(spark, chunks, schemas.TICKS, folders, lambda s: streams.count_windows(s, n=4, keys=keys))
-    else:
-        run_twice(spark, chunks, schemas.TICKS, folders, lambda s: streams.run_global_count_windows(
-            s, n=4, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"]), sink="own")
-        got = read_batches(spark, folders["out"], COUNT_WINDOW_SCHEMA)
+    run_twice(spark, chunks, schemas.TICKS, folders, lambda s: streams.run_count_windows(
+        s, keys=keys, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"], delay="20 seconds"), sink="own")
+    keyed = T.StructType([schemas.TICKS[k] for k in keys] + COUNT_WINDOW_SCHEMA.fields)
+    got = read_batches(spark, folders["out"], keyed)
     table = spark.createDataFrame(data, schemas.TICKS).where("value is not null")
     want = count_window_sum(table, n=4, keys=keys)
     cols = (*keys, "window_index", "first_seq", "last_seq", "total")
@@ -125,6 +124,12 @@ def signal_batches(spec, batches):
     return data, chunks + [[(99_999, None, None, at(10 * 24 * 3600).isoformat())]]
 
 
+def keyed_alerts(spark, chunks, folders):
+    run_twice(spark, chunks, schemas.DEVICE_SIGNALS, folders, lambda s: streams.run_pattern_alerts(
+        s, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"], delay="5 seconds"), sink="own")
+    return read_batches(spark, folders["out"], PATTERN_ALERT_SCHEMA)
+
+
 def test_pattern_alerts_survive_batch_splits_and_disorder(spark, folders):
     rng = random.Random(4)
     spec = []
@@ -132,7 +137,7 @@ def test_pattern_alerts_survive_batch_splits_and_disorder(spark, folders):
         t = seq * 1.5 + rng.choice([0, 0, 0, -3])  # some rows arrive a little out of order
         spec.append((seq, rng.choice(["a", "b", None]), rng.choice([C, D, D, None]), t))
     data, chunks = signal_batches(spec, 7)
-    got = run_twice(spark, chunks, schemas.DEVICE_SIGNALS, folders, lambda s: streams.pattern_alerts(s))
+    got = keyed_alerts(spark, chunks, folders)
     table = timed_events(spark.createDataFrame(data, schemas.DEVICE_SIGNALS))
     table = table.where(F.col("seq") != 99_999)
     numbered = patterns.number_matches(patterns.find_matches(table, within_seconds=5))
@@ -150,7 +155,7 @@ def test_global_pattern_alerts_stream_equals_table_without_shared_state(spark, f
     data, chunks = signal_batches(spec, 5)
     queries = []
     run_twice(spark, chunks, schemas.DEVICE_SIGNALS, folders, lambda s: queries.append(
-        streams.run_global_pattern_alerts(s, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"],
+        streams.run_pattern_alerts(s, scope="global", output_dir=folders["out"], checkpoint_dir=folders["checkpoint"],
                                           delay="5 seconds")), sink="own")
     operators = {o["operatorName"] for q in queries for o in q.lastProgress["stateOperators"]}
     assert operators == {"stateStoreSave"}  # events wait one by one, none in a state shared by devices
@@ -165,9 +170,8 @@ def test_pair_split_between_batches(spark, folders):
     spec = [(i, "d", C if i % 2 == 0 else D, i) for i in range(6)]
     data = [(s, d, k, at(t).isoformat()) for s, d, k, t in spec]
     chunks = [[r] for r in data] + [[(99, None, None, at(10 * 24 * 3600).isoformat())]]
-    got = run_twice(spark, chunks, schemas.DEVICE_SIGNALS, folders, lambda s: streams.pattern_alerts(s))
-    assert rows(got, "device_id", "match_no", "start_seq", "end_seq", "message") == [
-        ("d", 3, 4, 5, "Pattern found for d")]
+    got = keyed_alerts(spark, chunks, folders)
+    assert rows(got, "device_id", "match_no", "start_seq", "end_seq") == [("d", 3, 4, 5)]
 
 
 def test_transition_report_stream_equals_table(spark, folders):

@@ -37,12 +37,13 @@ def count_window_sum(df: DataFrame, *, n: int = 4, keys: Sequence[str] = (),
 def numbered_runs(df: DataFrame, *, n: int, keys: Sequence[str], order: Sequence[str], value_col: str,
                   value_type: str = "long", seq_col: str = "seq", distinct: bool = True,
                   bucket_seconds: int | None = None, rows_per_task: int = seq.DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Each row's ``keys``, ``_seq``, ``_value``, position ``_pos`` and run ``window_index``."""
+    """Each row's ``keys``, ``_time``, ``_seq``, ``_value``, position ``_pos`` and run ``window_index``."""
     if n < 1:
         raise ValueError("a count window holds at least one row")
     rows = seq.pack(df, keys=keys, time_col=order[0], bucket_seconds=bucket_seconds, rows_per_task=rows_per_task,
                     distinct=distinct)
     rows = seq.position(rows, order=order, pos_col="_pos")
-    return rows.select(*[seq.field(k).alias(k) for k in keys], seq.field(seq_col).alias("_seq"),
+    return rows.select(*[seq.field(k).alias(k) for k in keys], seq.field(order[0]).alias("_time"),
+                       seq.field(seq_col).alias("_seq"),
                        seq.field(value_col).cast(value_type).alias("_value"), "_pos",
                        (F.floor((F.col("_pos") - 1) / F.lit(n)).cast("long") + 1).alias("window_index"))

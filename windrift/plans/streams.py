@@ -10,6 +10,7 @@ dropped.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,12 +19,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from windrift.functions.flags import is_client_error
-from windrift.functions.text import pattern_message
 from windrift.sources.signals import with_event_time
 from windrift.streaming.sinks import to_ordered_batches
 from windrift.streaming.sources import closed_rows, distinct_log_records, distinct_readings, distinct_sensor_events
-from windrift.streaming.stateful import (count_window_step, pattern_alert_step, stream_count_window_sum,
-                                         stream_pattern_matches)
+from windrift.streaming.stateful import (count_window_step, keyed_count_window_step, keyed_pattern_alert_step,
+                                         pattern_alert_step)
 from windrift.streaming.windows import (stream_arrival_sum, stream_transition_count, stream_window_apply,
                                         stream_window_reduce, stream_window_sum)
 
@@ -36,20 +36,17 @@ def window_sums(ticks: DataFrame, *, size: str = "10 seconds", keys=(), delay: s
     return stream_window_sum(rows, time_col="emitted_at", size=size, keys=keys)
 
 
-def count_windows(ticks: DataFrame, *, keys, n: int = 4, delay: str = DELAY) -> DataFrame:
-    """Sum of each run of ``n`` consecutive readings of a key, emitted as runs complete."""
-    return stream_count_window_sum(distinct_readings(ticks, delay=delay), n=n, keys=keys)
-
-
-def run_global_count_windows(ticks: DataFrame, *, output_dir: str, checkpoint_dir: str, n: int = 4,
-                             delay: str = DELAY, **trigger) -> StreamingQuery:
-    """Store the sum of each run of ``n`` consecutive readings of all ids as runs complete."""
+def run_count_windows(ticks: DataFrame, *, output_dir: str, checkpoint_dir: str, keys: Sequence[str] = (), n: int = 4,
+                      delay: str = DELAY, **trigger) -> StreamingQuery:
+    """Store the sum of each run of ``n`` consecutive readings, of each key or of all ids, as runs complete."""
     # Computed anew, the time carries no watermark into the batch queries, which cannot resolve such a column.
     time = F.timestamp_micros(F.unix_micros("emitted_at")).alias("emitted_at")
     closed = closed_rows(ticks, time_col="emitted_at", delay=delay)
-    rows = closed.where(F.col("value").isNotNull()).select(time, "seq", "value")
-    return to_ordered_batches(rows, count_window_step(n), output_dir=output_dir, checkpoint_dir=checkpoint_dir,
-                              **trigger)
+    rows = closed.where(F.col("value").isNotNull()).select(time, "seq", "value", *keys)
+    step = count_window_step(n)
+    if keys:
+        step = keyed_count_window_step(rows.select(*keys).schema, os.path.join(output_dir, "work"), n)
+    return to_ordered_batches(rows, step, output_dir=output_dir, checkpoint_dir=checkpoint_dir, **trigger)
 
 
 def arrival_time_sums(ticks: DataFrame, *, size: str = "10 seconds") -> DataFrame:
@@ -100,21 +97,17 @@ def transition_report(signals: DataFrame, *, size: str = "10 seconds", threshold
     return counts.withColumn("is_alert", F.col("transitions") > F.lit(threshold))
 
 
-def pattern_alerts(signals: DataFrame, *, within_seconds: float = 5, threshold: int = 2,
-                   delay: str = DELAY) -> DataFrame:
-    """Every ``threshold + 1``-th connect-then-disconnect match of a device under the limit, as alerts."""
-    events = distinct_sensor_events(signals, delay=delay)
-    found = stream_pattern_matches(events, within_seconds=within_seconds, threshold=threshold)
-    return found.withColumn("message", pattern_message("device_id"))
+def run_pattern_alerts(signals: DataFrame, *, output_dir: str, checkpoint_dir: str, within_seconds: float = 5,
+                       threshold: int = 2, scope: str = "key", delay: str = DELAY, **trigger) -> StreamingQuery:
+    """Store every ``threshold + 1``-th connect-then-disconnect match under the limit as an alert.
 
-
-def run_global_pattern_alerts(signals: DataFrame, *, output_dir: str, checkpoint_dir: str, within_seconds: float = 5,
-                              threshold: int = 2, delay: str = DELAY, **trigger) -> StreamingQuery:
-    """Store every ``threshold + 1``-th match under the limit, counted over all devices, as alerts."""
+    Matches count per device or, with ``scope="global"``, over all devices together.
+    """
+    steps = {"key": keyed_pattern_alert_step, "global": pattern_alert_step}
     closed = closed_rows(with_event_time(signals), time_col="ts", delay=delay)
     # Computed anew, the time carries no watermark into the batch queries, which cannot resolve such a column.
     events = closed.select("device_id", "seq", "type", F.timestamp_micros(F.unix_micros("ts")).alias("ts"))
-    step = pattern_alert_step(os.path.join(output_dir, "work"), within_seconds, threshold)
+    step = steps[scope](os.path.join(output_dir, "work"), within_seconds, threshold)
     return to_ordered_batches(events, step, output_dir=output_dir, checkpoint_dir=checkpoint_dir, **trigger)
 
 

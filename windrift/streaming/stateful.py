@@ -1,152 +1,40 @@
-"""Ordered per-key stream operators with their own state: count windows and sequence patterns.
+"""Ordered stream operators: count windows and sequence patterns, over the whole stream or per key.
 
-Rows reach a micro-batch in arrival order and in several chunks.  Each key's
-state holds a reorder buffer; rows the watermark has passed can no longer be
-preceded by a new row, so they are released in ``(time, seq)`` order and fed
-through the operator's logic, whose running values (run position and partial
-sum, or the previous event, whether it ended a match, and the match count)
-are kept in the state too.  An event-time timeout at the earliest buffered
-row wakes an idle key once the watermark passes it.  State is checkpointed
-with the query, so a restart resumes without losing or repeating rows.
-
-Work spreads over hashed groups of keys.  Count windows and pattern alerts over
-the whole stream (:func:`count_window_step`, :func:`pattern_alert_step`) instead
-number each micro-batch with the parallel scans of
-:mod:`windrift.operators.sequence`, starting where the batch before it ended.
+Each function gives a step for :func:`~windrift.streaming.sinks.to_ordered_batches`.  The stream comes from
+:func:`windrift.streaming.sources.closed_rows`: rows wait one by one until the watermark has passed them, so
+every row of a micro-batch follows all rows of the batches before.  A step scans its batch with the parallel
+operators for tables and goes on from what the batch before has left: a few numbers for the whole stream, or one
+small row per key in the table of :mod:`windrift.streaming.carry`.  Nothing that is kept grows with the rate of rows.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
-from windrift.functions.flags import CONNECTED, DISCONNECTED, is_connected
+from windrift.functions.flags import is_connected
 from windrift.operators import patterns
-from windrift.operators.count_windows import count_window_sum
+from windrift.operators.count_windows import count_window_sum, numbered_runs
 from windrift.sources.sinks import materialize
+from windrift.streaming.carry import carried_rows, carry
 
 _L = T.LongType()
 _S = T.StringType()
 
-
-def _arr(t: T.DataType) -> T.ArrayType:
-    return T.ArrayType(t)
-
-
-def _release(buffer: dict[str, list], watermark_us: int, order: Sequence[str]) -> tuple[dict, dict]:
-    """Split the buffer into rows at or behind the watermark (sorted by ``order``) and the rest."""
-    names = list(buffer)
-    records = list(zip(*(buffer[k] for k in names)))
-    t = names.index("t")
-    keys = [names.index(k) for k in order]
-    ready = sorted((r for r in records if r[t] <= watermark_us), key=lambda r: tuple(r[i] for i in keys))
-    rest = [r for r in records if r[t] > watermark_us]
-
-    def columns(rows: list) -> dict:
-        return {k: [r[i] for r in rows] for i, k in enumerate(names)}
-
-    return columns(ready), columns(rest)
-
-
-def _watermark_us(state: GroupState) -> int:
-    return int(state.getCurrentWatermarkMs()) * 1000
-
-
-def _timeout_at(state: GroupState, times_us: list) -> None:
-    if times_us:
-        state.setTimeoutTimestamp(max(min(times_us) // 1000, state.getCurrentWatermarkMs() + 1))
-
-
-# ---------------------------------------------------------------- count windows
-
-_COUNT_STATE = T.StructType([
-    T.StructField("buf_t", _arr(_L)), T.StructField("buf_seq", _arr(_L)), T.StructField("buf_v", _arr(_L)),
-    T.StructField("buf_k", _arr(_S)),
-    # Per key of the state group: rows released so far and the open run.
-    T.StructField("k", _arr(_S)), T.StructField("released", _arr(_L)), T.StructField("run_n", _arr(_L)),
-    T.StructField("run_sum", _arr(_L)), T.StructField("run_first", _arr(_L)),
-])
-
-
-def stream_count_window_sum(stream: DataFrame, *, keys: Sequence[str], n: int = 4,
-                            time_col: str = "emitted_at", seq_col: str = "seq", value_col: str = "value",
-                            state_groups: int = 256) -> DataFrame:
-    """Sum of each run of ``n`` consecutive rows per key, emitted as each run completes; an
-    incomplete run waits for more rows.
-
-    Keys share hashed state groups (one call per group and micro-batch).
-    ``stream`` must carry a watermark on ``time_col`` and hold no copies.
-    """
-    key_cols = list(keys)
-    key_text = F.to_json(F.struct(*[F.col(k) for k in key_cols]))
-    group_col = F.pmod(F.xxhash64(key_text), F.lit(state_groups))
-    rows = stream.select(key_text.alias("_k"), group_col.alias("_g"), F.unix_micros(time_col).alias("_t"),
-                         F.col(seq_col).alias("_seq"), F.col(value_col).cast("long").alias("_v"), F.col(time_col))
-    out_fields = [T.StructField("_k", _S), T.StructField("window_index", _L), T.StructField("first_seq", _L),
-                  T.StructField("last_seq", _L), T.StructField("total", _L)]
-    out_schema = T.StructType(out_fields)
-
-    def step(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            bt, bs, bv, bk, ks, released, run_n, run_sum, run_first = state.get
-            buffer = {"t": list(bt), "seq": list(bs), "v": list(bv), "k": list(bk)}
-            runs = {k: [r, c, sm, f] for k, r, c, sm, f in zip(ks, released, run_n, run_sum, run_first)}
-        else:
-            buffer, runs = {"t": [], "seq": [], "v": [], "k": []}, {}
-        for pdf in batches:
-            buffer["t"] += pdf["_t"].tolist()
-            buffer["seq"] += pdf["_seq"].tolist()
-            buffer["v"] += pdf["_v"].tolist()
-            buffer["k"] += pdf["_k"].tolist()
-        ready, buffer = _release(buffer, _watermark_us(state), ("t", "seq"))
-        out = {f.name: [] for f in out_fields}
-        for s, v, k in zip(ready["seq"], ready["v"], ready["k"]):
-            released, run_n, run_sum, run_first = runs.get(k, [0, 0, 0, None])
-            if run_n == 0:
-                run_first, run_sum = s, 0
-            run_n += 1
-            run_sum += v
-            released += 1
-            if run_n == n:
-                out["_k"].append(k)
-                out["window_index"].append(released // n)
-                out["first_seq"].append(run_first)
-                out["last_seq"].append(s)
-                out["total"].append(run_sum)
-                run_n, run_sum, run_first = 0, 0, None
-            runs[k] = [released, run_n, run_sum, run_first]
-        items = list(runs.items())
-        state.update((buffer["t"], buffer["seq"], buffer["v"], buffer["k"], [k for k, _ in items],
-                      [r[0] for _, r in items], [r[1] for _, r in items], [r[2] for _, r in items],
-                      [r[3] for _, r in items]))
-        _timeout_at(state, buffer["t"])
-        if out["window_index"]:
-            yield pd.DataFrame(out, columns=[f.name for f in out_fields])
-
-    found = rows.groupBy("_g").applyInPandasWithState(step, out_schema, _COUNT_STATE, "append", "EventTimeTimeout")
-    key_schema = T.StructType([stream.schema[k] for k in key_cols])
-    decoded = found.withColumn("_key", F.from_json("_k", key_schema))
-    return decoded.select(*[F.col(f"_key.{k}").alias(k) for k in key_cols], "window_index", "first_seq",
-                          "last_seq", "total")
-
-
 COUNT_WINDOW_SCHEMA = T.StructType([T.StructField(name, _L) for name in (
     "window_index", "first_seq", "last_seq", "total")])
 
 
 def count_window_step(n: int = 4, time_col: str = "emitted_at", seq_col: str = "seq",
                       value_col: str = "value") -> Callable:
-    """A step for :func:`~windrift.streaming.sinks.to_ordered_batches`: runs of ``n`` rows over the whole stream.
+    """A step that sums each run of ``n`` rows over the whole stream.
 
-    The stream comes from :func:`windrift.streaming.sources.closed_rows`, so every row follows all rows of
-    earlier batches.  Carries the number of full runs and the rows of the open run, fewer than ``n``.
+    Carries the number of full runs and the rows of the open run, fewer than ``n``.
     """
     columns = ["t", "seq", "value"]
 
@@ -168,93 +56,43 @@ def count_window_step(n: int = 4, time_col: str = "emitted_at", seq_col: str = "
     return step
 
 
-# ------------------------------------------------------------ sequence patterns
-
-_PATTERN_STATE = T.StructType([
-    T.StructField("buf_t", _arr(_L)), T.StructField("buf_seq", _arr(_L)), T.StructField("buf_type", _arr(_S)),
-    T.StructField("buf_dev", _arr(_S)), T.StructField("buf_dev_null", _arr(T.BooleanType())),
-    # Per device of the state group: the last released event, whether it ended
-    # a match, and the device's match count.
-    T.StructField("dev", _arr(_S)), T.StructField("dev_null", _arr(T.BooleanType())),
-    T.StructField("last_t", _arr(_L)), T.StructField("last_seq", _arr(_L)), T.StructField("last_type", _arr(_S)),
-    T.StructField("last_ended", _arr(T.BooleanType())), T.StructField("dev_count", _arr(_L)),
-])
-
-_MATCH_FIELDS = [
-    T.StructField("device_id", _S), T.StructField("match_no", _L), T.StructField("start_seq", _L),
-    T.StructField("start_us", _L), T.StructField("end_seq", _L), T.StructField("end_us", _L),
-]
-
-# Devices share state groups by a hash of their id: one call per group and
-# micro-batch instead of one per device, while the groups still spread over
-# the cluster.
-DEFAULT_STATE_GROUPS = 256
+def keyed_count_window_step(keys: T.StructType, work_dir: str, n: int = 4, time_col: str = "emitted_at",
+                            seq_col: str = "seq", value_col: str = "value") -> Callable:
+    """A step that sums each run of ``n`` rows of a key: the ``keys`` columns, then those of :func:`count_window_step`.
 
-
-def stream_pattern_matches(events: DataFrame, *, key: str = "device_id", first: str = CONNECTED,
-                           second: str = DISCONNECTED, within_seconds: float | None = 5, threshold: int | None = 2,
-                           state_groups: int = DEFAULT_STATE_GROUPS) -> DataFrame:
-    """Matches of ``first`` immediately followed by ``second``, numbered per device by end event.
-
-    Matches never share an event.  With ``threshold`` only every
-    ``threshold + 1``-th match is emitted, as an alert.  ``events`` must carry a
-    watermark on ``ts`` and hold no copies.
+    Keeps for each key the number of its full runs and the rows of its open run, fewer than ``n``.
     """
-    limit_us = None if within_seconds is None else int(round(float(within_seconds) * 1_000_000))
-    every = None if threshold is None else threshold + 1
-    group_col = F.pmod(F.xxhash64(F.col(key)), F.lit(state_groups))
-    rows = events.select(F.col(key).alias("_dev"), F.unix_micros("ts").alias("_t"), F.col("seq").alias("_seq"),
-                         F.col("type").alias("_type"), F.col("ts"), group_col.alias("_g"))
-    out_schema = T.StructType(_MATCH_FIELDS)
+    item = "struct<_pos: bigint, _time: timestamp, _seq: bigint, _value: bigint>"
+    schema = T.StructType([T.StructField("key", keys), T.StructField("runs", _L),
+                           T.StructField("open", T.ArrayType(T.StructType.fromDDL(item[7:-1])))])
+    result = T.StructType([*keys.fields, *COUNT_WINDOW_SCHEMA.fields])
 
-    def step(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            (bt, bs, bty, bd, bdn, dev, dev_null, last_t, last_seq, last_type, last_ended, dev_count) = state.get
-            buffer = {"t": list(bt), "seq": list(bs), "type": list(bty), "dev": list(bd), "dev_null": list(bdn)}
-            devices = {(n, d): [t, s, ty, e, c] for d, n, t, s, ty, e, c in
-                       zip(dev, dev_null, last_t, last_seq, last_type, last_ended, dev_count)}
-        else:
-            buffer = {"t": [], "seq": [], "type": [], "dev": [], "dev_null": []}
-            devices = {}
-        for pdf in batches:
-            buffer["t"] += pdf["_t"].tolist()
-            buffer["seq"] += pdf["_seq"].tolist()
-            buffer["type"] += pdf["_type"].tolist()
-            devices_in = pdf["_dev"].tolist()
-            buffer["dev_null"] += [d is None for d in devices_in]
-            buffer["dev"] += ["" if d is None else d for d in devices_in]
-        ready, buffer = _release(buffer, _watermark_us(state), ("t", "seq"))
-        out = {f.name: [] for f in _MATCH_FIELDS}
-        for t, s, ty, d, dn in zip(ready["t"], ready["seq"], ready["type"], ready["dev"], ready["dev_null"]):
-            prev = devices.get((dn, d))
-            ended = False
-            n = prev[4] if prev is not None else 0
-            if prev is not None and not prev[3] and prev[2] == first and ty == second \
-                    and (limit_us is None or t - prev[0] < limit_us):
-                ended = True
-                n += 1
-                if every is None or n % every == 0:
-                    out["device_id"].append(None if dn else d)
-                    out["match_no"].append(n)
-                    out["start_seq"].append(prev[1])
-                    out["start_us"].append(prev[0])
-                    out["end_seq"].append(s)
-                    out["end_us"].append(t)
-            devices[(dn, d)] = [t, s, ty, ended, n]
-        items = list(devices.items())
-        state.update((buffer["t"], buffer["seq"], buffer["type"], buffer["dev"], buffer["dev_null"],
-                      [k[1] for k, _ in items], [k[0] for k, _ in items], [v[0] for _, v in items],
-                      [v[1] for _, v in items], [v[2] for _, v in items], [v[3] for _, v in items],
-                      [v[4] for _, v in items]))
-        _timeout_at(state, buffer["t"])
-        if out["match_no"]:
-            yield pd.DataFrame(out, columns=[f.name for f in _MATCH_FIELDS])
+    def step(batch: DataFrame, before: dict | None) -> tuple[DataFrame, dict | None]:
+        if batch.isEmpty():
+            return batch.sparkSession.createDataFrame([], result), before
+        rows = batch.select(F.struct(*keys.names).alias("key"), F.col(time_col).alias("_time"),
+                            F.col(seq_col).alias("_seq"), F.col(value_col).cast("long").alias("_value"))
+        known = carried_rows(rows, before, schema)
+        waiting = known.select("key", F.explode("open").alias("o")).select("key", "o._time", "o._seq", "o._value")
+        runs = numbered_runs(rows.union(waiting), n=n, keys=["key"], order=("_time", "_seq"), value_col="_value",
+                             seq_col="_seq", distinct=False)
+        items = F.sort_array(F.collect_list(F.struct("_pos", "_time", "_seq", "_value"))).alias("items")
+        folder = os.path.join(work_dir, f"runs-{uuid.uuid4().hex[:12]}")
+        runs = materialize(runs.groupBy("key", "window_index").agg(items), folder)
+        is_full = F.size("items") == n
+        changed = runs.groupBy("key").agg(F.count_if(is_full).alias("more"), F.max(F.when(~is_full, F.col("items"))).alias("left"))
+        changed = changed.join(known.select("key", "runs"), "key", "left").select(
+            "key", (F.coalesce("runs", F.lit(0)) + F.col("more")).alias("runs"),
+            F.coalesce("left", F.array().cast(f"array<{item}>")).alias("open"))
+        after = carry(changed, before, work_dir)
+        total = F.aggregate("items", F.lit(0).cast("long"), lambda a, x: a + F.coalesce(x["_value"], F.lit(0)))
+        sums = runs.where(is_full).join(known.select("key", "runs"), "key", "left").select(
+            "key.*", (F.col("window_index") + F.coalesce("runs", F.lit(0))).alias("window_index"),
+            F.col("items")[0]["_seq"].alias("first_seq"), F.col("items")[n - 1]["_seq"].alias("last_seq"),
+            total.alias("total"))
+        return sums, after
 
-    found = rows.groupBy("_g").applyInPandasWithState(step, out_schema, _PATTERN_STATE, "append",
-                                                      "EventTimeTimeout")
-    return found.select(F.col("device_id").alias(key), "match_no", "start_seq",
-                        F.timestamp_micros("start_us").alias("start_time"), "end_seq",
-                        F.timestamp_micros("end_us").alias("end_time"))
+    return step
 
 
 PATTERN_ALERT_SCHEMA = T.StructType([
@@ -264,10 +102,9 @@ PATTERN_ALERT_SCHEMA = T.StructType([
 
 
 def pattern_alert_step(work_dir: str, within_seconds: float | None = 5, threshold: int = 2) -> Callable:
-    """A step for :func:`~windrift.streaming.sinks.to_ordered_batches`: every ``threshold + 1``-th match of all devices.
+    """A step that returns every ``threshold + 1``-th match of all devices, counted together.
 
-    A match is a CONNECTED event whose device's next event is DISCONNECTED.  The stream comes from
-    :func:`windrift.streaming.sources.closed_rows`, so every event follows all events of earlier batches.
+    A match is a CONNECTED event whose device's next event is DISCONNECTED.
     Carries the number of matches and the folder, under ``work_dir``, of the events that may still start one:
     each device's last event, if it is CONNECTED and within the limit.
     """
@@ -298,3 +135,36 @@ def pattern_alert_step(work_dir: str, within_seconds: float | None = 5, threshol
                 {"matches": before["matches"] + found.count(), "open": os.path.join(folder, "open")})
 
     return step
+
+
+def keyed_pattern_alert_step(work_dir: str, within_seconds: float | None = 5, threshold: int = 2) -> Callable:
+    """A step that returns every ``threshold + 1``-th match of each device, with the columns of :func:`pattern_alert_step`.
+
+    Keeps for each device its last event and the number of its matches.
+    """
+    schema = T.StructType([T.StructField("device", T.StructType([T.StructField("device_id", _S)])),
+                           T.StructField("last", T.StructType([T.StructField("seq", _L), T.StructField("type", _S),
+                                                               T.StructField("ts", T.TimestampType())])),
+                           T.StructField("matches", _L)])
+
+    def step(batch: DataFrame, before: dict | None) -> tuple[DataFrame, dict | None]:
+        if batch.isEmpty():
+            return batch.sparkSession.createDataFrame([], PATTERN_ALERT_SCHEMA), before
+        events = batch.select(F.struct("device_id").alias("device"), "seq", "type", "ts")
+        known = carried_rows(events, before, schema)
+        matches = patterns.find_matches(events.union(known.select("device", "last.*")), key="device",
+                                        within_seconds=within_seconds, fields=("seq", "ts"), skip_past_last=False,
+                                        distinct=False)
+        found = materialize(matches, os.path.join(work_dir, f"matches-{uuid.uuid4().hex[:12]}"))
+        last = events.groupBy("device").agg(F.max_by(F.struct("seq", "type", "ts"), F.struct("ts", "seq")).alias("last"))
+        earlier = known.select("device", F.col("matches").alias("earlier"))
+        changed = (last.join(earlier, "device", "left")
+                   .join(found.groupBy("device").agg(F.count("start").alias("more")), "device", "left")
+                   .select("device", "last", (F.coalesce("earlier", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("matches")))
+        after = carry(changed, before, work_dir)
+        numbered = patterns.number_matches(found).join(earlier, "device", "left").withColumn(
+            "match_no", F.col("match_no") + F.coalesce("earlier", F.lit(0))).withColumn("device_id", F.col("device.device_id"))
+        alerts = patterns.flat_matches(patterns.every_nth(numbered, threshold=threshold), extra=["match_no"])
+        return alerts.select(*PATTERN_ALERT_SCHEMA.names), after
+
+    return step
