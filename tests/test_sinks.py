@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows
 from windrift.functions.text import tuple_text
 from windrift.sources.batches import finished_batch, read_batches, store_batch
-from windrift.sources.sinks import deliver, materialize, write_lines, write_report
+from windrift.sources.sinks import deliver, delivered, materialize, write_lines, write_report
 
 
 def sample(spark):
@@ -29,16 +29,39 @@ def test_printed_lines(spark, tmp_path):
     assert sorted(r[0] for r in spark.read.text(folder).collect()) == ["(a,3)", "(b,0)", "(null,1)"]
 
 
-def test_callback_sees_every_row_once(spark, tmp_path):
-    # The callback appends to a local file, which every task can reach in local mode.
-    path = tmp_path / "calls.txt"
-
+def _noting(path, fail_on="nobody"):
+    """A callback that appends to a local file, which every task can reach in local mode."""
     def callback(row):
+        if row["clientip"] == fail_on:
+            raise ValueError("receiver is down")
         with open(path, "a") as fh:
-            fh.write(f"{row['clientip']}:{row['error_count']}\n")
-
-    deliver(sample(spark).repartition(3), callback)
-    assert sorted(path.read_text().split()) == ["None:1", "a:3", "b:0"]
+            fh.write(f"{row['clientip']}:{row['error_count']}:{row['call_id']}\n")
+
+    return callback
+
+
+def test_callback_sees_every_row_once_however_often_the_batch_runs(spark, tmp_path):
+    path, ledger = tmp_path / "calls.txt", str(tmp_path / "ledger")
+    for _ in range(2):
+        deliver(sample(spark).repartition(3), _noting(path), key=["clientip"], ledger_dir=ledger, batch="monday")
+    calls = [line.rsplit(":", 1) for line in path.read_text().split()]
+    assert sorted(c[0] for c in calls) == ["None:1", "a:3", "b:0"] and len({c[1] for c in calls}) == 3
+    assert rows(delivered(spark, ledger, sample(spark).schema), "clientip", "error_count") == [(None, 1), ("a", 3), ("b", 0)]
+    deliver(sample(spark).limit(1), _noting(path), key=["clientip"], ledger_dir=ledger, batch="tuesday")
+    assert len(path.read_text().split()) == 4
+
+
+def test_callbacks_go_on_where_a_run_broke_off(spark, tmp_path):
+    path, ledger = tmp_path / "calls.txt", str(tmp_path / "ledger")
+    many = spark.range(40).select(F.col("id").cast("string").alias("clientip"), F.col("id").alias("error_count"))
+    many = many.repartitionByRange(40, "error_count")
+    with pytest.raises(Exception, match="receiver is down"):
+        deliver(many, _noting(path, fail_on="39"), key=["clientip"], ledger_dir=ledger)
+    before = path.read_text().split()
+    deliver(many, _noting(path), key=["clientip"], ledger_dir=ledger)
+    calls = path.read_text().split()
+    assert len(before) >= 30 and len(set(calls)) == 40 and len(calls) <= 44
+    assert delivered(spark, ledger, many.schema).count() == 40
 
 
 def test_report_and_alerts(spark, tmp_path):

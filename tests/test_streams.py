@@ -206,7 +206,7 @@ def test_callback_sink_calls_once_per_row_across_restart(spark, folders, tmp_pat
     result = streams.window_sums(read_stream(spark, folders["landing"], schemas.TICKS, max_files_per_trigger=1))
 
     def start():
-        sinks.to_callback(result, _append_line(calls), ledger_dir=folders["report"],
+        sinks.to_callback(result, _append_line(calls), key=["window_start"], ledger_dir=folders["report"],
                           checkpoint_dir=folders["checkpoint"])
 
     start()

@@ -8,6 +8,7 @@ exact 64-bit integers.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,8 @@ from windrift.operators.windows import key_by_position as column_at
 from windrift.operators.windows import window_sum
 from windrift.operators.windows import window_sum_carry_first as carry_first_sums
 from windrift.plans.common import store_and_print, ticks
-from windrift.sources.sinks import deliver
+from windrift.session import run_folder
+from windrift.sources.sinks import deliver, delivered
 from windrift.sources.tables import readings
 
 TIME = "emitted_at"
@@ -219,28 +221,37 @@ def _log_window(row: dict) -> None:
     log.info("window %s total %s", row.get("start_local_time", row["window_start"]), row["total"])
 
 
-def tick_window_sum_callback(spark: SparkSession, table_dir: str, size: str = "10 seconds",
-                             zone: str = "UTC", callback=_log_window) -> DataFrame:
+def _hand_over(spark: SparkSession, job: str, totals: DataFrame, callback: Callable[[dict], None],
+               ledger_dir: str | None) -> DataFrame:
+    """Call ``callback`` for every window and return the windows it has received."""
+    ledger = ledger_dir or run_folder(spark, job)
+    deliver(totals, callback, key=["window_start"], ledger_dir=ledger)
+    return delivered(spark, ledger, totals.schema)
+
+
+def tick_window_sum_callback(spark: SparkSession, table_dir: str, size: str = "10 seconds", zone: str = "UTC",
+                             callback: Callable[[dict], None] = _log_window, ledger_dir: str | None = None) -> DataFrame:
     """Per-window totals handed once each to a user callback, which logs the window's
-    start as local time of day."""
+    start as local time of day.
+
+    A run that names the ``ledger_dir`` of an earlier one goes on where that broke off.
+    """
     out = window_sum(_readings(spark, table_dir), time_col=TIME, size=size)
-    stored = store_and_print(spark, "tick_window_sum_callback", out)
-    deliver(stored.withColumn("start_local_time", local_time_of_day("window_start", zone)), callback)
-    return stored
+    timed = out.withColumn("start_local_time", local_time_of_day("window_start", zone))
+    return _hand_over(spark, "tick_window_sum_callback", timed, callback, ledger_dir).drop("start_local_time")
 
 
 def tick_window_sum_incremental(spark: SparkSession, table_dir: str, size: str = "10 seconds",
-                                callback=_log_window) -> DataFrame:
+                                callback: Callable[[dict], None] = _log_window, ledger_dir: str | None = None) -> DataFrame:
     """Per-window running totals (an incremental, mergeable aggregate) handed to a user callback."""
     out = window_sum(_readings(spark, table_dir), time_col=TIME, size=size)
-    stored = store_and_print(spark, "tick_window_sum_incremental", out)
-    deliver(stored, callback)
-    return stored
+    return _hand_over(spark, "tick_window_sum_incremental", out, callback, ledger_dir)
 
 
-def sink_callback(spark: SparkSession, table_dir: str, size: str = "10 seconds", callback=_log_window) -> DataFrame:
+def sink_callback(spark: SparkSession, table_dir: str, size: str = "10 seconds",
+                  callback: Callable[[dict], None] = _log_window, ledger_dir: str | None = None) -> DataFrame:
     """Every window total handed to user code; returns the rows the callback received."""
-    return tick_window_sum_incremental(spark, table_dir, size, callback)
+    return tick_window_sum_incremental(spark, table_dir, size, callback, ledger_dir)
 
 
 def keyed_tick_window_sum(spark: SparkSession, table_dir: str, size: str = "10 seconds") -> DataFrame:

@@ -8,11 +8,17 @@ Spark driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import os
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from windrift.sources.batches import store_batch
+from windrift.sources.batches import finished_batch, mark_batch, store_batch
+
+CALL_ID = "call_id"
 
 
 def materialize(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
@@ -41,17 +47,48 @@ def print_lines(df: DataFrame, line: Column) -> None:
     df.select(line.alias("line")).foreachPartition(_print_partition)
 
 
-def deliver(df: DataFrame, callback: Callable[[dict], None]) -> None:
-    """Call ``callback(row_as_dict)`` for every row, on the executors.
+def deliver(df: DataFrame, callback: Callable[[dict], None], *, key: Sequence[str], ledger_dir: str,
+            batch: int | str = "all") -> None:
+    """Call ``callback(row_as_dict)`` for every row on the executors, and keep a ledger of the calls in ``ledger_dir``.
 
-    A task that is tried again repeats the calls of its rows with the same values.
+    ``key`` names the columns that tell the batch's rows apart.  From them each call gets a ``call_id``, handed
+    over with the row, that stays the same whenever the batch runs again.  A batch that has finished makes no
+    further call.  One that broke off goes on with the rows of tasks that had not finished; their calls may
+    come twice, and the receiver recognises them by the id.  :func:`delivered` reads the ledger.
     """
-
-    def run(rows: Iterable[Row]) -> None:
+    spark = df.sparkSession
+    if finished_batch(spark, ledger_dir, batch):
+        return
+    call_id = F.sha2(F.to_json(F.struct(F.lit(str(batch)).alias("batch"), F.struct(*key).alias("key"))), 256)
+    calls = df.withColumn(CALL_ID, call_id)
+    folder = os.path.join(ledger_dir, "calls", f"batch={batch}")
+    made = _ledger(spark, folder, "call_id string")
+    waiting = calls if made is None else calls.join(made, CALL_ID, "left_anti").select(*calls.columns)
+
+    def run(rows: Iterable[Row]) -> Iterable[Row]:
         for row in rows:
             callback(row.asDict())
+            yield row
+
+    # With this way to commit, the calls of a task are in the ledger as soon as it ends, whatever becomes of the others.
+    (spark.createDataFrame(waiting.rdd.mapPartitions(run), waiting.schema, verifySchema=False).write.mode("append")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder))
+    mark_batch(spark, ledger_dir, batch)
+
+
+def _ledger(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
 
-    df.foreachPartition(run)
+def delivered(spark: SparkSession, ledger_dir: str, schema: T.StructType) -> DataFrame:
+    """The rows that callbacks have received, each once, as far as their tasks have ended."""
+    made = _ledger(spark, os.path.join(ledger_dir, "calls"), T.StructType([*schema.fields, T.StructField(CALL_ID, T.StringType())]))
+    return spark.createDataFrame([], schema) if made is None else made.dropDuplicates([CALL_ID]).select(*schema.names)
 
 
 def write_report(df: DataFrame, *, report_dir: str, alert_dir: str, alert: Column, batch: str = "all") -> DataFrame:

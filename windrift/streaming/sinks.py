@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windrift.sources.batches import finished_batch, mark_batch, store_batch
+from windrift.sources.batches import finished_batch, store_batch
 from windrift.sources.sinks import deliver
 
 
@@ -116,20 +116,16 @@ def to_ordered_batches(stream: DataFrame, step: Callable[[DataFrame, dict | None
     return _run(_writer(stream, checkpoint_dir).foreachBatch(write_batch), available_now, processing_time)
 
 
-def to_callback(stream: DataFrame, callback: Callable[[dict], None], *, ledger_dir: str, checkpoint_dir: str,
-                available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Call ``callback(row_as_dict)`` for every row.
+def to_callback(stream: DataFrame, callback: Callable[[dict], None], *, key: Sequence[str], ledger_dir: str,
+                checkpoint_dir: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Call ``callback(row_as_dict)`` for every row, as :func:`windrift.sources.sinks.deliver` does for each micro-batch.
 
-    A batch is marked in ``ledger_dir`` after its calls, and a marked batch is never delivered again.  A stop
-    between a call and the mark, or a task that is tried again, repeats calls of that one batch with the same
-    values; a receiver recognises them by the row's key, such as its window and key columns.
+    A restart loses no call and repeats none of a finished batch.  It may repeat calls of the batch under way at the
+    stop, with the same values and the same ``call_id``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if finished_batch(batch.sparkSession, ledger_dir, batch_id):
-            return
-        deliver(batch, callback)
-        mark_batch(batch.sparkSession, ledger_dir, batch_id)
+        deliver(batch, callback, key=key, ledger_dir=ledger_dir, batch=batch_id)
 
     writer = _writer(stream, checkpoint_dir).foreachBatch(write_batch)
     return _run(writer, available_now, processing_time)
