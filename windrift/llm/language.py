@@ -31,19 +31,18 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                       training: Column | None = None, docs_per_language: int = 5_000, max_languages: int = 200,
+                       training: Column | None = None, docs_per_language: int = 5_000,
                        sizes: tuple[int, ...] = (2, 3), bits: int = 16, smoothing: float = 0.5) -> LanguageModel:
     """Learn n-gram frequencies per language from labelled texts.
 
-    The sample is bounded: about ``docs_per_language`` documents, chosen by the hash of their id, of each
-    of the ``max_languages`` most frequent labels.  Rows without text or label teach nothing.  Without any
+    The sample is bounded: about ``docs_per_language`` documents of each label, chosen by the hash of their id.
+    Every label is learned and takes a quarter of a megabyte in the model.  Rows without text or label teach nothing.  Without any
     labelled text the model has no language and finds every text undetermined.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     if training is not None:
         labelled = labelled.where(training)
-    counts = {r[0]: r[1] for r in labelled.groupBy(lang_col).count()
-              .orderBy(F.desc("count"), lang_col).limit(max_languages).collect()}
+    counts = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
     if not counts:
         return LanguageModel([], np.zeros(0), np.zeros((0, (1 << bits) + 1), np.float32), sizes, bits)
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, docs_per_language / n))])

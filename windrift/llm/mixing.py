@@ -148,20 +148,26 @@ def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def mixed_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: one row per document and pass, with all other columns.
+    """The rows of ``docs`` as the mix takes them, with all other columns: one row per pass and unbroken run of words.
 
-    A document taken whole keeps its text; otherwise the text is cut to the words taken, with the white
-    space before each.
+    A document taken whole keeps its text; otherwise a run's text is cut to its words, with the white space
+    before each.  What stood apart in a document is never joined.
     """
-    spans = F.array_sort(F.collect_list(F.struct("first_word", "words")))
+    spans = F.array_sort(F.collect_list(F.struct("first_word", (F.col("first_word") + F.col("words")).alias("end_word"))))
+    begin = F.filter("mix_spans", lambda s, i: (i == 0) | (F.get("mix_spans", i - 1)["end_word"] != s["first_word"]))
+    end = F.filter("mix_spans", lambda s, i: (i == F.size("mix_spans") - 1)
+                   | (F.get("mix_spans", i + 1)["first_word"] != s["end_word"]))
+    runs = F.arrays_zip(begin["first_word"].alias("first"), end["end_word"].alias("end"))
     taken = pieces.groupBy(F.col("id").alias("mix_id"), F.col("copy").alias("mix_copy"), "pass").agg(
-        spans.alias("mix_spans"), F.sum("words").alias("mix_words")).drop("pass")
+        spans.alias("mix_spans")).select("mix_id", "mix_copy", runs.alias("mix_runs"))
     words = F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("mix_spans", lambda s: F.slice(
-        F.col("mix_all"), (s["first_word"] + 1).cast("int"), s["words"].cast("int")))), "")
     numbered = docs.withColumn("mix_number", copy_number(id_col, F.xxhash64(source_col, text_col)))
     same = F.col(id_col).eqNullSafe(F.col("mix_id")) & (F.col("mix_number") == F.col("mix_copy"))
-    joined = numbered.join(taken, same)
-    whole = F.regexp_count(text_col, F.lit(WORD)) == F.col("mix_words")
-    text = F.when(whole, F.col(text_col)).otherwise(cut)
-    return (joined.withColumn("mix_all", F.when(~whole, words)).withColumn(text_col, text).select(*docs.columns))
+    whole = ((F.size("mix_runs") == 1) & (F.col("mix_runs")[0]["first"] == 0)
+             & (F.col("mix_runs")[0]["end"] == F.regexp_count(text_col, F.lit(WORD))))
+    # The text is cut into words once, before its runs become rows.
+    cut = F.transform("mix_runs", lambda r: F.array_join(F.slice(
+        F.col("mix_all"), (r["first"] + 1).cast("int"), (r["end"] - r["first"]).cast("int")), ""))
+    texts = F.when(F.col("mix_all").isNull(), F.array(F.col(text_col))).otherwise(cut)
+    joined = numbered.join(taken, same).withColumn("mix_all", F.when(~whole, words)).withColumn("mix_texts", texts)
+    return (joined.drop("mix_all", "mix_runs", text_col).withColumn(text_col, F.explode("mix_texts")).select(*docs.columns))

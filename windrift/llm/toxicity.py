@@ -47,7 +47,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     and weighted back to the true class sizes.  An n-gram's value is its naive Bayes log-count ratio where
     it occurs, else 0; the ``features`` n-grams whose ratio is most certain enter the regression.
     A document labelled more than once counts as toxic if any of its labels says so; a missing label or
-    text teaches nothing.  With fewer than two classes the model knows only the class sizes.
+    text teaches nothing.  With fewer than two classes, or no text to a label, the model knows only the class sizes.
     """
     classes = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
                .groupBy(F.col(id_col).alias("id")).agg(F.max(F.col(label_col).cast("int")).alias("label")))
@@ -100,6 +100,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
     for row in sample.mapInArrow(extract, "label int, features binary").toLocalIterator():
         label.append(row["label"])
         columns.append(np.frombuffer(row["features"], np.int32))
+    if not columns:
+        return ToxicityModel(blank, float(np.log(counts[1] / counts[0])), sizes, bits)
     label = np.array(label)
     rows = np.repeat(np.arange(len(label), dtype=np.int32), [len(c) for c in columns])
     columns = np.concatenate(columns)
