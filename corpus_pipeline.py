@@ -22,32 +22,42 @@ from windrift.llm.token_files import read_token_files, write_token_files
 from windrift.session import run_folder
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, table_dir: str, min_score: float = 0.5) -> DataFrame:
-    """Drop documents in no identifiable language: without letters, or with no language more likely than not."""
-    found = identify_language(docs, fit_language_model(docs))
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` but for those with one of ``ids``.  Documents without an id stay: nothing speaks against them."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_identified(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
+    """Drop documents whose language can't be determined, such as those without letters.
+
+    Where no document has a language label there is nothing to learn from, and all pass.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    return _without(docs, identify_language(docs, model).where(F.col("lang_pred") == UNDETERMINED))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of rows that share an id."""
     groups = near_duplicates(docs, shingle_words=3)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    first = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    # Without an id, only equal texts are one document.
+    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return first.withColumn("_text", text).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, table_dir: str, min_words: int = 5) -> DataFrame:
-    """Drop documents that repeat a benchmark passage: ten words in a row, or a shorter item of ``min_words`` on."""
+def drop_contaminated(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
+    """Drop documents that repeat a benchmark passage: ten words in a row, or a whole shorter item."""
     benchmark = spark.read.parquet(os.path.join(table_dir, "benchmark.parquet"))
     found = find_passages(store(build_index(docs), "word-index"), benchmark, window=10)
-    leaks = F.exists("passages", lambda p: p["last_word"] - p["first_word"] + 1 >= min_words)
-    return docs.join(found.where(leaks).select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where(F.size("passages") > 0).select(F.col("id").alias("doc_id")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Take one and a half times the words of the corpus, sources weighing 5, 2 and 1 in turn.
 
-    A document that the mix takes twice gives two rows, and one that it takes in part is cut to that part.
+    A document that the mix takes twice gives two rows.  One that it takes in part gives a row for each run of words.
     """
     _, pieces = plan_mix(docs, weights=(5, 2, 1), share=1.5, max_passes=2)
     mixed = mixed_texts(docs, pieces)
