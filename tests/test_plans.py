@@ -90,3 +90,10 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, data_dir):
     plan = plan_text(ticks.window_sum_global(spark, os.path.join(data_dir, "sf0.001")))
     assert "PushedFilters: [IsNotNull(value), IsNotNull(emitted_at)]" in plan
     assert "ReadSchema: struct<seq:bigint,emitted_at:timestamp,value:int>" in plan
+
+
+@pytest.mark.parametrize("job", [logs.window_count_if, logs.log_ingest_rejects], ids=["window_count_if", "log_ingest_rejects"])
+def test_every_body_is_parsed_once(spark, data_dir, job):
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    whole = plan.count("parseJson") or plan.count("parse_json")
+    assert 1 <= whole <= 2, plan  # the body as it is, and once more alone where its end is in doubt

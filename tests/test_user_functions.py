@@ -1,12 +1,14 @@
 """Whole-window Python functions and pattern match functions."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.conftest import at
 from tests.helpers import rows
 from windrift.operators import patterns
-from windrift.operators.user_functions import count_window_reduce, pattern_process, window_apply, window_process
+from windrift.operators.user_functions import (count_window_reduce, pattern_process, window_apply, window_process,
+                                               window_reduce)
 from windrift.sources.signals import timed_events
 
 SCHEMA = T.StructType([T.StructField("first", T.LongType()), T.StructField("n", T.LongType())])
@@ -29,6 +31,42 @@ def test_every_window_called_once_with_all_rows_in_order(spark):
                                                        (at(20), 20000, 5000)]
 
 
+def test_a_window_comes_in_pieces(spark):
+    """However many Arrow batches a window spans, the function sees its rows in order and may stop reading early."""
+    def ends(window, pieces):
+        sizes, last = [], None
+        for piece in pieces:
+            sizes.append(len(piece))
+            last = int(piece["value"].iloc[-1])
+            if window.start.second == 10 and len(sizes) == 2:
+                break
+        return {"first": [last], "n": [len(sizes)]}
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1500")
+    try:
+        found = rows(window_apply(readings(spark), ends, SCHEMA, time_col="emitted_at", size="10 seconds",
+                                  columns=["value"], order=("emitted_at", "seq"), pieces=True), "window_start", "first", "n")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r[0] for r in found] == [at(0), at(10), at(20)]
+    assert found[0][1] == 9999 and found[0][2] >= 7 and found[2][1] == 24999
+    assert found[1][2] == 2 and 10000 < found[1][1] < 13000
+
+
+def test_a_fold_in_parts_equals_one_fold(spark):
+    df = readings(spark, 3000).union(readings(spark, 10))  # ten copies
+    chain = dict(time_col="emitted_at", size="2 seconds", value_type="string", keys=["id"])
+
+    def fold(**more):
+        return window_reduce(df, lambda text, v: F.concat_ws(" ", text, v), **chain, **more)
+
+    want = rows(fold(), "id", "window_start", "result")
+    assert len(want) == 4 and want[0][2].startswith("0 3 6 9 12")
+    in_parts = fold(merge=lambda a, b: F.concat_ws(" ", a, b), rows_per_task=100)
+    assert rows(in_parts, "id", "window_start", "result") == want
+    assert rows(fold(merge=lambda a, b: F.concat_ws(" ", a, b)), "id", "window_start", "result") == want
+
+
 def test_keyed_windows_and_context(spark):
     seen = []
 

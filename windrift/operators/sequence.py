@@ -101,11 +101,11 @@ def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: i
     out = timed.select(F.struct(*[F.col(c) for c in df.columns]).alias(ROW), key.alias(KEY))
     busy, n_busy, n_rows = None, 0, 0
     if bucket_seconds is None and keys:
-        counts = timed.groupBy(key.alias(KEY)).agg(F.count(F.lit(1)).alias("_n"))
+        counts = df.groupBy(key.alias(KEY)).agg(F.count(F.lit(1)).alias("_n"))
         busy = counts.where(F.col("_n") > F.lit(rows_per_task))
         n_busy, n_rows = busy.agg(F.count("_n"), F.coalesce(F.sum("_n"), F.lit(0))).first()
     elif bucket_seconds is None:
-        n_rows = timed.count()
+        n_rows = df.count()
         n_busy = int(n_rows > rows_per_task)
         # So few rows need but one bucket.
         bucket_seconds = None if n_busy else _ONE_BUCKET

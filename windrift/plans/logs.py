@@ -11,6 +11,7 @@ log time as a UTC instant.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from pyspark.sql import types as T
 from windrift.functions.flags import is_client_error
 from windrift.functions.text import tuple_text
 from windrift.operators import sequence
-from windrift.operators.user_functions import window_apply
+from windrift.operators.user_functions import TimeWindow, window_apply
 from windrift.operators.windows import window_count_if as count_if_windows
 from windrift.plans.common import log_messages
+from windrift.schemas import LOG_RECORD_FIELDS
 from windrift.session import run_folder
 from windrift.sources.landing import publish_log_records
 from windrift.sources.logs import LogIngest, ingest_log_messages
@@ -69,18 +71,23 @@ def _ingest(spark: SparkSession, table_dir: str) -> LogIngest:
     return ingest_log_messages(log_messages(spark, table_dir))
 
 
-def _ingest_with_quarantine(spark: SparkSession, table_dir: str, job: str) -> tuple[LogIngest, str]:
-    """Parse once into a stored table, write the quarantine beside it and return both outputs."""
+def _ingest_with_quarantine(spark: SparkSession, table_dir: str, job: str, fields: Sequence[str]) -> tuple[LogIngest, str]:
+    """Parse once into a stored table of ``fields``, write the quarantine beside it and return both outputs.
+
+    What only the quarantine needs, such as the body, is stored for rejected messages alone.
+    """
     run = run_folder(spark, job)
-    parsed = materialize(_ingest(spark, table_dir).parsed, os.path.join(run, "parsed"))
-    stored = LogIngest(parsed)
+    refused = F.col("reason").isNotNull()
+    for_rejects = [F.when(refused, F.col(c)).alias(c) for c in ("message_id", "enqueued_at", "body") if c not in fields]
+    parsed = _ingest(spark, table_dir).parsed.select("reason", "ts", *for_rejects, *fields)
+    stored = LogIngest(materialize(parsed, os.path.join(run, "parsed")))
     stored.rejected.write.mode("errorifexists").parquet(os.path.join(run, "quarantine"))
     return stored, run
 
 
 def log_json_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed log records, one per accepted message; rejects are quarantined with a reason."""
-    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_json_ingest")
+    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_json_ingest", ["message_id", *LOG_RECORD_FIELDS])
     return ingest.accepted
 
 
@@ -148,7 +155,7 @@ def log_client_errors(spark: SparkSession, table_dir: str, size: str = "10 secon
     Quarantines rejected messages, stores the counts and prints one
     ``(<clientip>,<error_count>)`` line per row.  Only 4xx records are shuffled.
     """
-    ingest, run = _ingest_with_quarantine(spark, table_dir, "log_client_errors")
+    ingest, run = _ingest_with_quarantine(spark, table_dir, "log_client_errors", [CLIENT, "response"])
     counts = _error_counts(ingest.accepted, size, keep_zero=False)
     stored = materialize(counts, os.path.join(run, "result"))
     write_lines(stored, tuple_text(CLIENT, "error_count"), os.path.join(run, "printed"))
@@ -171,10 +178,10 @@ FROM g WHERE error_count > 0
 """
 
 
-def _count_client_errors(key: tuple, window, rows: pd.DataFrame) -> dict:
+def _count_client_errors(key: tuple, window: TimeWindow, pieces: Iterator[pd.DataFrame]) -> dict:
     """The job's window function: how many of the window's records are 4xx."""
-    status = rows["response"].to_numpy(dtype="float64")
-    return {"error_count": [int(((status >= 400) & (status <= 499)).sum())]}
+    statuses = (rows["response"].to_numpy(dtype="float64") for rows in pieces)
+    return {"error_count": [sum(int(((s >= 400) & (s <= 499)).sum()) for s in statuses)]}
 
 
 ERROR_COUNT_SCHEMA = T.StructType([T.StructField("error_count", T.LongType())])
@@ -184,7 +191,7 @@ def window_apply_keyed(spark: SparkSession, table_dir: str, size: str = "10 seco
     """Each client's whole window of records handed to a Python function counting 4xx statuses."""
     records = _ingest(spark, table_dir).accepted
     return window_apply(records, _count_client_errors, ERROR_COUNT_SCHEMA, time_col="ts", size=size,
-                        columns=["response"], keys=[CLIENT], unique_col=None)
+                        columns=["response"], keys=[CLIENT], unique_col=None, pieces=True)
 
 
 def log_queue_publish(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from windrift.operators.user_functions import pattern_process as process_matches
 from windrift.operators.windows import window_count
 from windrift.plans.common import device_signals, store_and_print
 from windrift.session import run_folder
-from windrift.sources.signals import sensor_events, signal_rejects, timed_events
+from windrift.sources.signals import sensor_events, signal_rejects, timed_events, with_event_time
 from windrift.sources.sinks import materialize, write_lines, write_report
 
 # DuckDB statement of the event time rule: ISO local date-time, seconds and a
@@ -192,7 +192,8 @@ _PAIRS_SQL = _EVENTS_SQL + """
 
 def _connection_losses(spark: SparkSession, table_dir: str, within_seconds: float | None = None) -> DataFrame:
     """CONNECTED then immediately DISCONNECTED; no event is both, so no two matches can share one."""
-    return patterns.find_matches(_events(spark, table_dir), within_seconds=within_seconds, skip_past_last=False)
+    events = with_event_time(device_signals(spark, table_dir))
+    return patterns.find_matches(events, within_seconds=within_seconds, skip_past_last=False)
 
 
 def pattern_next(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -221,8 +222,9 @@ FROM p WHERE ptype = 'CONNECTED' AND type = 'DISCONNECTED' AND epoch_us(ts) - ep
 
 def pattern_skip_past_last(spark: SparkSession, table_dir: str, within_seconds: float = 5) -> DataFrame:
     """CONNECTED then CONNECTED on one device under the limit; matches never share an event."""
-    found = patterns.find_matches(_events(spark, table_dir), first=is_connected("type"),
-                                  second=is_connected("type"), within_seconds=within_seconds)
+    events = with_event_time(device_signals(spark, table_dir))
+    found = patterns.find_matches(events, first=is_connected("type"), second=is_connected("type"),
+                                  within_seconds=within_seconds)
     return patterns.flat_matches(found)
 
 

@@ -8,7 +8,7 @@ exact 64-bit integers.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -173,13 +173,13 @@ FROM n GROUP BY (rn - 1) // 4 + 1 HAVING count(*) = 4
 """
 
 
-def _sum_rows(window: TimeWindow, rows: pd.DataFrame) -> dict:
+def _sum_rows(window: TimeWindow, pieces: Iterator[pd.DataFrame]) -> dict:
     """The job's window function: the exact sum of the window's values."""
-    return {"total": [int(rows["value"].to_numpy(dtype="int64").sum())]}
+    return {"total": [sum(int(rows["value"].to_numpy(dtype="int64").sum()) for rows in pieces)]}
 
 
-def _sum_rows_in_context(context: WindowContext, rows: pd.DataFrame) -> dict:
-    return _sum_rows(context.window, rows)
+def _sum_rows_in_context(context: WindowContext, pieces: Iterator[pd.DataFrame]) -> dict:
+    return _sum_rows(context.window, pieces)
 
 
 TOTAL_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
@@ -188,13 +188,13 @@ TOTAL_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
 def window_apply_global(spark: SparkSession, table_dir: str, size: str = "10 seconds") -> DataFrame:
     """Each whole window of readings, with its bounds, handed to a Python function that sums it."""
     return window_apply(_readings(spark, table_dir), _sum_rows, TOTAL_SCHEMA, time_col=TIME, size=size,
-                        columns=["value"], order=ORDER)
+                        columns=["value"], order=ORDER, pieces=True)
 
 
 def window_process_global(spark: SparkSession, table_dir: str, size: str = "5 seconds") -> DataFrame:
     """Each whole 5-second window handed with a context to a Python function that sums it."""
     return window_process(_readings(spark, table_dir), _sum_rows_in_context, TOTAL_SCHEMA, time_col=TIME,
-                          size=size, columns=["value"], order=ORDER)
+                          size=size, columns=["value"], order=ORDER, pieces=True)
 
 
 WINDOW_SUM_5S_SQL = """

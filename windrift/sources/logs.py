@@ -33,8 +33,9 @@ class LogIngest:
 
     @property
     def accepted(self) -> DataFrame:
-        """Typed records, one per accepted message."""
-        return self.parsed.where(F.col("reason").isNull()).select("message_id", "ts", *LOG_RECORD_FIELDS)
+        """Typed records, one per accepted message, with the fields that were kept."""
+        kept = [c for c in ("message_id", "ts", *LOG_RECORD_FIELDS) if c in self.parsed.columns]
+        return self.parsed.where(F.col("reason").isNull()).select(*kept)
 
     @property
     def rejected(self) -> DataFrame:
@@ -86,7 +87,7 @@ def _whole_document(body: Column) -> Column:
 def parse_log_bodies(deliveries: DataFrame, body_col: str = "body") -> DataFrame:
     """Typed fields and a quarantine ``reason`` (null when accepted) for each delivery."""
     doc = _whole_document(F.col(body_col))
-    is_object = doc.isNotNull() & F.col(body_col).rlike(r"^\s*\{")
+    is_object = F.col("_doc").isNotNull() & F.col(body_col).rlike(r"^\s*\{")
     response, response_ok = _int_value(F.col("_doc"), "response")
     size, size_ok = _int_value(F.col("_doc"), "bytes")
     ts_text = F.try_variant_get(F.col("_doc"), "$['timestamp']", "string")
@@ -97,8 +98,10 @@ def parse_log_bodies(deliveries: DataFrame, body_col: str = "body") -> DataFrame
               .when(~size_ok, F.lit(BAD_BYTES))
               .when(ts.isNull(), F.lit(BAD_TIMESTAMP)))
     texts = [F.try_variant_get(F.col("_doc"), f"$['{name}']", "string").alias(name) for name in LOG_TEXT_FIELDS]
+    # A filter on the results is moved below an ordinary column and would parse every body again; it stays above rows
+    # that are made from an array.
     return (deliveries
-            .withColumn("_doc", doc)
+            .withColumn("_doc", F.explode_outer(F.array(doc)))
             .withColumn("_object", F.coalesce(is_object, F.lit(False)))
             .select(*[c for c in deliveries.columns], reason.alias("reason"), ts.alias("ts"),
                     response.alias("response"), size.alias("bytes"), *texts)
