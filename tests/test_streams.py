@@ -25,6 +25,7 @@ from windrift.plans import streams
 from windrift.sources.batches import read_batches
 from windrift.sources.signals import timed_events
 from windrift.streaming import sinks
+from windrift.streaming.carry import carried_rows, carry
 from windrift.streaming.sources import read_stream
 from windrift.streaming.stateful import COUNT_WINDOW_SCHEMA, PATTERN_ALERT_SCHEMA
 
@@ -225,8 +226,8 @@ def test_arrival_time_sums_count_each_reading_once(spark, folders):
     for b in chunks:
         land(spark, b, schemas.TICKS, folders["landing"])
     result = streams.arrival_time_sums(read_stream(spark, folders["landing"], schemas.TICKS, max_files_per_trigger=2))
-    sinks.to_snapshot(result, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"])
-    latest = sinks.latest_snapshot(spark, folders["out"], result.schema)
+    sinks.to_current(result, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"])
+    latest = sinks.current_rows(spark, folders["out"], result.schema, ["window_start"])
     assert latest.columns == ["window_start", "window_end", "total"]
     assert sum(r["total"] for r in latest.collect()) == sum(v for _, _, _, v in set(data) if v is not None)
 
@@ -258,3 +259,29 @@ def test_landing_stream_keeps_each_message_once(spark, folders):
     start()
     got = spark.read.schema(stream.schema).parquet(folders["out"])
     assert rows(got, *records.columns) == rows(records, *records.columns)
+
+
+def test_current_result_stores_changed_rows_only(spark, folders):
+    """Batches that each touch other windows write only these, and a window changed twice counts as it is now."""
+    for value, seconds in ((1, 0), (2, 10), (5, 0)):
+        land(spark, [(value, at(seconds), "a", value)], schemas.TICKS, folders["landing"])
+    stream = read_stream(spark, folders["landing"], schemas.TICKS, max_files_per_trigger=1)
+    totals = stream.groupBy("emitted_at").agg(F.sum("value").alias("total"))
+    sinks.to_current(totals, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"])
+    assert rows(sinks.current_rows(spark, folders["out"], totals.schema, ["emitted_at"]), "emitted_at", "total") == [
+        (at(0), 6), (at(10), 2)]
+    assert read_batches(spark, folders["out"], totals.schema).count() == 3
+
+
+def test_kept_rows_stay_right_when_layers_are_joined(spark, tmp_path):
+    schema = T.StructType([T.StructField("key", T.StructType([T.StructField("id", T.StringType())])),
+                           T.StructField("n", T.LongType())])
+    kept, want = None, {}
+    for n in range(12):
+        changed = {None: n, f"k{n % 5}": n}
+        want |= changed
+        batch = spark.createDataFrame([((k,), v) for k, v in changed.items()], schema)
+        kept = carry(batch, kept, str(tmp_path))
+        assert len(kept["layers"]) <= 8
+    everyone = spark.createDataFrame([((k,), 0) for k in [*want, "unknown"]], schema)
+    assert {r["key"]["id"]: r["n"] for r in carried_rows(everyone, kept, schema).collect()} == want

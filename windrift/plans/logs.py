@@ -208,7 +208,7 @@ def log_broken_links(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Rejected messages are quarantined.
     """
-    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_broken_links")
+    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_broken_links", ["response", "request", "referrer", CLIENT])
     return (ingest.accepted.where(F.col("response") == 404).groupBy("request", "referrer")
             .agg(F.count("*").alias("hits"), F.countDistinct(CLIENT).alias("clients"),
                  F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
@@ -226,7 +226,7 @@ def log_client_visits(spark: SparkSession, table_dir: str, idle_seconds: int = 1
 
     Rejected messages are quarantined.
     """
-    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_client_visits")
+    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_client_visits", ["message_id", CLIENT, "response", "bytes"])
     records = ingest.accepted.select(CLIENT, "ts", "message_id", "response", "bytes")
     order = ("ts", "message_id")
     rows = sequence.pack(records, keys=[CLIENT], time_col="ts", distinct=False)

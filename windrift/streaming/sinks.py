@@ -1,9 +1,9 @@
-"""Stream sinks: stored results, reports with alerts, snapshots, user callbacks and printed lines.
+"""Stream sinks: stored results, reports with alerts, current results, user callbacks and printed lines.
 
 Every query runs with a checkpoint, so after a stop it restarts from the last
 committed micro-batch.  The file sink commits each batch's files atomically in
-its own log; the snapshot and callback sinks key their work by batch id, so a
-replayed batch is skipped rather than repeated.  No sink removes files.
+its own log; the other sinks key their work by batch id, so a
+replayed batch replaces its rows or is skipped.  No sink removes files.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ import json
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from windrift.sources.batches import finished_batch, store_batch
+from windrift.sources.batches import finished_batch, read_batches, store_batch
 from windrift.sources.sinks import deliver
 
+_CHANGED_IN = "_changed_in"
+
 
 def _writer(stream: DataFrame, checkpoint_dir: str, output_mode: str = "append"):
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
@@ -43,33 +45,24 @@ def to_files(stream: DataFrame, *, output_dir: str, checkpoint_dir: str, fmt: st
     return _run(writer, available_now, processing_time)
 
 
-def to_snapshot(stream: DataFrame, *, output_dir: str, checkpoint_dir: str, available_now: bool = True,
-                processing_time: str | None = None) -> StreamingQuery:
-    """Store the full current result of an aggregate (complete mode) once per micro-batch.
+def to_current(stream: DataFrame, *, output_dir: str, checkpoint_dir: str, available_now: bool = True,
+               processing_time: str | None = None) -> StreamingQuery:
+    """Keep the current result of an aggregate: each micro-batch stores the rows that it has changed, and no others.
 
-    Batch ``n`` goes to the new folder ``output_dir/batch=n``; a batch replayed
-    after a restart whose folder already exists is skipped.  The latest batch
-    folder holds the current result (see :func:`latest_snapshot`).
+    A batch that runs again replaces its own rows.  Read the result with :func:`current_rows`.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            batch.write.mode("errorifexists").parquet(os.path.join(output_dir, f"batch={batch_id}"))
-        except AnalysisException as exc:
-            if "PATH_ALREADY_EXISTS" not in str(exc):
-                raise
+        store_batch(batch.withColumn(_CHANGED_IN, F.lit(batch_id).cast("long")), output_dir, batch_id)
 
-    writer = _writer(stream, checkpoint_dir, "complete").foreachBatch(write_batch)
-    return _run(writer, available_now, processing_time)
+    return _run(_writer(stream, checkpoint_dir, "update").foreachBatch(write_batch), available_now, processing_time)
 
 
-def latest_snapshot(spark, output_dir: str, schema) -> DataFrame:
-    """The most recent stored result of :func:`to_snapshot`."""
-    stored = spark.read.schema(schema).parquet(output_dir)
-    if "batch" not in stored.columns:
-        return stored
-    last = stored.agg(F.max("batch")).first()[0]
-    return stored.where(F.col("batch") == last).drop("batch")
+def current_rows(spark: SparkSession, output_dir: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
+    """The newest row of every ``key`` that :func:`to_current` has stored."""
+    stored = read_batches(spark, output_dir, T.StructType([*schema.fields, T.StructField(_CHANGED_IN, T.LongType())]))
+    newest = stored.groupBy(*key).agg(F.max_by(F.struct(*schema.names), _CHANGED_IN).alias("_row"))
+    return newest.select("_row.*")
 
 
 def to_report(stream: DataFrame, *, report_dir: str, alert_dir: str, alert: Column, checkpoint_dir: str,
