@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from windrift.llm import simhash
 from windrift.llm.components import connected_components
-from windrift.llm.credentials import scan_credentials
+from windrift.llm.credentials import OPAQUE, find_candidates, scan_credentials
 from windrift.llm.decontamination import build_index, find_passages, words_in_passages
 from windrift.llm.encoding import WordwiseEncoder
 from windrift.llm.language import fit_language_model, identify_language
@@ -243,3 +244,32 @@ def test_copies_of_a_document_and_repeats_of_an_owner_stay_live(spark):
     docs = corpus(spark, copies + repeats, sources={i: f"s{i}" if i < 8 else "one" for i in range(16)})
     found = scan_credentials(docs).collect()
     assert [(r["n_live"], r["n_copied"], len(r["opaque"])) for r in found] == [(1, 0, 1)] * 16
+
+
+def test_secrets_in_several_repositories_of_few_owners_are_spread(spark):
+    # All secrets here are made up for the test.
+    texts = [f"password = 'a1b2c3d4e5f6g7h8' {i}" for i in range(3)] + ["token: q1w2e3r4t5z6u7i8"] * 2
+    docs = corpus(spark, texts, langs={0: "en", 1: "de", 2: "de", 3: "en", 4: "de"}, sources={i: "one" for i in range(5)})
+    assert {r["n_spread"] for r in scan_credentials(docs).collect()} == {0}
+    found = sorted(scan_credentials(docs, repository_col="lang").collect())
+    assert [(r["n_live"], r["n_spread"]) for r in found] == [(1, 1)] * 3 + [(1, 0)] * 2
+
+
+def test_opaque_runs_stand_outside_named_credentials():
+    # All secrets here are made up for the test.
+    rng = random.Random(5)
+    parts = ["token: q1w2e3r4t5z6u7i8" + "Zx9" * 6, "Qw7" * 9, "0123456789abcdef", "secret=" + "Ab1" * 9, "AKIA" + "Z9" * 12 + "x" * 9, "word"]
+    for _ in range(50):
+        text = " ".join(rng.choice(parts) for _ in range(30))
+        named, opaque = find_candidates(text)
+        runs = [m.span() for m in OPAQUE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])]
+        free = [(a, b) for a, b in runs if not any(n["first"] < b and a < n["end"] for n in named)]
+        assert [(o["first"], o["end"]) for o in opaque] == free
+
+
+def test_long_texts_full_of_credentials_take_linear_time():
+    # All secrets here are made up for the test.
+    text = "".join(f"token: q1w2e3r4t5z6{i:08d} {'Qw7' * 9} " for i in range(100_000))
+    started = time.monotonic()
+    named, opaque = find_candidates(text)
+    assert len(named) == len(opaque) == 100_000 and time.monotonic() - started < 60

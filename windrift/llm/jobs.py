@@ -126,9 +126,9 @@ def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
 def document_credentials(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where every document holds credentials, and whether they look live or copied from an example.
 
-    A document's source counts as its owner.
+    A document's source counts as its owner, and the source's documents in one language as a repository.
     """
-    found = scan_credentials(_table(spark, table_dir, "documents"))
+    found = scan_credentials(_table(spark, table_dir, "documents"), repository_col="lang")
 
     def text(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["end"])), ",")
@@ -143,7 +143,7 @@ def document_credentials(spark: SparkSession, table_dir: str) -> DataFrame:
                          .when(a["first"] > b["first"], 1).otherwise(_kind_order(a) - _kind_order(b)))
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(text(F.col("named")), 256).alias("base_sha256"), text(spans).alias("spans"),
-                        "n_live", "n_copied")
+                        "n_live", "n_copied", "n_spread")
 
 
 def _kind_order(span: Column) -> Column:
