@@ -24,7 +24,7 @@ from windrift.operators.windows import window_sum
 from windrift.plans import streams
 from windrift.sources.batches import read_batches
 from windrift.sources.signals import timed_events
-from windrift.streaming import sinks
+from windrift.streaming import seen, sinks
 from windrift.streaming.carry import carried_rows, carry
 from windrift.streaming.sources import read_stream
 from windrift.streaming.stateful import COUNT_WINDOW_SCHEMA, PATTERN_ALERT_SCHEMA
@@ -249,18 +249,43 @@ def test_landing_stream_keeps_each_message_once(spark, folders):
                                      schemas.LOG_MESSAGES)
     records = ingest_log_messages(messages).accepted
     publish_log_records(records.where("message_id in ('m0', 'm1', 'm2')"), folders["landing"])
-    stream = streams.unique_records(read_log_record_stream(spark, folders["landing"], max_files_per_trigger=1))
+    stream = read_log_record_stream(spark, folders["landing"], max_files_per_trigger=1)
 
     def start():
-        sinks.to_files(stream, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"])
+        streams.run_unique_records(stream, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"])
 
     start()
     publish_log_records(records.where("message_id in ('m1', 'm3', 'm4', 'm5')"), folders["landing"])
     start()
-    got = spark.read.schema(stream.schema).parquet(folders["out"])
+    got = read_batches(spark, folders["out"], stream.schema)
     assert rows(got, *records.columns) == rows(records, *records.columns)
 
 
+def test_very_late_copies_are_recognised_after_layers_were_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seen, "LAYERS_PER_LEVEL", 2)
+    monkeypatch.setattr(seen, "KEYS_PER_SPLIT", 1000)
+    step, state, got = seen.first_arrivals_step(str(tmp_path), "id"), None, []
+    for ids in (range(3000), range(2900, 3100), [None, None, 7], [], [None, 5000, 5000], range(0, 6000, 3)):
+        batch = spark.createDataFrame([(None if i is None else f"m{i}", 1) for i in ids], "id string, layer int")
+        new, state = step(batch, state)
+        got.append({r["id"] for r in new.collect()})
+        assert len(got[-1]) == new.count()
+    assert [len(ids) for ids in got] == [3000, 100, 1, 0, 1, 966]
+    assert sum(layer["size"] for layer in state["layers"]) == 4068 and len(state["layers"]) < 4
+
+
+def test_filter_rules_out_nearly_all_new_keys(spark, tmp_path):
+    old = spark.range(100_000).select(F.col("id").cast("string").alias("id"))
+    layer = seen._add_layer(old, 100_000, 0, str(tmp_path))
+    filters = spark.read.parquet(str(tmp_path / "filters" / f"layer={layer['name']}"))
+    asked = spark.range(50_000, 150_000).select(F.col("id").cast("string").alias("id"))
+    likely = asked.withColumn("place", seen._place("id", layer["bitmaps"])).join(filters, "place")
+    for probe in range(3):
+        likely = likely.where(seen._is_set("bitmap", seen._bits("id")[probe]))
+    assert 50_000 <= likely.count() < 51_000
+    assert seen.seen_keys(asked, [layer], str(tmp_path)).count() == 50_000
+
+
 def test_current_result_stores_changed_rows_only(spark, folders):
     """Batches that each touch other windows write only these, and a window changed twice counts as it is now."""
     for value, seconds in ((1, 0), (2, 10), (5, 0)):

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windrift.functions.flags import is_client_error
 from windrift.sources.signals import with_event_time
+from windrift.streaming.seen import first_arrivals_step
 from windrift.streaming.sinks import to_ordered_batches
 from windrift.streaming.sources import closed_rows, distinct_log_records, distinct_readings, distinct_sensor_events
 from windrift.streaming.stateful import (count_window_step, keyed_count_window_step, keyed_pattern_alert_step,
@@ -136,13 +137,19 @@ def client_window_apply(records: DataFrame, *, size: str = "10 seconds", delay:
                                columns=["response"], keys=["clientip"], order=("ts", "message_id"))
 
 
-def unique_records(records: DataFrame, *, redelivery_window: str | None = None) -> DataFrame:
-    """Records with a message delivered or read twice kept once, however late the copy comes.
+def run_unique_records(records: DataFrame, *, output_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Store each record once, however often and however late the queue delivers its message again.
 
-    The ids of all messages stay in the state store, spread over the cluster.  A ``redelivery_window`` bounds
-    them where the queue promises no later copy: then copies are recognised within that processing time.
+    The ids of all messages are kept as a table under ``output_dir``, so the stream's own state does not grow.
+    """
+    step = first_arrivals_step(os.path.join(output_dir, "work"), "message_id")
+    return to_ordered_batches(records, step, output_dir=output_dir, checkpoint_dir=checkpoint_dir, **trigger)
+
+
+def unique_records(records: DataFrame, *, redelivery_window: str) -> DataFrame:
+    """Records with a message that is delivered again within ``redelivery_window`` kept once.
+
+    For queues that promise no later copy: the stream's state holds only the ids of that processing time.
     """
-    if redelivery_window is None:
-        return records.dropDuplicates(["message_id"])
     arrived = records.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", redelivery_window)
     return arrived.dropDuplicatesWithinWatermark(["message_id"]).drop("_arrived")
