@@ -6,7 +6,7 @@ import json
 from tests.helpers import rows
 from windrift.schemas import LOG_MESSAGES
 from windrift.sources.landing import parse_published_lines, render_log_lines
-from windrift.sources.logs import ingest_log_messages
+from windrift.sources.logs import ingest_log_lines, ingest_log_messages
 
 # A made-up access-log payload of the usual shape: quoted numbers, inner quotes
 # kept in referrer and agent, and an httpversion the record does not keep.
@@ -105,3 +105,29 @@ def test_only_white_space_may_follow_the_object(spark):
 def test_digits_before_a_line_break_are_no_number(spark):
     ingest = ingest_log_messages(messages(spark, [with_fields(response="200\n"), with_fields(bytes="5\n")]))
     assert sorted(r["reason"] for r in ingest.rejected.collect()) == ["bad_bytes", "bad_response"]
+
+
+def test_plain_lines_split_where_the_rest_first_fits(spark):
+    # All log lines here are made up for the test.
+    start, time = '192.0.2.1 - "bob"', "[01/Mar/2024:02:00:00 +0100]"
+    lines = {
+        "plain": f'{start} {time} "GET /a HTTP/1.1" 200 10 "-" "agent"',
+        "no size": f'{start} {time} "GET  HTTP/1.1" 304 - "" ""',
+        "quotes": f'{start} {time} "GET /a" b HTTP/1.1" 200 1 "r" "s" "t"',
+        "two readings": f'{start} {time} "GET /a HTTP/1.1" 200 1 "x HTTP/1.0" 404 2 "r" "s"',
+        "too large": f'{start} {time} "GET /a HTTP/1.1" 200 2147483648 "x HTTP/1.0" 404 2147483647 "r" "s"',
+        "two blanks": f'{start}  {time} "GET /a HTTP/1.1" 200 10 "-" "agent"',
+        "no such day": f'{start} [31/Feb/2024:02:00:00 +0100] "GET /a HTTP/1.1" 200 10 "-" "agent"',
+        "line break": f'{start} {time} "GET /a HTTP/1.1" 200 10 "-" "agent"\n',
+        "number": 7,
+    }
+    bodies = [(name, T0, False, json.dumps({"message": line})) for name, line in lines.items()]
+    bodies += [("no object", T0, False, json.dumps([lines["plain"]])), ("missing", T0, False, None)]
+    found = ingest_log_lines(spark.createDataFrame(bodies, LOG_MESSAGES))
+    got = {r["message_id"]: (r["request"], r["response"], r["bytes"], r["referrer"], r["agent"]) for r in found.accepted.collect()}
+    assert got == {
+        "plain": ("/a", 200, 10, '"-"', '"agent"'), "no size": ("", 304, None, '""', '""'),
+        "quotes": ('/a" b', 200, 1, '"r"', '"s" "t"'),
+        "two readings": ("/a", 200, 1, '"x HTTP/1.0" 404 2 "r"', '"s"'),
+        "too large": ('/a HTTP/1.1" 200 2147483648 "x', 404, 2**31 - 1, '"r"', '"s"')}
+    assert {r["message_id"] for r in found.rejected.collect()} == {name for name, *_ in bodies} - set(got)

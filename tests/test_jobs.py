@@ -7,7 +7,9 @@ import os
 
 import pytest
 
+from tests.conftest import at
 from tests.helpers import duck_rows, same_multiset, spark_rows
+from windrift import schemas
 from windrift.plans import hubs, logs, signals, ticks
 
 JOBS = [
@@ -60,8 +62,11 @@ JOBS = [
     (logs.window_apply_keyed, logs.WINDOW_COUNT_IF_SQL),
     (logs.log_broken_links, logs.LOG_BROKEN_LINKS_SQL),
     (logs.log_client_visits, logs.LOG_CLIENT_VISITS_SQL),
+    (logs.log_line_ingest, logs.LOG_LINE_INGEST_SQL),
+    (logs.log_traffic_report, logs.LOG_TRAFFIC_REPORT_SQL),
     (hubs.hub_reading_runs, hubs.HUB_READING_RUNS_SQL),
     (hubs.hub_outages, hubs.HUB_OUTAGES_SQL),
+    (hubs.hubs_offline_together, hubs.HUBS_OFFLINE_TOGETHER_SQL),
 ]
 
 
@@ -76,10 +81,10 @@ def test_job_matches_sql_small_scale(spark, data_dir, job, sql):
 
 ODD = ["log_json_ingest", "log_ingest_rejects", "window_count_if", "pattern_skip_past_last", "device_pattern_alerts",
        "window_transition_count", "count_window_sum_keyed", "window_sum_carry_first", "scan_records",
-       "window_reduce", "round_robin_key"]
+       "window_reduce", "round_robin_key", "log_line_ingest", "log_traffic_report", "hubs_offline_together"]
 
 
-@pytest.mark.parametrize("job,sql", [j for j in JOBS if j[0].__name__ in ODD], ids=ODD)
+@pytest.mark.parametrize("job,sql", [j for j in JOBS if j[0].__name__ in ODD])
 def test_job_matches_sql_on_odd_rows(spark, data_dir, job, sql):
     table_dir = os.path.join(data_dir, "odd")
     assert same_multiset(spark_rows(job(spark, table_dir)), duck_rows(table_dir, sql))
@@ -93,3 +98,19 @@ def test_published_lines_parse_back_to_records(spark, data_dir):
     records = logs.log_json_ingest(spark, table_dir)
     back = parse_published_lines(published)
     assert same_multiset(spark_rows(back.select(*records.columns)), spark_rows(records))
+
+
+def test_periods_with_several_hubs_offline(spark, tmp_path):
+    """A hub that returns as another drops out changes nothing; buckets of any length give the same periods."""
+    events = [(0, "a", 0), (1, "b", 5), (0, "b", 700), (0, "c", 700), (1, "a", 900), (0, "d", 900), (1, "b", 2000), (1, "d", 2000)]
+    rows = [(i, at(seconds), hub, "CONNECTED" if up else "DISCONNECTED", 1) for i, (up, hub, seconds) in enumerate(events)]
+    spark.createDataFrame(rows, schemas.HUB_EVENTS).write.parquet(str(tmp_path / "hub_events.parquet"))
+    for bucket_seconds in (1, 600, 100_000):
+        got = sorted(tuple(r) for r in hubs.hubs_offline_together(spark, str(tmp_path), bucket_seconds).collect())
+        assert got == [(at(0), at(700), 1), (at(700), at(2000), 3), (at(2000), None, 1)]
+
+
+def test_hub_status_matches_sql(spark, data_dir):
+    table_dir = os.path.join(data_dir, "odd")
+    events = spark.read.schema(schemas.HUB_EVENTS).parquet(os.path.join(table_dir, "hub_events.parquet"))
+    assert same_multiset(spark_rows(hubs.hub_status(events)), duck_rows(table_dir, hubs.HUB_STATUS_SQL))

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from windrift.functions.flags import is_client_error
 from windrift.functions.text import tuple_text
+from windrift.functions.time import time_bucket
 from windrift.operators import sequence
 from windrift.operators.user_functions import TimeWindow, window_apply
 from windrift.operators.windows import window_count_if as count_if_windows
@@ -27,7 +28,7 @@ from windrift.plans.common import log_messages
 from windrift.schemas import LOG_RECORD_FIELDS
 from windrift.session import run_folder
 from windrift.sources.landing import publish_log_records
-from windrift.sources.logs import LogIngest, ingest_log_messages
+from windrift.sources.logs import LogIngest, ingest_log_lines, ingest_log_messages
 from windrift.sources.sinks import materialize, write_lines
 
 CLIENT = "clientip"
@@ -249,3 +250,70 @@ SELECT clientip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS reque
        CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes_sent
 FROM v GROUP BY clientip, visit
 """
+
+
+def log_line_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed records from the plain lines that the web server writes; messages without a fitting line are quarantined."""
+    run = run_folder(spark, "log_line_ingest")
+    refused = F.col("reason").isNotNull()
+    parsed = ingest_log_lines(log_messages(spark, table_dir)).parsed
+    for_rejects = {c: F.when(refused, F.col(c)) for c in ("enqueued_at", "body")}
+    stored = LogIngest(materialize(parsed.withColumns(for_rejects), os.path.join(run, "parsed")))
+    stored.rejected.write.mode("errorifexists").parquet(os.path.join(run, "quarantine"))
+    return stored.accepted.select("message_id", "ts", CLIENT, "ident", "auth", "timestamp", "verb", "request", "response",
+                                  "bytes", "referrer", "agent")
+
+
+LOG_LINE_INGEST_SQL = _INGEST_SQL + r"""
+, l AS (SELECT message_id, json_extract_string(doc, '$.message') AS line FROM c WHERE json_type(doc, '$.message') = 'VARCHAR'),
+f AS (SELECT message_id, regexp_extract(line,
+        '(?s)^([^\x09-\x0D ]+) ([^\x09-\x0D ]+) ([^\x09-\x0D ]+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "([^\x09-\x0D ]+) (.*?) HTTP/[^\x09-\x0D ]+" ([0-9]{3}) ([0-9]+|-) (".*?") (".*")$',
+        ['clientip', 'ident', 'auth', 'timestamp', 'verb', 'request', 'response', 'bytes', 'referrer', 'agent']) AS r FROM l),
+t AS (SELECT *, try_strptime(r.timestamp, '%d/%b/%Y:%H:%M:%S %z') AS tsz FROM f)
+SELECT message_id, make_timestamp(epoch_us(tsz)) AS ts, r.clientip, r.ident, r.auth, r.timestamp, r.verb, r.request,
+       CAST(r.response AS INTEGER) AS response, try_cast(r.bytes AS INTEGER) AS bytes, r.referrer, r.agent
+FROM t WHERE tsz IS NOT NULL AND (r.bytes = '-' OR try_cast(r.bytes AS INTEGER) IS NOT NULL)
+"""
+
+
+def log_traffic_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each UTC day's requests, clients, errors, bytes and most requested page, and the same for all days (null day).
+
+    Everything is counted per day first; the row for all days adds up those counts.  Of equally requested pages the
+    smallest text is named.  Rejected messages are quarantined.
+    """
+    ingest, _ = _ingest_with_quarantine(spark, table_dir, "log_traffic_report", [CLIENT, "request", "response", "bytes"])
+    records = ingest.accepted.withColumn("day", F.date_from_unix_date(time_bucket("ts", 86_400).cast("int")))
+
+    def with_total(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.explode(F.array("day", F.lit(None).cast("date"))))
+
+    sums = ["requests", "client_errors", "server_errors", "bytes_sent"]
+    traffic = records.groupBy("day").agg(
+        F.count("*").alias("requests"), F.count_if(is_client_error("response")).alias("client_errors"),
+        F.count_if(F.col("response").between(500, 599)).alias("server_errors"),
+        F.coalesce(F.sum(F.col("bytes").cast("long")), F.lit(0)).alias("bytes_sent"))
+    traffic = with_total(traffic).groupBy("day").agg(*[F.sum(c).alias(c) for c in sums])
+    clients = with_total(records.where(F.col(CLIENT).isNotNull()).select("day", CLIENT).distinct()).distinct()
+    clients = clients.groupBy("day").agg(F.count("*").alias("clients"))
+    pages = records.where(F.col("request").isNotNull()).groupBy("day", "request").agg(F.count("*").alias("hits"))
+    pages = with_total(pages).groupBy("day", "request").agg(F.sum("hits").alias("hits"))
+    top = pages.groupBy("day").agg(F.min(F.struct((-F.col("hits")).alias("less"), "request")).alias("top"))
+    parts = traffic.unionByName(clients, True).unionByName(
+        top.select("day", F.col("top.request").alias("top_request"), (-F.col("top.less")).alias("top_hits")), True)
+    counts = [F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("requests", "clients", *sums[1:])]
+    return parts.groupBy("day").agg(*counts, F.max("top_request").alias("top_request"),
+                                    F.coalesce(F.max("top_hits"), F.lit(0)).alias("top_hits"))
+
+
+LOG_TRAFFIC_REPORT_SQL = _INGEST_SQL + """
+, r AS (SELECT *, CAST(ts AS DATE) AS day FROM rec UNION ALL SELECT *, NULL FROM rec),
+h AS (SELECT day, request, count(*) AS hits FROM r WHERE request IS NOT NULL GROUP BY day, request),
+t AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY day ORDER BY hits DESC, request) = 1),
+g AS (SELECT day, count(*) AS requests, count(DISTINCT clientip) AS clients,
+             count(*) FILTER (WHERE response BETWEEN 400 AND 499) AS client_errors,
+             count(*) FILTER (WHERE response BETWEEN 500 AND 599) AS server_errors,
+             CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes_sent FROM r GROUP BY day)
+SELECT g.*, t.request AS top_request, CAST(coalesce(t.hits, 0) AS BIGINT) AS top_hits
+FROM g LEFT JOIN t ON g.day IS NOT DISTINCT FROM t.day
+"""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrift.functions.time import parse_log_time
+from windrift.functions.time import LOG_TIME_SHAPE, parse_log_time
 from windrift.schemas import LOG_RECORD_FIELDS, LOG_TEXT_FIELDS
 
 # Reasons a message is quarantined, in the order the checks run.
@@ -21,6 +21,8 @@ BAD_RESPONSE = "bad_response"
 BAD_BYTES = "bad_bytes"
 BAD_TIMESTAMP = "bad_timestamp"
 
+NO_LINE = "no_log_line"
+
 # Variant type names of JSON integers that fit a 64-bit value.
 _JSON_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -108,9 +110,47 @@ def parse_log_bodies(deliveries: DataFrame, body_col: str = "body") -> DataFrame
             .withColumn("ts", F.when(F.col("reason").isNull(), F.col("ts"))))
 
 
+def _digits_up_to(limit: int) -> str:
+    """A pattern of digit texts whose value is at most ``limit``."""
+    text = str(limit)
+    below = [f"{text[:i]}[{int(i == 0)}-{int(d) - 1}][0-9]{{{len(text) - i - 1}}}" for i, d in enumerate(text)
+             if int(d) > int(i == 0)]
+    return f"0*(?:{'|'.join([f'[0-9]{{1,{len(text) - 1}}}', *below, text])})"
+
+
+_TOKEN = r"([^\x09-\x0D\x20]+)"
+#: The fields of an access-log line, in the line's order.  Free text ends at the first place where the rest still fits.
+LINE_FIELDS = ("clientip", "ident", "auth", "timestamp", "verb", "request", "httpversion", "response", "bytes", "referrer",
+               "agent")
+LINE_PATTERN = (rf"(?s)\A{_TOKEN} {_TOKEN} {_TOKEN} \[({LOG_TIME_SHAPE[1:-1]})\] \"{_TOKEN} (.*?) HTTP/{_TOKEN}\" ([0-9]{{3}}) "
+                rf"({_digits_up_to(2**31 - 1)}|-) (\".*?\") (\".*\")\z")
+
+
+def ingest_log_lines(messages: DataFrame) -> LogIngest:
+    """Collapse redeliveries and read the web server's own line, the text field ``message`` of each JSON body.
+
+    Gives the same records as the JSON fields would, without the line itself.  Messages whose line is missing or does
+    not fit are rejected.
+    """
+    doc = _whole_document(F.col("body"))
+    is_text = F.schema_of_variant(_field(F.col("_doc"), "message")) == "STRING"
+    line = F.when(F.col("body").rlike(r"^\s*\{") & is_text, F.try_variant_get("_doc", "$['message']", "string"))
+    fields = {name: F.regexp_extract("_line", LINE_PATTERN, n + 1) for n, name in enumerate(LINE_FIELDS)}
+    ts = F.when(F.col("_line").rlike(LINE_PATTERN), parse_log_time(fields["timestamp"]))
+    # Rows made from an array keep later steps above them, so no body is parsed again.
+    parsed = first_deliveries(messages)
+    for name, value in (("_doc", doc), ("_line", line), ("ts", ts)):
+        parsed = parsed.withColumn(name, F.explode_outer(F.array(value)))
+    numbers = {name: fields[name].try_cast("int") for name in ("response", "bytes")}
+    fits = F.col("ts").isNotNull()
+    return LogIngest(parsed.select("message_id", "enqueued_at", "body", F.when(~fits, F.lit(NO_LINE)).alias("reason"), "ts",
+                                   *[F.when(fits, numbers.get(name, fields[name])).alias(name) for name in LINE_FIELDS
+                                     if name != "httpversion"]))
+
+
 def ingest_log_messages(messages: DataFrame) -> LogIngest:
     """Collapse redeliveries, parse every body once and split records from rejects."""
     return LogIngest(parse_log_bodies(first_deliveries(messages)))
 
 
-__all__ = ["LogIngest", "first_deliveries", "parse_log_bodies", "ingest_log_messages"]
+__all__ = ["LogIngest", "first_deliveries", "parse_log_bodies", "ingest_log_lines", "ingest_log_messages"]
