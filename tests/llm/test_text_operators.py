@@ -7,11 +7,12 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from windrift.llm import simhash
+from windrift.llm import decontamination, simhash
 from windrift.llm.components import connected_components
 from windrift.llm.credentials import OPAQUE, find_candidates, scan_credentials
 from windrift.llm.decontamination import build_index, find_passages, words_in_passages
@@ -273,3 +274,23 @@ def test_long_texts_full_of_credentials_take_linear_time():
     started = time.monotonic()
     named, opaque = find_candidates(text)
     assert len(named) == len(opaque) == 100_000 and time.monotonic() - started < 60
+
+
+def test_passages_are_the_same_however_they_are_searched_in_blocks(monkeypatch):
+    rng = random.Random(8)
+    texts = pa.array([" ".join(rng.choice("abcd") for _ in range(rng.randrange(60))) for _ in range(40)], pa.large_string())
+    words, n_words = decontamination.word_codes(texts)
+    order = np.argsort(words, kind="stable").astype(np.uint32)
+    terms, counts = np.unique(words[order], return_counts=True)
+    segment = decontamination.Segment({"n_words": n_words.astype(np.uint32).tobytes(), "terms": terms.tobytes(),
+                                       "counts": counts.astype(np.uint32).tobytes(), "positions": order.tobytes()})
+    phrases = decontamination.Phrases(words, n_words, 5)
+
+    def found(slop):
+        return sorted(zip(*(part.tolist() for part in segment.search(phrases, slop))))
+
+    whole = found(0), found(1)
+    assert len(whole[0]) >= len(phrases.item)
+    monkeypatch.setattr(decontamination, "PHRASES_AT_ONCE", 7)
+    monkeypatch.setattr(decontamination, "PLACES_AT_ONCE", 13)
+    assert (found(0), found(1)) == whole

@@ -25,6 +25,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 SEGMENT_BYTES = 16 << 20
+# A search looks at so many phrases, and at so many places where one may stand, at a time.
+PHRASES_AT_ONCE, PLACES_AT_ONCE = 1 << 17, 1 << 20
 INDEX_SCHEMA = "segment string, ids array<{id}>, n_words binary, terms binary, counts binary, positions binary"
 
 
@@ -91,10 +93,15 @@ class Phrases:
         starts = np.cumsum(n_words) - n_words
         per_item = np.where(n_words > 0, np.maximum(n_words - size + 1, 1), 0)
         self.item = np.repeat(np.arange(len(n_words)), per_item)
-        first = np.arange(per_item.sum()) - np.repeat(np.cumsum(per_item) - per_item, per_item) + starts[self.item]
+        self._first = np.arange(per_item.sum()) - np.repeat(np.cumsum(per_item) - per_item, per_item) + starts[self.item]
         self.length = np.minimum(n_words[self.item], size)
-        self.used = np.arange(size) < self.length[:, None]
-        self.words = words[np.where(self.used, first[:, None] + np.arange(size), first[:, None])]
+        self._words, self._offsets = words, np.arange(size)
+
+    def words(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of phrases ``start`` to ``stop``, one row each, and which places of a row are used."""
+        used = self._offsets < self.length[start:stop, None]
+        first = self._first[start:stop, None]
+        return self._words[np.where(used, first + self._offsets, first)], used
 
 
 class Segment:
@@ -119,16 +126,30 @@ class Segment:
         segment lacks ends at once.
         """
         nothing = np.zeros(0, np.int64)
-        if not len(self.terms) or not len(phrases.item):
-            return nothing, nothing, nothing, np.zeros(0, bool)
-        term = np.minimum(np.searchsorted(self.terms, phrases.words), len(self.terms) - 1)
-        here = np.flatnonzero(((self.terms[term] == phrases.words) | ~phrases.used).all(axis=1))
-        term, used, length = term[here], phrases.used[here], phrases.length[here]
+        found = [(nothing, nothing, nothing, np.zeros(0, bool))]
+        if len(self.terms):
+            for start in range(0, len(phrases.item), PHRASES_AT_ONCE):
+                found += self._search(start, *phrases.words(start, start + PHRASES_AT_ONCE), slop)
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def _search(self, start: int, words: np.ndarray, used: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        term = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
+        here = np.flatnonzero(((self.terms[term] == words) | ~used).all(axis=1))
+        term, used = term[here], used[here]
         order = np.argsort(np.where(used, self.counts[term], np.iinfo(np.int64).max), axis=1, kind="stable")
         rarest = term[np.arange(len(here)), order[:, 0]]
-        n = self.counts[rarest]
-        found = np.repeat(np.arange(len(here)), n)
-        seen = self.positions[np.arange(len(found)) + np.repeat(self.begins[rarest] - (np.cumsum(n) - n), n)]
+        ends = np.cumsum(self.counts[rarest])
+        for first in range(0, int(ends[-1]) if len(ends) else 0, PLACES_AT_ONCE):
+            # A place's phrase is the one whose share of all places it falls into.
+            places = np.arange(first, min(first + PLACES_AT_ONCE, int(ends[-1])))
+            found = np.searchsorted(ends, places, "right")
+            seen = self.positions[self.begins[rarest[found]] + places - (ends - self.counts[rarest])[found]]
+            found, at, document, exact = self._confirm(found, seen, term, used, order, slop)
+            yield start + here[found], at, document, exact
+
+    def _confirm(self, found: np.ndarray, seen: np.ndarray, term: np.ndarray, used: np.ndarray, order: np.ndarray,
+                 slop: int) -> tuple[np.ndarray, ...]:
+        """Those of the places ``seen`` of the phrases' rarest words around which all their other words stand."""
         document = np.searchsorted(self.ends, seen, "right")
         at = seen - order[found, 0]
         exact = np.ones(len(found), bool)
@@ -141,7 +162,7 @@ class Segment:
                 exact &= self._occurs(word, np.maximum(place, first), np.minimum(place, last)) | ~used[found, offset]
             keep = near | ~used[found, offset]
             found, at, document, exact = found[keep], at[keep], document[keep], exact[keep]
-        return here[found], at, document, exact
+        return found, at, document, exact
 
     def _occurs(self, word: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Whether each word has a posting from ``low`` to ``high``."""
@@ -162,7 +183,8 @@ def find_passages(index: DataFrame, items: DataFrame, item_id_col: str = "item_i
 
     ``index`` must be stored, since its segments are named when they are written.  The items are searched
     ``words_per_search`` words at a time (8 bytes each), which bounds what a task holds of them; a larger
-    benchmark takes more than one search, whose results are joined per document.
+    benchmark takes more than one search, whose results are joined per document.  Within a search, places that may
+    begin a passage are looked at in blocks, so memory grows with the passages found, not with those that were tried.
     """
     texts = items.select(F.col(item_id_col).alias("item_id"), F.col(text_col).alias("text"))
     item_type = texts.schema["item_id"].dataType.simpleString()
