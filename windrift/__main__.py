@@ -3,19 +3,19 @@
     python -m windrift JOB TABLE_DIR OUTPUT_DIR [--master local[8]]
 
 JOB is the name of a job function in ``windrift.plans.ticks``,
-``windrift.plans.signals`` or ``windrift.plans.logs``.
+``windrift.plans.signals``, ``windrift.plans.logs`` or ``windrift.plans.hubs``.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from windrift.plans import logs, signals, ticks
+from windrift.plans import hubs, logs, signals, ticks
 from windrift.session import build_session
 
 
 def find_job(name: str):
-    for module in (ticks, signals, logs):
+    for module in (ticks, signals, logs, hubs):
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
             return job
