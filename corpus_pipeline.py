@@ -17,7 +17,7 @@ from windrift.llm.jobs import byte_level_tokenizer
 from windrift.llm.language import UNDETERMINED, fit_language_model, identify_language
 from windrift.llm.mixing import mixed_texts, plan_mix
 from windrift.llm.simhash import near_duplicates
-from windrift.llm.storage import store
+from windrift.llm.storage import store, store_large_rows
 from windrift.llm.token_files import read_token_files, write_token_files
 from windrift.session import run_folder
 
@@ -50,7 +50,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, table_dir: str) -> Da
 def drop_contaminated(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark passage: ten words in a row, or a whole shorter item."""
     benchmark = spark.read.parquet(os.path.join(table_dir, "benchmark.parquet"))
-    found = find_passages(store(build_index(docs), "word-index"), benchmark, window=10)
+    found = find_passages(store_large_rows(build_index(docs), "word-index"), benchmark, window=10)
     return _without(docs, found.where(F.size("passages") > 0).select(F.col("id").alias("doc_id")))
 
 

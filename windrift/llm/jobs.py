@@ -21,7 +21,7 @@ from windrift.llm.packing import read_pieces, write_sequences
 from windrift.llm.quality import fit_quality_model, score_quality
 from windrift.llm.ranked_search import build_word_lists, search
 from windrift.llm.simhash import near_duplicates
-from windrift.llm.storage import store
+from windrift.llm.storage import store_large_rows
 from windrift.llm.token_counts import section_token_counts
 from windrift.llm.token_files import read_token_files, write_token_files
 from windrift.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -73,7 +73,7 @@ def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much of every document repeats passages of ten words of the benchmark, and which items it repeats."""
-    index = store(build_index(_table(spark, table_dir, "documents")), "word-index")
+    index = store_large_rows(build_index(_table(spark, table_dir, "documents")), "word-index")
     found = find_passages(index, _table(spark, table_dir, "benchmark"), window=10)
     items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"].cast("string"))))
     return found.select(
@@ -171,7 +171,7 @@ def dataset_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def documents_for_items(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 20 documents that match the words of each benchmark item best, from all documents."""
-    index = store(build_word_lists(_table(spark, table_dir, "documents")), "word-lists")
+    index = store_large_rows(build_word_lists(_table(spark, table_dir, "documents")), "word-lists")
     found = search(index, _table(spark, table_dir, "benchmark"), "item_id", k=20)
     return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
 

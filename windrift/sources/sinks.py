@@ -21,14 +21,14 @@ from windrift.sources.batches import finished_batch, mark_batch, store_batch
 CALL_ID = "call_id"
 
 
-def materialize(df: DataFrame, folder: str, fmt: str = "parquet") -> DataFrame:
+def materialize(df: DataFrame, folder: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Write ``df`` once to the new folder ``folder`` and return the stored table.
 
     Later steps read the stored rows instead of recomputing the plan, and the
     lineage is cut at a table in shared storage.  An existing folder is an
-    error: nothing is overwritten.
+    error: nothing is overwritten.  ``options`` are those of the format's writer.
     """
-    df.write.mode("errorifexists").format(fmt).save(folder)
+    df.write.mode("errorifexists").format(fmt).options(**options).save(folder)
     return df.sparkSession.read.format(fmt).load(folder)
 
 
