@@ -197,3 +197,11 @@ def test_a_key_beyond_the_default_budget_over_many_days(spark):
     packed = sequence.position(sequence.pack(df, keys=["key"], time_col="t", distinct=False), order=("t", "seq"))
     wrong = packed.where(F.col("pos") != F.col("_row.seq") + 1)
     assert packed.count() == n and wrong.count() == 0
+
+
+def test_partitions_grow_with_the_table(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(cores * 40).selectExpr("id AS seq", "id % 97 AS key", "timestamp_seconds(id * 60) AS t")
+    packed = sequence.pack(rows, keys=["key"], time_col="t", rows_per_task=10, distinct=False)
+    assert packed.rdd.getNumPartitions() >= cores * 4
+    assert packed.count() == cores * 40

@@ -26,6 +26,7 @@ def count_window_sum(df: DataFrame, *, n: int = 4, keys: Sequence[str] = (),
     """
     rows = numbered_runs(df, n=n, keys=keys, order=order, value_col=value_col, seq_col=seq_col,
                          distinct=distinct, bucket_seconds=bucket_seconds, rows_per_task=rows_per_task)
+    rows = seq.spread(rows, df.count(), *keys, "window_index", rows_per_task=rows_per_task)
     out = (rows.groupBy(*keys, "window_index")
                .agg(F.count(F.lit(1)).alias("_n"),
                     F.min_by("_seq", "_pos").alias("first_seq"),

@@ -37,8 +37,8 @@ KEY = "_key"
 BUCKET = "_bucket"
 ROW = "_row"
 
-# Rows one task should sort for one key; busier keys are cut into time buckets.
-DEFAULT_ROWS_PER_TASK = 2_000_000
+# Rows one task should hold, some 100 MB with all that the scans add; busier keys are cut into time buckets.
+DEFAULT_ROWS_PER_TASK = 100_000
 # The broadcast table of cuts holds at most so many, eight bytes each; beyond, the buckets get larger.
 MAX_CUTS = 1_000_000
 _ONE_BUCKET = 10 ** 10
@@ -58,19 +58,40 @@ def parts(df: DataFrame) -> list[str]:
     return [c for c in (KEY, BUCKET) if c in df.columns]
 
 
-def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_task: int, busy: DataFrame | None) -> DataFrame:
-    """Where to cut the sequences of the keys in ``busy``, or of all keys, so that a bucket has about ``rows_per_task`` rows.
+def spread(df: DataFrame, n_rows: int, *columns: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Hash-partition the ``n_rows`` rows of ``df`` on ``columns``, about ``rows_per_task`` of them to a partition.
+
+    The number of partitions grows with the table, so the memory of a task does not.  Tables that need no more
+    than one partition for each core are left to the session's settings.
+    """
+    n_parts = -(-n_rows // rows_per_task)
+    if n_parts <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*columns)
+    return df.repartition(n_parts, *columns)
+
+
+def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_task: int, busy: DataFrame | None,
+                  n_rows: int) -> DataFrame:
+    """Where to cut the sequences of the keys in ``busy``, or of all keys, so that a bucket has about ``rows_per_task``
+    rows; these keys have ``n_rows`` rows in all.
 
     Returns ``_cut_key`` and ``_cuts``: the seconds, ascending, at which the key's buckets begin.  A new bucket
     starts once ``rows_per_task`` rows have passed, wherever in time they lie, so neither a burst nor a
     stray time stamp makes a bucket large; only rows within one second stay together.
     """
-    keyed = df.select(key.alias(KEY), F.floor(F.unix_micros(time_col) / 1_000_000).alias("_second"))
+    second = F.floor(F.unix_micros(time_col) / 1_000_000)
+    keyed = df.select(key.alias(KEY), F.floor(second / 3600).alias("_hour"), second.alias("_second"))
     keyed = keyed if busy is None else keyed.join(busy, KEY, "left_semi")
-    seconds = keyed.groupBy(KEY, "_second").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(KEY).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
-    bucket = F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / F.lit(rows_per_task))
-    return (seconds.where(F.col("_second").isNotNull()).withColumn(BUCKET, bucket)
+    keyed = spread(keyed.where(F.col("_second").isNotNull()), n_rows, KEY, "_hour", rows_per_task=rows_per_task)
+    seconds = keyed.groupBy(KEY, "_hour", "_second").agg(F.count(F.lit(1)).alias("_n"))
+    # No task orders all seconds of a key: its hours are ordered as a whole, seconds only within their hour.
+    before = Window.partitionBy(KEY).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.groupBy(KEY, "_hour").agg(F.sum("_n").alias("_n")).select(
+        KEY, "_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    in_hour = Window.partitionBy(KEY, "_hour").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.withColumn("_before", F.coalesce(F.sum("_n").over(in_hour), F.lit(0))).join(hours, [KEY, "_hour"])
+    bucket = F.floor((F.col("_earlier") + F.col("_before")) / F.lit(rows_per_task))
+    return (seconds.withColumn(BUCKET, bucket)
                    .groupBy(KEY, BUCKET).agg(F.min("_second").alias("_second"))
                    .groupBy(F.col(KEY).alias("_cut_key")).agg(F.sort_array(F.collect_list("_second")).alias("_cuts")))
 
@@ -99,27 +120,31 @@ def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: i
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0))
     timed = df.where(F.col(time_col).isNotNull())
     out = timed.select(F.struct(*[F.col(c) for c in df.columns]).alias(ROW), key.alias(KEY))
-    busy, n_busy, n_rows = None, 0, 0
+    busy, n_busy, n_rows, busy_rows = None, 0, 0, 0
     if bucket_seconds is None and keys:
         counts = df.groupBy(key.alias(KEY)).agg(F.count(F.lit(1)).alias("_n"))
-        busy = counts.where(F.col("_n") > F.lit(rows_per_task))
-        n_busy, n_rows = busy.agg(F.count("_n"), F.coalesce(F.sum("_n"), F.lit(0))).first()
+        is_busy = F.col("_n") > F.lit(rows_per_task)
+        busy = counts.where(is_busy)
+        n_busy, busy_rows, n_rows = (n or 0 for n in counts.agg(
+            F.count_if(is_busy), F.sum(F.when(is_busy, F.col("_n"))), F.sum("_n")).first())
     elif bucket_seconds is None:
-        n_rows = df.count()
+        n_rows = busy_rows = df.count()
         n_busy = int(n_rows > rows_per_task)
         # So few rows need but one bucket.
         bucket_seconds = None if n_busy else _ONE_BUCKET
     if n_busy:
-        rows_per_task = max(rows_per_task, n_rows // MAX_CUTS)
-        cuts = busy_key_cuts(df, key, time_col, rows_per_task, busy)
-        out = _with_buckets(out, cuts, field(time_col), most_cuts=n_rows // rows_per_task + n_busy)
+        rows_per_task = max(rows_per_task, busy_rows // MAX_CUTS)
+        cuts = busy_key_cuts(df, key, time_col, rows_per_task, busy, busy_rows)
+        # Found once, not again for every scan; the few seconds of the cuts are broadcast anyway.
+        cuts = df.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
+        out = _with_buckets(out, cuts, field(time_col), most_cuts=busy_rows // rows_per_task + n_busy)
     elif bucket_seconds is not None:
         # Never null: a filter for that on one branch would keep the branches from sharing their exchange.
         out = out.withColumn(BUCKET, F.coalesce(time_bucket(field(time_col), bucket_seconds), F.lit(0)))
     if not keys:
         out = out.drop(KEY)
     part = parts(out)
-    out = out.repartition(*part)
+    out = spread(out, n_rows, *part, rows_per_task=rows_per_task)
     if distinct:
         out = out.dropDuplicates([*part, ROW])
     return out

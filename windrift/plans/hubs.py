@@ -53,6 +53,7 @@ def hub_outages(spark: SparkSession, table_dir: str) -> DataFrame:
                                 out_col="outage")
     # The disconnects of an outage, and the connect that follows the last of them.
     members = rows.where(sequence.field("down") | ~after_connect).select(f"{sequence.ROW}.*", "outage")
+    members = sequence.spread(members, events.count(), "hub_id", "outage")
     event, end = F.struct("occurred_at", "seq"), F.col("online")
     found = members.groupBy("hub_id", "outage").agg(
         F.min(F.when(F.col("down"), event)).alias("offline"), F.max(F.when(F.col("up"), event)).alias("online"),

@@ -24,7 +24,7 @@ from windrift.operators.user_functions import pattern_process as process_matches
 from windrift.operators.windows import window_count
 from windrift.plans.common import device_signals, store_and_print
 from windrift.session import run_folder
-from windrift.sources.signals import sensor_events, signal_rejects, timed_events, with_event_time
+from windrift.sources.signals import distinct_rows, sensor_events, signal_rejects, timed_events, with_event_time
 from windrift.sources.sinks import materialize, write_lines, write_report
 
 # DuckDB statement of the event time rule: ISO local date-time, seconds and a
@@ -72,7 +72,7 @@ SELECT seq, "timestamp", ts, strftime(ts, '%d/%b/%Y:%H:%M:%S') || ' +0000' AS lo
 
 def sensor_state_flags(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each event flagged as connected, disconnected or neither."""
-    out = device_signals(spark, table_dir).dropDuplicates(["seq"])
+    out = distinct_rows(device_signals(spark, table_dir))
     return out.select("seq", "type", is_connected("type").alias("is_connected"),
                       is_disconnected("type").alias("is_disconnected"))
 

@@ -27,6 +27,7 @@ from windrift.operators.windows import window_sum
 from windrift.operators.windows import window_sum_carry_first as carry_first_sums
 from windrift.plans.common import store_and_print, ticks
 from windrift.session import run_folder
+from windrift.sources.signals import distinct_rows
 from windrift.sources.sinks import deliver, delivered
 from windrift.sources.tables import readings
 
@@ -277,7 +278,7 @@ FROM w GROUP BY id, ws
 
 def round_robin_key(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each reading labelled id-1, id-2 or id-3 by its value modulo three."""
-    rows = ticks(spark, table_dir).dropDuplicates(["seq"])
+    rows = distinct_rows(ticks(spark, table_dir))
     return rows.select("seq", "value", round_robin_key_col("value").alias("key"))
 
 

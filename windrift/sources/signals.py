@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrift.functions.time import parse_iso_local
+from windrift.operators.sequence import spread
 
 
 def with_event_time(signals: DataFrame, text_col: str = "timestamp", out_col: str = "ts") -> DataFrame:
@@ -13,13 +14,18 @@ def with_event_time(signals: DataFrame, text_col: str = "timestamp", out_col: st
     return signals.withColumn(out_col, parse_iso_local(text_col))
 
 
+def distinct_rows(table: DataFrame, unique_col: str = "seq") -> DataFrame:
+    """One row of ``table`` for each ``unique_col``, compared in partitions that do not grow with the table."""
+    return spread(table, table.count(), unique_col).dropDuplicates([unique_col])
+
+
 def sensor_events(signals: DataFrame, unique_col: str = "seq") -> DataFrame:
     """One row per event (copies sharing ``unique_col`` collapse) with its parsed ``ts``.
 
     Text columns are kept exactly as the device sent them.  Events whose time is
     unreadable keep a null ``ts``; :func:`signal_rejects` lists them.
     """
-    return with_event_time(signals.dropDuplicates([unique_col]))
+    return with_event_time(distinct_rows(signals, unique_col))
 
 
 def signal_rejects(signals: DataFrame, unique_col: str = "seq") -> DataFrame:
