@@ -7,6 +7,7 @@ past every real window.
 """
 
 import datetime as dt
+import os
 import random
 import uuid
 
@@ -310,3 +311,18 @@ def test_kept_rows_stay_right_when_layers_are_joined(spark, tmp_path):
         assert len(kept["layers"]) <= 8
     everyone = spark.createDataFrame([((k,), 0) for k in [*want, "unknown"]], schema)
     assert {r["key"]["id"]: r["n"] for r in carried_rows(everyone, kept, schema).collect()} == want
+
+
+def test_state_has_no_more_partitions_than_the_cores_can_use(spark, folders):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100")
+    try:
+        land(spark, [(1, at(1), "a", 1)], schemas.TICKS, folders["landing"])
+        sums = streams.window_sums(read_stream(spark, folders["landing"], schemas.TICKS))
+        sinks.to_files(sums, output_dir=folders["out"], checkpoint_dir=folders["checkpoint"])
+        assert spark.conf.get(setting) == "100"
+    finally:
+        spark.conf.set(setting, before)
+    partitions = [p for p in os.listdir(os.path.join(folders["checkpoint"], "state", "0")) if p.isdigit()]
+    assert len(partitions) == sinks.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism

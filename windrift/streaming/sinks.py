@@ -21,18 +21,34 @@ from windrift.sources.batches import finished_batch, read_batches, store_batch
 from windrift.sources.sinks import deliver
 
 _CHANGED_IN = "_changed_in"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS_PER_CORE = 4
 
 
 def _writer(stream: DataFrame, checkpoint_dir: str, output_mode: str = "append"):
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
 
 
-def _run(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query whose state has no more partitions than the cluster's cores can make use of.
+
+    Every partition opens and commits its state in every micro-batch, however few rows it gets.  A query keeps the
+    number it first started with, in its checkpoint; the session's own setting stays as it is.
+    """
+    before = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, str(min(int(before), STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, before)
+
+
+def _run(stream: DataFrame, writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    query = _start(stream.sparkSession, writer)
     if available_now:
         query.awaitTermination()
     return query
@@ -42,7 +58,7 @@ def to_files(stream: DataFrame, *, output_dir: str, checkpoint_dir: str, fmt: st
              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Append the stream's rows to ``output_dir`` with exactly-once file commits."""
     writer = _writer(stream, checkpoint_dir).format(fmt).option("path", output_dir)
-    return _run(writer, available_now, processing_time)
+    return _run(stream, writer, available_now, processing_time)
 
 
 def to_current(stream: DataFrame, *, output_dir: str, checkpoint_dir: str, available_now: bool = True,
@@ -55,7 +71,7 @@ def to_current(stream: DataFrame, *, output_dir: str, checkpoint_dir: str, avail
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch.withColumn(_CHANGED_IN, F.lit(batch_id).cast("long")), output_dir, batch_id)
 
-    return _run(_writer(stream, checkpoint_dir, "update").foreachBatch(write_batch), available_now, processing_time)
+    return _run(stream, _writer(stream, checkpoint_dir, "update").foreachBatch(write_batch), available_now, processing_time)
 
 
 def current_rows(spark: SparkSession, output_dir: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
@@ -106,7 +122,7 @@ def to_ordered_batches(stream: DataFrame, step: Callable[[DataFrame, dict | None
         store_batch(result, output_dir, batch_id, json.dumps(carried))
         batch.unpersist()
 
-    return _run(_writer(stream, checkpoint_dir).foreachBatch(write_batch), available_now, processing_time)
+    return _run(stream, _writer(stream, checkpoint_dir).foreachBatch(write_batch), available_now, processing_time)
 
 
 def to_callback(stream: DataFrame, callback: Callable[[dict], None], *, key: Sequence[str], ledger_dir: str,
@@ -121,7 +137,7 @@ def to_callback(stream: DataFrame, callback: Callable[[dict], None], *, key: Seq
         deliver(batch, callback, key=key, ledger_dir=ledger_dir, batch=batch_id)
 
     writer = _writer(stream, checkpoint_dir).foreachBatch(write_batch)
-    return _run(writer, available_now, processing_time)
+    return _run(stream, writer, available_now, processing_time)
 
 
 def to_console(stream: DataFrame, line: Column, *, checkpoint_dir: str, available_now: bool = True,
@@ -129,4 +145,4 @@ def to_console(stream: DataFrame, line: Column, *, checkpoint_dir: str, availabl
     """Print one line per row on the console, as each micro-batch commits."""
     writer = _writer(stream.select(line.alias("line")), checkpoint_dir).format("console") \
         .option("truncate", "false").option("numRows", 1 << 30)
-    return _run(writer, available_now, processing_time)
+    return _run(stream, writer, available_now, processing_time)
