@@ -205,3 +205,12 @@ def test_partitions_grow_with_the_table(spark):
     packed = sequence.pack(rows, keys=["key"], time_col="t", rows_per_task=10, distinct=False)
     assert packed.rdd.getNumPartitions() >= cores * 4
     assert packed.count() == cores * 40
+
+
+def test_tasks_write_large_tables_without_sorting_them(spark):
+    def parts(n_rows):
+        return sequence.spread(spark.range(10), n_rows, "id").rdd.getNumPartitions()
+
+    assert parts(5_000_000) == 50
+    assert parts(50_000_000) == 200
+    assert parts(1_000_000_000) == 500

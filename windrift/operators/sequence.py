@@ -41,6 +41,9 @@ ROW = "_row"
 DEFAULT_ROWS_PER_TASK = 100_000
 # The broadcast table of cuts holds at most so many, eight bytes each; beyond, the buckets get larger.
 MAX_CUTS = 1_000_000
+# With more partitions than this (Spark's default), a task that writes a shuffle first sorts all its rows in memory.
+UNSORTED_SHUFFLE = ("spark.shuffle.sort.bypassMergeThreshold", "200")
+MOST_ROWS_PER_TASK = 20 * DEFAULT_ROWS_PER_TASK
 _ONE_BUCKET = 10 ** 10
 
 
@@ -62,11 +65,17 @@ def spread(df: DataFrame, n_rows: int, *columns: str, rows_per_task: int = DEFAU
     """Hash-partition the ``n_rows`` rows of ``df`` on ``columns``, about ``rows_per_task`` of them to a partition.
 
     The number of partitions grows with the table, so the memory of a task does not.  Tables that need no more
-    than one partition for each core are left to the session's settings.
+    than one partition for each core are left to the session's settings.  Large tables get no more partitions than
+    tasks can write without sorting, as long as each then has at most ``MOST_ROWS_PER_TASK`` rows: a writing task
+    would hold all the rows it has read, far more than one partition's.
     """
+    context = df.sparkSession.sparkContext
     n_parts = -(-n_rows // rows_per_task)
-    if n_parts <= df.sparkSession.sparkContext.defaultParallelism:
+    if n_parts <= context.defaultParallelism:
         return df.repartition(*columns)
+    unsorted = int(context.getConf().get(*UNSORTED_SHUFFLE))
+    if n_parts > unsorted:
+        n_parts = min(n_parts, max(unsorted, -(-n_rows // MOST_ROWS_PER_TASK)))
     return df.repartition(n_parts, *columns)
 
 
