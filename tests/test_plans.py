@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import plan_text
 from windrift.operators import sequence
@@ -97,3 +98,13 @@ def test_every_body_is_parsed_once(spark, data_dir, job):
     plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     whole = plan.count("parseJson") or plan.count("parse_json")
     assert 1 <= whole <= 2, plan  # the body as it is, and once more alone where its end is in doubt
+
+
+def test_rows_of_a_busy_key_are_not_joined_in_one_task(spark, no_small_tables):
+    events = spark.range(1000).selectExpr("id AS seq", "concat('hub-', id % 2) AS id", "timestamp_seconds(id * 600) AS t")
+    key = F.struct("id")
+    busy = events.select(key.alias(sequence.KEY)).distinct()
+    cuts = sequence.busy_key_cuts(events, key, "t", 100, busy, 1000)
+    tree, _ = final_plan(cuts)
+    assert "BroadcastHashJoin LeftSemi" in tree and "SortMergeJoin LeftSemi" not in tree
+    assert [len(r["_cuts"]) for r in cuts.collect()] == [5, 5]

@@ -81,17 +81,20 @@ def spread(df: DataFrame, n_rows: int, *columns: str, rows_per_task: int = DEFAU
 
 def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_task: int, busy: DataFrame | None,
                   n_rows: int) -> DataFrame:
-    """Where to cut the sequences of the keys in ``busy``, or of all keys, so that a bucket has about ``rows_per_task``
-    rows; these keys have ``n_rows`` rows in all.
+    """Where to cut the sequences of the keys in ``busy``, a small table, or of all keys, so that a bucket has about
+    ``rows_per_task`` rows; these keys have ``n_rows`` rows in all.
 
     Returns ``_cut_key`` and ``_cuts``: the seconds, ascending, at which the key's buckets begin.  A new bucket
     starts once ``rows_per_task`` rows have passed, wherever in time they lie, so neither a burst nor a
     stray time stamp makes a bucket large; only rows within one second stay together.
     """
     second = F.floor(F.unix_micros(time_col) / 1_000_000)
-    keyed = df.select(key.alias(KEY), F.floor(second / 3600).alias("_hour"), second.alias("_second"))
-    keyed = keyed if busy is None else keyed.join(busy, KEY, "left_semi")
-    keyed = spread(keyed.where(F.col("_second").isNotNull()), n_rows, KEY, "_hour", rows_per_task=rows_per_task)
+    # Never null: a filter for that on one branch would keep the branches from sharing their exchange.
+    keyed = df.where(F.col(time_col).isNotNull()).select(
+        key.alias(KEY), F.coalesce(F.floor(second / 3600), F.lit(0)).alias("_hour"), F.coalesce(second, F.lit(0)).alias("_second"))
+    # Any other join would bring all rows of a busy key to one task.
+    keyed = keyed if busy is None else keyed.join(F.broadcast(busy), KEY, "left_semi")
+    keyed = spread(keyed, n_rows, KEY, "_hour", rows_per_task=rows_per_task)
     seconds = keyed.groupBy(KEY, "_hour", "_second").agg(F.count(F.lit(1)).alias("_n"))
     # No task orders all seconds of a key: its hours are ordered as a whole, seconds only within their hour.
     before = Window.partitionBy(KEY).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -143,6 +146,8 @@ def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: i
         bucket_seconds = None if n_busy else _ONE_BUCKET
     if n_busy:
         rows_per_task = max(rows_per_task, busy_rows // MAX_CUTS)
+        if busy is not None:
+            busy = df.sparkSession.createDataFrame(busy.select(KEY).toArrow(), busy.select(KEY).schema)
         cuts = busy_key_cuts(df, key, time_col, rows_per_task, busy, busy_rows)
         # Found once, not again for every scan; the few seconds of the cuts are broadcast anyway.
         cuts = df.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
