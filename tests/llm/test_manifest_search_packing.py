@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windrift.llm.manifest import folded, leaf_digest, position, read_proofs, write_manifest
-from windrift.llm.packing import read_pieces, write_sequences
+from windrift.llm.packing import balanced, read_pieces, write_sequences
 from windrift.llm.ranked_search import build_word_lists, search
 
 SCHEMA = "doc_id long, text string, lang string, digest string, tree int"
@@ -180,3 +181,11 @@ def test_nothing_to_pack(spark, tmp_path):
     assert read_pieces(spark, str(tmp_path / "none")).count() == 0
     write_sequences(spark.createDataFrame([(1, None, "x", "x", 0)], SCHEMA), str(tmp_path / "empty"), path, end_id=None)
     assert read_pieces(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_long_documents_are_packed_without_weighing_each_full_piece():
+    begun = time.process_time()
+    pieces = balanced(np.array([60_000 * 1024 + 5]), 1024, 1 / 1024)
+    assert time.process_time() - begun < 2
+    assert pieces[:, 2].tolist() == [1024] * 60_000 + [4, 1]
+    assert pieces[:, 1].tolist() == [*range(0, 60_000 * 1024 + 1, 1024), 60_000 * 1024 + 4]

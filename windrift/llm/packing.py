@@ -37,18 +37,22 @@ def balanced(n_tokens: np.ndarray, length: int, pair_cost: float) -> np.ndarray:
     start = (np.arange(len(document)) - first[document]) * length
     size = np.minimum(length, n_tokens[document] - start)
     room = rooms(int(n_tokens.sum()), length)
-    used, cost, dealt = np.zeros_like(room), np.zeros(len(room)), []
-    for k in np.argsort(-size, kind="stable").tolist():
-        at, left = int(start[k]), int(size[k])
+    # Pieces of full length each fill the next full sequence; only the others are dealt by cost.
+    full = np.flatnonzero(size == length)
+    whole = np.column_stack([document[full], start[full], size[full], np.arange(len(full)), np.zeros_like(full)])
+    free, cost, dealt = room[len(full):].copy(), np.zeros(len(room) - len(full)), []
+    order = np.argsort(-size, kind="stable")[len(full):]
+    for k, at, left in zip(document[order].tolist(), start[order].tolist(), size[order].tolist()):
         while left:
-            fits = room - used >= left
-            s = int(np.argmin(np.where(fits, cost, np.inf)) if fits.any() else np.argmax(room - used))
-            n = min(left, int(room[s] - used[s]))
-            dealt.append((document[k], at, n, s, used[s]))
-            used[s] += n
+            s = int(np.where(free >= left, cost, np.inf).argmin())
+            if free[s] < left:
+                s = int(free.argmax())
+            n = min(left, int(free[s]))
+            dealt.append((k, at, n, s + len(full), room[s + len(full)] - free[s]))
+            free[s] -= n
             cost[s] += n + pair_cost * n * n
             at, left = at + n, left - n
-    rows = np.array(dealt, np.int64).reshape(-1, 5)
+    rows = np.concatenate([whole, np.array(dealt, np.int64).reshape(-1, 5)])
     return rows[np.lexsort([rows[:, 4], rows[:, 3]])]
 
 
