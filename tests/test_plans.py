@@ -100,6 +100,11 @@ def test_every_body_is_parsed_once(spark, data_dir, job):
     assert 1 <= whole <= 2, plan  # the body as it is, and once more alone where its end is in doubt
 
 
+def test_all_fields_of_a_body_are_taken_in_one_pass(spark, data_dir):
+    plan = logs.log_ingest_rejects(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"variant_get\(_doc#", plan)) == 1, plan
+
+
 def test_rows_of_a_busy_key_are_not_joined_in_one_task(spark, no_small_tables):
     events = spark.range(1000).selectExpr("id AS seq", "concat('hub-', id % 2) AS id", "timestamp_seconds(id * 600) AS t")
     key = F.struct("id")

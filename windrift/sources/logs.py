@@ -62,13 +62,12 @@ def _field(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$['{name}']", "variant")
 
 
-def _int_value(doc: Column, name: str) -> tuple[Column, Column]:
+def _int_value(field: Column) -> tuple[Column, Column]:
     """(value, ok) of an integer field: absent, null, a JSON integer or a string of
     ASCII digits, within int range."""
-    field = _field(doc, name)
     kind = F.schema_of_variant(field)
-    text = F.try_variant_get(doc, f"$['{name}']", "string")
-    value = (F.when(kind.isin(*_JSON_INTEGER_KINDS), F.try_variant_get(doc, f"$['{name}']", "int"))
+    text = F.try_variant_get(field, "$", "string")
+    value = (F.when(kind.isin(*_JSON_INTEGER_KINDS), F.try_variant_get(field, "$", "int"))
              .when((kind == "STRING") & text.rlike(r"\A[0-9]+\z"), text.try_cast("int")))
     ok = field.isNull() | F.is_variant_null(field) | value.isNotNull()
     return value, ok
@@ -88,26 +87,29 @@ def _whole_document(body: Column) -> Column:
 
 def parse_log_bodies(deliveries: DataFrame, body_col: str = "body") -> DataFrame:
     """Typed fields and a quarantine ``reason`` (null when accepted) for each delivery."""
-    doc = _whole_document(F.col(body_col))
+    # One pass over the document takes all fields; a look-up by path would search it again for each of them.
+    fields = F.try_variant_get("_doc", "$", ", ".join(
+        f"{name} {'string' if name in LOG_TEXT_FIELDS and name != 'timestamp' else 'variant'}"
+        for name in LOG_RECORD_FIELDS).join(["struct<", ">"]))
     is_object = F.col("_doc").isNotNull() & F.col(body_col).rlike(r"^\s*\{")
-    response, response_ok = _int_value(F.col("_doc"), "response")
-    size, size_ok = _int_value(F.col("_doc"), "bytes")
-    ts_text = F.try_variant_get(F.col("_doc"), "$['timestamp']", "string")
-    ts_is_text = F.schema_of_variant(_field(F.col("_doc"), "timestamp")) == "STRING"
-    ts = F.when(ts_is_text, parse_log_time(ts_text))
-    reason = (F.when(~F.col("_object"), F.lit(MALFORMED_JSON))
-              .when(~response_ok, F.lit(BAD_RESPONSE))
-              .when(~size_ok, F.lit(BAD_BYTES))
-              .when(ts.isNull(), F.lit(BAD_TIMESTAMP)))
-    texts = [F.try_variant_get(F.col("_doc"), f"$['{name}']", "string").alias(name) for name in LOG_TEXT_FIELDS]
+    (response, response_ok), (size, size_ok) = (_int_value(F.col(f"_fields.{name}")) for name in ("response", "bytes"))
+    ts_text = F.try_variant_get("_fields.timestamp", "$", "string")
+    ts = F.when(F.schema_of_variant("_fields.timestamp") == "STRING", parse_log_time(ts_text))
+    typed = F.struct(F.coalesce(is_object, F.lit(False)).alias("is_object"), response.alias("response"),
+                     response_ok.alias("response_ok"), size.alias("bytes"), size_ok.alias("bytes_ok"),
+                     ts_text.alias("timestamp"), ts.alias("ts"))
+    reason = (F.when(~F.col("_typed.is_object"), F.lit(MALFORMED_JSON))
+              .when(~F.col("_typed.response_ok"), F.lit(BAD_RESPONSE))
+              .when(~F.col("_typed.bytes_ok"), F.lit(BAD_BYTES))
+              .when(F.col("_typed.ts").isNull(), F.lit(BAD_TIMESTAMP)))
     # A filter on the results is moved below an ordinary column and would parse every body again; it stays above rows
-    # that are made from an array.
-    return (deliveries
-            .withColumn("_doc", F.explode_outer(F.array(doc)))
-            .withColumn("_object", F.coalesce(is_object, F.lit(False)))
-            .select(*[c for c in deliveries.columns], reason.alias("reason"), ts.alias("ts"),
-                    response.alias("response"), size.alias("bytes"), *texts)
-            .withColumn("ts", F.when(F.col("reason").isNull(), F.col("ts"))))
+    # that are made from an array.  So does every later use of a value, which is therefore computed once.
+    parsed = deliveries
+    for name, value in (("_doc", _whole_document(F.col(body_col))), ("_fields", fields), ("_typed", typed)):
+        parsed = parsed.withColumn(name, F.explode_outer(F.array(value)))
+    texts = [F.col(f"{'_typed' if name == 'timestamp' else '_fields'}.{name}") for name in LOG_TEXT_FIELDS]
+    return parsed.select(*deliveries.columns, reason.alias("reason"), F.when(reason.isNull(), F.col("_typed.ts")).alias("ts"),
+                         "_typed.response", "_typed.bytes", *texts)
 
 
 def _digits_up_to(limit: int) -> str:
