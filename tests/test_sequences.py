@@ -1,6 +1,7 @@
 """Transitions and two-step patterns: hand-worked cases and a brute-force sequential scan."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,8 +210,11 @@ def test_partitions_grow_with_the_table(spark):
 
 def test_tasks_write_large_tables_without_sorting_them(spark):
     def parts(n_rows):
-        return sequence.spread(spark.range(10), n_rows, "id").rdd.getNumPartitions()
-
-    assert parts(5_000_000) == 50
-    assert parts(50_000_000) == 200
-    assert parts(1_000_000_000) == 500
+        dealt = sequence.spread(spark.range(10), n_rows, "id")
+        plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(r["id"] for r in dealt.collect()) == list(range(10))
+        return [int(n) for n in re.findall(r"RepartitionByExpression \[id#\d+L?\], (\d+)", plan)]
+
+    assert parts(5_000_000) == [50]
+    assert parts(50_000_000) == [500, 200]
+    assert parts(300_000_000) == [3000, 200]

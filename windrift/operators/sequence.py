@@ -18,7 +18,7 @@ rows are cut into buckets of about ``rows_per_task`` consecutive rows:
 The rows travel packed in one struct column ``_row`` and every summary reads
 that column whole.  Column pruning therefore leaves the scan and the summary
 with the same exchange, which Spark reuses: the raw rows are shuffled once no
-matter how many scans are stacked on them.  Key columns are wrapped in one
+matter how many scans are stacked on them (in two steps if the table is large, see :func:`spread`).  Key columns are wrapped in one
 struct column ``_key`` so that a null key is an ordinary, non-null join value
 and forms its own group.  Without keys there is no ``_key`` and the rows split
 by bucket alone; without busy keys there is no ``_bucket``.
@@ -43,7 +43,6 @@ DEFAULT_ROWS_PER_TASK = 100_000
 MAX_CUTS = 1_000_000
 # With more partitions than this (Spark's default), a task that writes a shuffle first sorts all its rows in memory.
 UNSORTED_SHUFFLE = ("spark.shuffle.sort.bypassMergeThreshold", "200")
-MOST_ROWS_PER_TASK = 20 * DEFAULT_ROWS_PER_TASK
 _ONE_BUCKET = 10 ** 10
 
 
@@ -65,17 +64,18 @@ def spread(df: DataFrame, n_rows: int, *columns: str, rows_per_task: int = DEFAU
     """Hash-partition the ``n_rows`` rows of ``df`` on ``columns``, about ``rows_per_task`` of them to a partition.
 
     The number of partitions grows with the table, so the memory of a task does not.  Tables that need no more
-    than one partition for each core are left to the session's settings.  Large tables get no more partitions than
-    tasks can write without sorting, as long as each then has at most ``MOST_ROWS_PER_TASK`` rows: a writing task
-    would hold all the rows it has read, far more than one partition's.
+    than one partition for each core are left to the session's settings.  Larger tables than tasks can deal out
+    without sorting are dealt in two steps: a task that writes the many partitions holds all rows it has read, so
+    it reads a small share of the table instead of a whole piece of the input.
     """
     context = df.sparkSession.sparkContext
     n_parts = -(-n_rows // rows_per_task)
     if n_parts <= context.defaultParallelism:
         return df.repartition(*columns)
     unsorted = int(context.getConf().get(*UNSORTED_SHUFFLE))
-    if n_parts > unsorted:
-        n_parts = min(n_parts, max(unsorted, -(-n_rows // MOST_ROWS_PER_TASK)))
+    if n_parts > unsorted > 0:
+        # Spark would leave out the first of two shuffles that follow each other directly.
+        df = df.repartition(unsorted, *columns).select(F.explode(F.array(F.struct("*"))).alias("_dealt")).select("_dealt.*")
     return df.repartition(n_parts, *columns)
 
 
