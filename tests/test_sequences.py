@@ -208,6 +208,13 @@ def test_partitions_grow_with_the_table(spark):
     assert packed.count() == cores * 40
 
 
+def test_no_task_gets_several_times_its_share_of_a_busy_key(spark):
+    rows = spark.range(40_000).selectExpr("id AS seq", "'hub' AS key", "timestamp_seconds(id * 60) AS t")
+    packed = sequence.pack(rows, keys=["key"], time_col="t", rows_per_task=200, distinct=False)
+    sizes = [r["count"] for r in packed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 3 * 200
+
+
 def test_tasks_write_large_tables_without_sorting_them(spark):
     def parts(n_rows):
         dealt = sequence.spread(spark.range(10), n_rows, "id")

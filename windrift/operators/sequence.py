@@ -3,7 +3,7 @@
 A plain ``Window.partitionBy(key).orderBy(time)`` sends every row of a key to
 one task.  That is right as long as no key has more rows than a task should sort,
 and :func:`pack` counts them first.  If one has (a gateway, a hot generator), its
-rows are cut into buckets of about ``rows_per_task`` consecutive rows:
+rows are cut into buckets of consecutive rows, several of which make up the rows of a task:
 
 1. a small table tells for every busy key the seconds at which its buckets begin.
    It is broadcast, and each row finds its bucket there by binary search, so
@@ -11,7 +11,7 @@ rows are cut into buckets of about ``rows_per_task`` consecutive rows:
    window functions (local row number, local predecessor, local running max);
 2. a per-bucket summary -- one row per ``(key, bucket)`` -- carries what a scan
    needs across bucket edges (row count, last row, maximum).  It is a running
-   window over the buckets of one key, one for every ``rows_per_task`` rows;
+   window over the buckets of one key;
 3. the summary is joined back on ``(key, bucket)``.  The large side keeps its
    partitioning, so only the summary moves.
 
@@ -39,6 +39,9 @@ ROW = "_row"
 
 # Rows one task should hold, some 100 MB with all that the scans add; busier keys are cut into time buckets.
 DEFAULT_ROWS_PER_TASK = 100_000
+# Buckets are dealt to tasks by hash.  Whole ones would meet by threes and fours in a large table, which no task should
+# have to hold; so many to a task even out.
+BUCKETS_PER_TASK = 8
 # The broadcast table of cuts holds at most so many, eight bytes each; beyond, the buckets get larger.
 MAX_CUTS = 1_000_000
 # With more partitions than this (Spark's default), a task that writes a shuffle first sorts all its rows in memory.
@@ -79,13 +82,13 @@ def spread(df: DataFrame, n_rows: int, *columns: str, rows_per_task: int = DEFAU
     return df.repartition(n_parts, *columns)
 
 
-def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_task: int, busy: DataFrame | None,
-                  n_rows: int) -> DataFrame:
+def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_bucket: int, busy: DataFrame | None,
+                  n_rows: int, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Where to cut the sequences of the keys in ``busy``, a small table, or of all keys, so that a bucket has about
-    ``rows_per_task`` rows; these keys have ``n_rows`` rows in all.
+    ``rows_per_bucket`` rows; these keys have ``n_rows`` rows in all.
 
     Returns ``_cut_key`` and ``_cuts``: the seconds, ascending, at which the key's buckets begin.  A new bucket
-    starts once ``rows_per_task`` rows have passed, wherever in time they lie, so neither a burst nor a
+    starts once ``rows_per_bucket`` rows have passed, wherever in time they lie, so neither a burst nor a
     stray time stamp makes a bucket large; only rows within one second stay together.
     """
     second = F.floor(F.unix_micros(time_col) / 1_000_000)
@@ -102,7 +105,7 @@ def busy_key_cuts(df: DataFrame, key: Column, time_col: str, rows_per_task: int,
         KEY, "_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
     in_hour = Window.partitionBy(KEY, "_hour").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
     seconds = seconds.withColumn("_before", F.coalesce(F.sum("_n").over(in_hour), F.lit(0))).join(hours, [KEY, "_hour"])
-    bucket = F.floor((F.col("_earlier") + F.col("_before")) / F.lit(rows_per_task))
+    bucket = F.floor((F.col("_earlier") + F.col("_before")) / F.lit(rows_per_bucket))
     return (seconds.withColumn(BUCKET, bucket)
                    .groupBy(KEY, BUCKET).agg(F.min("_second").alias("_second"))
                    .groupBy(F.col(KEY).alias("_cut_key")).agg(F.sort_array(F.collect_list("_second")).alias("_cuts")))
@@ -125,7 +128,8 @@ def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: i
          rows_per_task: int = DEFAULT_ROWS_PER_TASK, distinct: bool = True) -> DataFrame:
     """Pack each row into ``_row``, add ``_key`` and, if a key is busy, ``_bucket``, and hash-partition on them.
 
-    Counts the rows of every key at once to find busy ones.  A fixed ``bucket_seconds`` cuts every key alike,
+    Counts the rows of every key at once.  If any has more than ``rows_per_task``, all keys that fill more than one
+    bucket are cut, so that tasks get about equally many rows.  A fixed ``bucket_seconds`` cuts every key alike,
     without counting.  Rows without an event time are left out.  With ``distinct``, identical rows (redelivered
     copies) collapse; copies share key and bucket, so this is a local aggregation after the single exchange.
     """
@@ -133,25 +137,27 @@ def pack(df: DataFrame, *, keys: Sequence[str], time_col: str, bucket_seconds: i
     timed = df.where(F.col(time_col).isNotNull())
     out = timed.select(F.struct(*[F.col(c) for c in df.columns]).alias(ROW), key.alias(KEY))
     busy, n_busy, n_rows, busy_rows = None, 0, 0, 0
+    rows_per_bucket = -(-rows_per_task // BUCKETS_PER_TASK)
     if bucket_seconds is None and keys:
         counts = df.groupBy(key.alias(KEY)).agg(F.count(F.lit(1)).alias("_n"))
-        is_busy = F.col("_n") > F.lit(rows_per_task)
+        is_busy = F.col("_n") > F.lit(rows_per_bucket)
         busy = counts.where(is_busy)
-        n_busy, busy_rows, n_rows = (n or 0 for n in counts.agg(
-            F.count_if(is_busy), F.sum(F.when(is_busy, F.col("_n"))), F.sum("_n")).first())
+        most, n_busy, busy_rows, n_rows = (n or 0 for n in counts.agg(
+            F.max("_n"), F.count_if(is_busy), F.sum(F.when(is_busy, F.col("_n"))), F.sum("_n")).first())
+        n_busy = n_busy if most > rows_per_task else 0
     elif bucket_seconds is None:
         n_rows = busy_rows = df.count()
         n_busy = int(n_rows > rows_per_task)
         # So few rows need but one bucket.
         bucket_seconds = None if n_busy else _ONE_BUCKET
     if n_busy:
-        rows_per_task = max(rows_per_task, busy_rows // MAX_CUTS)
+        rows_per_bucket = max(rows_per_bucket, busy_rows // MAX_CUTS)
         if busy is not None:
             busy = df.sparkSession.createDataFrame(busy.select(KEY).toArrow(), busy.select(KEY).schema)
-        cuts = busy_key_cuts(df, key, time_col, rows_per_task, busy, busy_rows)
+        cuts = busy_key_cuts(df, key, time_col, rows_per_bucket, busy, busy_rows, rows_per_task)
         # Found once, not again for every scan; the few seconds of the cuts are broadcast anyway.
         cuts = df.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
-        out = _with_buckets(out, cuts, field(time_col), most_cuts=busy_rows // rows_per_task + n_busy)
+        out = _with_buckets(out, cuts, field(time_col), most_cuts=busy_rows // rows_per_bucket + n_busy)
     elif bucket_seconds is not None:
         # Never null: a filter for that on one branch would keep the branches from sharing their exchange.
         out = out.withColumn(BUCKET, F.coalesce(time_bucket(field(time_col), bucket_seconds), F.lit(0)))

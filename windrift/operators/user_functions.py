@@ -63,7 +63,7 @@ def window_reduce(df: DataFrame, fn: Callable[[Column, Column], Column], *, time
     The seed is the window's first value, so a one-row window returns its value
     unchanged.  ``fn`` need not be commutative or associative; then one task folds a whole window.  If the
     results of two neighbouring parts can be joined, pass ``merge(earlier, later)``: a window of more than
-    ``rows_per_task`` rows is then folded in parts of about that size, each in a task of its own.
+    ``rows_per_task`` rows is then folded in smaller parts, which are spread over the tasks.
     """
     order = list(order) if order is not None else [time_col, "seq"]
     group = [*keys, *WINDOW_COLS]
