@@ -326,3 +326,4 @@ def test_state_has_no_more_partitions_than_the_cores_can_use(spark, folders):
         spark.conf.set(setting, before)
     partitions = [p for p in os.listdir(os.path.join(folders["checkpoint"], "state", "0")) if p.isdigit()]
     assert len(partitions) == sinks.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert len(partitions) <= spark.sparkContext.defaultParallelism

@@ -22,7 +22,7 @@ from windrift.sources.sinks import deliver
 
 _CHANGED_IN = "_changed_in"
 _PARTITIONS = "spark.sql.shuffle.partitions"
-STATE_PARTITIONS_PER_CORE = 4
+STATE_PARTITIONS_PER_CORE = 1
 
 
 def _writer(stream: DataFrame, checkpoint_dir: str, output_mode: str = "append"):
